@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.vote import majority_vote
 from fraudlens.operators import models as M
+from fraudlens.operators.logistic import PenalisedLogisticModel
 from fraudlens.operators.sampling import (
     bag_columns, bag_fraction, bag_member_expr, original_bag_columns, original_bag_member_expr,
 )
@@ -92,15 +93,19 @@ def load_slots(slots: DataFrame, ensemble: str) -> list[Slot]:
 
 def fit_spec(spec: ModelSpec, train: DataFrame, features_col: str = "features",
              label_col: str = "label", weight_col: str | None = "weight",
-             weight_sum: float | None = None, seed: int = M.DEFAULT_SEED):
-    """Fit the MLlib model a spec describes on ``train``."""
+             feature_columns: Sequence[str] | None = None, seed: int = M.DEFAULT_SEED):
+    """Fit the model a spec describes on ``train``.
+
+    Trees and forests read the assembled ``features_col`` vector; logistic
+    models read the plain ``feature_columns``.
+    """
     w = weight_col if spec.class_weighted else None
     common = dict(features_col=features_col, label_col=label_col)
     if spec.family == "logistic":
-        if w is None:
-            weight_sum = None
-        return M.logistic(train, penalty=spec.penalty, c=spec.c, l1_ratio=spec.l1_ratio,
-                          weight_sum=weight_sum, weight_col=w, **common)
+        if not feature_columns:
+            raise ValueError("logistic members need their plain feature columns")
+        return M.logistic(train, list(feature_columns), penalty=spec.penalty, c=spec.c, l1_ratio=spec.l1_ratio,
+                          label_col=label_col, weight_col=w)
     if spec.family == "tree":
         return M.decision_tree(train, impurity=spec.impurity or "gini", max_depth=spec.max_depth,
                                max_bins=spec.max_bins, min_samples_split=spec.min_samples_split,
@@ -145,12 +150,14 @@ class VotingEnsemble(Estimator):
     """
 
     def __init__(self, slots: Sequence[Slot], specs: dict[str, ModelSpec], feature_names: Sequence[str],
+                 feature_columns: Sequence[str] | None = None,
                  features_col: str = "features", label_col: str = "label", weight_col: str = "weight",
                  key: str = "txn_id", seed: int = 42, parallelism: int = 4, sampling: str = INDEPENDENT):
         super().__init__()
         self.slots = list(slots)
         self.specs = dict(specs)
         self.feature_names = list(feature_names)
+        self.feature_columns = list(feature_columns or feature_names)
         self.features_col = features_col
         self.label_col = label_col
         self.weight_col = weight_col
@@ -201,11 +208,13 @@ class VotingEnsemble(Estimator):
             member.constant = int(max(by_class, key=lambda c: (by_class[c], -c))) if by_class else 0
             return member
         fcol = self.features_col
-        if plan.features != self.feature_names:
+        if plan.features != self.feature_names and spec.family != "logistic":
             fcol = f"__features_{plan.fit_id}"
             rows = _slice(rows, self.features_col, fcol, self.feature_names, plan.features)
+        columns = [self.feature_columns[self.feature_names.index(f)] for f in plan.features]
         member.model = fit_spec(spec, rows, features_col=fcol, label_col=self.label_col,
-                                weight_col=self.weight_col, weight_sum=w_sum, seed=self.seed + plan.fit_id)
+                                weight_col=self.weight_col, feature_columns=columns,
+                                seed=self.seed + plan.fit_id)
         return member
 
     def _fit(self, dataset: DataFrame) -> VotingEnsembleModel:
@@ -248,7 +257,7 @@ class VotingEnsembleModel(Model):
                 out = out.withColumn(vcol, F.lit(m.constant).cast("int"))
             else:
                 fcol = self.features_col
-                if m.features != self.feature_names:
+                if m.features != self.feature_names and not isinstance(m.model, PenalisedLogisticModel):
                     fcol = f"__features_{m.fit_id}"
                     out = _slice(out, self.features_col, fcol, self.feature_names, m.features)
                     temp.append(fcol)

@@ -10,9 +10,9 @@ Settings named after the single-machine originals are translated as follows:
   ``minInstancesPerNode = ceil(s / 2)``: a split needs both children to hold
   at least ``ceil(s / 2)`` rows, so every split parent has at least ``s``.
 * depths above 30 are clamped to 30, MLlib's limit.
-* logistic ``C`` (objective ``C * sum(w * logloss) + penalty``) becomes
-  ``regParam = 1 / (C * sum(w))`` with ``standardization=False``, which has
-  the same minimiser; ``elasticNetParam`` is the L1 share of the penalty.
+* logistic models keep the objective ``C * sum(w * logloss) + penalty`` on
+  unscaled features and are fitted by the distributed proximal Newton solver
+  of ``fraudlens.operators.logistic``.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
+    DecisionTreeClassifier, RandomForestClassifier,
 )
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.operators.logistic import PenalisedLogisticModel, fit_penalised_logistic
+
 MAX_TREE_DEPTH = 30
 DEFAULT_SEED = 42
 
@@ -99,55 +100,47 @@ def random_forest(train: DataFrame, num_trees: int = 100, features_col: str = "f
 PENALTY_L1_SHARE = {"l1": 1.0, "l2": 0.0}
 
 
-def logistic(train: DataFrame, penalty: str = "l2", c: float = 1.0, l1_ratio: float | None = None,
-             weight_sum: float | None = None, features_col: str = "features",
-             label_col: str = "label", weight_col: str | None = "weight",
-             max_iter: int = 300, tol: float = 1e-10, prediction_col: str = "prediction"):
+def l1_share(penalty: str, l1_ratio: float | None = None) -> float:
+    """Share of the L1 term in the penalty for 'l1', 'l2' or 'elasticnet'."""
+    if penalty == "elasticnet":
+        return 0.5 if l1_ratio is None else float(l1_ratio)
+    if penalty in PENALTY_L1_SHARE:
+        return PENALTY_L1_SHARE[penalty]
+    raise ValueError(f"unknown penalty {penalty!r}")
+
+
+def logistic(train: DataFrame, features: Sequence[str], penalty: str = "l2", c: float = 1.0,
+             l1_ratio: float | None = None, label_col: str = "label", weight_col: str | None = "weight",
+             prediction_col: str = "prediction", **solver) -> PenalisedLogisticModel:
     """Class-weighted logistic regression minimising ``C * sum(w * logloss) + penalty``.
 
     ``penalty``: 'l1' (sum of |b|), 'l2' (half the sum of b^2) or
-    'elasticnet' (``l1_ratio`` * l1 + (1 - ``l1_ratio``) * l2). The intercept
-    is not penalised. ``weight_sum`` is the total weight of the rows fitted
-    (computed when not given).
+    'elasticnet' (``l1_ratio`` * l1 + (1 - ``l1_ratio``) * l2), on the unscaled
+    feature columns; the intercept is not penalised. Fitted by distributed
+    proximal Newton steps (``fraudlens.operators.logistic``).
     """
-    if penalty == "elasticnet":
-        share = 0.5 if l1_ratio is None else float(l1_ratio)
-    elif penalty in PENALTY_L1_SHARE:
-        share = PENALTY_L1_SHARE[penalty]
-    else:
-        raise ValueError(f"unknown penalty {penalty!r}")
-    if weight_sum is None:
-        w = F.col(weight_col) if weight_col else F.lit(1.0)
-        weight_sum = train.agg(F.sum(w)).first()[0] or 0.0
-    if weight_sum <= 0 or c <= 0:
-        raise ValueError("logistic regression needs rows with positive weight and C > 0")
-    lr = LogisticRegression(
-        featuresCol=features_col, labelCol=label_col, predictionCol=prediction_col,
-        regParam=1.0 / (float(c) * float(weight_sum)), elasticNetParam=share,
-        standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol, family="binomial",
-    )
-    if weight_col:
-        lr.setWeightCol(weight_col)
-    return lr.fit(train)
+    fit = fit_penalised_logistic(train, features, label=label_col, weight=weight_col, c=float(c),
+                                 l1_share=l1_share(penalty, l1_ratio), **solver)
+    return PenalisedLogisticModel(fit, prediction_col)
 
 
-def logistic_l1(train: DataFrame, c: float = 1.0, **kw):
-    return logistic(train, penalty="l1", c=c, **kw)
+def logistic_l1(train: DataFrame, features: Sequence[str], c: float = 1.0, **kw):
+    return logistic(train, features, penalty="l1", c=c, **kw)
 
 
-def logistic_l2(train: DataFrame, c: float = 1.0, **kw):
-    return logistic(train, penalty="l2", c=c, **kw)
+def logistic_l2(train: DataFrame, features: Sequence[str], c: float = 1.0, **kw):
+    return logistic(train, features, penalty="l2", c=c, **kw)
 
 
-def logistic_elastic_net(train: DataFrame, c: float = 1.0, l1_ratio: float = 0.5, **kw):
-    return logistic(train, penalty="elasticnet", c=c, l1_ratio=l1_ratio, **kw)
+def logistic_elastic_net(train: DataFrame, features: Sequence[str], c: float = 1.0, l1_ratio: float = 0.5, **kw):
+    return logistic(train, features, penalty="elasticnet", c=c, l1_ratio=l1_ratio, **kw)
 
 
-def coefficients(spark: SparkSession, model: LogisticRegressionModel,
+def coefficients(spark: SparkSession, model: PenalisedLogisticModel,
                  feature_names: Sequence[str]) -> DataFrame:
     """``term, coefficient``: the intercept, then each feature in order."""
     rows = [("intercept", float(model.intercept))] + [
-        (name, float(v)) for name, v in zip(feature_names, model.coefficients.toArray())
+        (name, float(v)) for name, v in zip(feature_names, model.coefficients)
     ]
     return spark.createDataFrame(rows, "term string, coefficient double")
 
@@ -156,6 +149,8 @@ def quiet(model, prediction_col: str = "prediction"):
     """A copy that emits only the prediction (no probability or raw vectors)."""
     m = model.copy()
     m.setPredictionCol(prediction_col)
+    if isinstance(m, PenalisedLogisticModel):
+        return m
     if hasattr(m, "setRawPredictionCol"):
         m.setRawPredictionCol("")
     if hasattr(m, "setProbabilityCol"):

@@ -130,8 +130,8 @@ def bag_member_expr(slot: int, fraction: float, key: str = S.KEY, seed=S.EXACT_S
 
 
 def bag_rows(train: DataFrame, slots: Sequence[int], key: str = S.KEY,
-             seed=S.EXACT_SPLIT_SEED) -> DataFrame:
-    """Long form ``(slot, key, fraction)``: one row per key in each slot's bag.
+             seed=S.EXACT_SPLIT_SEED, keep: Sequence[str] = ()) -> DataFrame:
+    """Long form ``(slot, key, fraction, *keep)``: one row per key in each slot's bag.
 
     Each row is tested against every slot in one projection and exploded into
     the bags it joins; no join and no shuffle.
@@ -141,8 +141,9 @@ def bag_rows(train: DataFrame, slots: Sequence[int], key: str = S.KEY,
                F.struct(F.lit(s).alias("slot"), F.lit(bag_fraction(s, seed)).alias("fraction")))
         for s in slots
     ]
-    picked = train.select(F.col(key), F.explode(F.filter(F.array(*members), lambda m: m.isNotNull())).alias("m"))
-    return picked.select(F.col("m.slot").alias("slot"), F.col(key), F.col("m.fraction").alias("fraction"))
+    picked = train.select(F.col(key), *keep,
+                          F.explode(F.filter(F.array(*members), lambda m: m.isNotNull())).alias("m"))
+    return picked.select(F.col("m.slot").alias("slot"), F.col(key), F.col("m.fraction").alias("fraction"), *keep)
 
 
 def bag_columns(features: Sequence[str], slot: int, seed=S.EXACT_SPLIT_SEED,
