@@ -51,6 +51,13 @@ def score(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.score(model, data.assembled(), keep=(S.KEY, "split", "label"))
 
 
+CLASS_DISTRIBUTION_SQL = """
+SELECT isFraud, count(*) AS n FROM (SELECT DISTINCT txn_id, isFraud FROM txn_log)
+WHERE CAST('0x' || substr(md5('22:' || CAST(txn_id AS VARCHAR)), 1, 8) AS BIGINT) >= 3435973836
+GROUP BY isFraud
+"""
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per label in the test split (seed 22) of all distinct transactions."""
     from fraudlens.operators.sampling import random_split_expr
