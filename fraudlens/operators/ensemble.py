@@ -152,7 +152,7 @@ class VotingEnsemble(Estimator):
     def __init__(self, slots: Sequence[Slot], specs: dict[str, ModelSpec], feature_names: Sequence[str],
                  feature_columns: Sequence[str] | None = None,
                  features_col: str = "features", label_col: str = "label", weight_col: str = "weight",
-                 key: str = "txn_id", seed: int = 42, parallelism: int = 4, sampling: str = INDEPENDENT):
+                 key: str = "txn_id", seed: int = 42, parallelism: int = 8, sampling: str = INDEPENDENT):
         super().__init__()
         self.slots = list(slots)
         self.specs = dict(specs)

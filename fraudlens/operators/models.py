@@ -56,6 +56,15 @@ def _bins(df: DataFrame, features_col: str, max_bins: int | None) -> int:
     return max(int(max_bins or 32), _categorical_arity(df, features_col))
 
 
+def _cache_node_ids(df: DataFrame) -> bool:
+    """Cache per-row node ids (checkpointed every 10 levels) only for large inputs.
+
+    On a large table this saves re-walking deep trees for every row at every
+    level; on a small one the extra checkpoint writes cost more than they save.
+    """
+    return df.rdd.getNumPartitions() > 4 * df.sparkSession.sparkContext.defaultParallelism
+
+
 def decision_tree(train: DataFrame, features_col: str = "features", label_col: str = "label",
                   impurity: str = "gini", max_depth: int | None = 20, max_bins: int | None = 32,
                   min_samples_split: int | None = None, weight_col: str | None = None,
@@ -65,7 +74,7 @@ def decision_tree(train: DataFrame, features_col: str = "features", label_col: s
         featuresCol=features_col, labelCol=label_col, predictionCol=prediction_col,
         impurity=impurity, maxDepth=tree_depth(max_depth), maxBins=_bins(train, features_col, max_bins),
         minInstancesPerNode=min_instances(min_samples_split), seed=seed,
-        cacheNodeIds=True, checkpointInterval=10,
+        cacheNodeIds=_cache_node_ids(train), checkpointInterval=10,
     )
     if weight_col:
         dt.setWeightCol(weight_col)
@@ -90,7 +99,7 @@ def random_forest(train: DataFrame, num_trees: int = 100, features_col: str = "f
         numTrees=int(num_trees), impurity=impurity, maxDepth=tree_depth(max_depth),
         maxBins=_bins(train, features_col, max_bins), minInstancesPerNode=min_instances(min_samples_split),
         featureSubsetStrategy="auto", bootstrap=True, seed=seed,
-        cacheNodeIds=True, checkpointInterval=10,
+        cacheNodeIds=_cache_node_ids(train), checkpointInterval=10,
     )
     if weight_col:
         rf.setWeightCol(weight_col)

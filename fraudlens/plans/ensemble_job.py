@@ -76,18 +76,21 @@ def logistic_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     return _logistic_coefficients(spark, data_dir, "elasticnet", l1_ratio=0.5)
 
 
-def _fit_and_evaluate(spark, data: PreparedData, specs, names, parallelism: int = 4) -> dict[str, dict]:
+def _fit_and_evaluate(spark, data: PreparedData, specs, names, parallelism: int = 8) -> dict[str, dict]:
     """Fit each named spec alone on all training rows and evaluate it on the test rows."""
     from concurrent.futures import ThreadPoolExecutor
 
-    train = data.train
+    train = data.persisted_train()
 
     def run(name):
         model = fit_spec(specs[name], train, feature_columns=data.feature_cols)
         return name, model, _metric_row(_predict(model, data))
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return {name: {"model": model, **row} for name, model, row in pool.map(run, names)}
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return {name: {"model": model, **row} for name, model, row in pool.map(run, names)}
+    finally:
+        train.unpersist()
 
 
 def weighted_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,14 +133,18 @@ def model_comparison_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_ensemble(spark: SparkSession, data_dir: str, ensemble: str, sampling: str = INDEPENDENT,
-                 parallelism: int = 4) -> tuple[VotingEnsembleModel, PreparedData]:
+                 parallelism: int = 8) -> tuple[VotingEnsembleModel, PreparedData]:
     """Fit the named ensemble of ``ensemble_slots`` on the ensemble job's data."""
     specs = _specs(spark, data_dir)
     slots = load_slots(tables.ensemble_slots(spark, data_dir), ensemble)
     data = ensemble_job_data(spark, data_dir)
     estimator = VotingEnsemble(slots, specs, data.feature_names, data.feature_cols, key=S.KEY, seed=S.EXACT_SPLIT_SEED,
                                parallelism=parallelism, sampling=sampling)
-    return estimator.fit(data.train), data
+    train = data.persisted_train()
+    try:
+        return estimator.fit(train), data
+    finally:
+        train.unpersist()
 
 
 def fit_members(spark: SparkSession, data_dir: str) -> DataFrame:

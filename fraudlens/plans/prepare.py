@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from fraudlens.operators.projection import complete_features
 from fraudlens.operators.sampling import TEST, TRAIN, exact_cut, random_split_expr
 from fraudlens.operators.weights import ClassWeights, class_weights, with_class_weights
 from fraudlens.sources import tables
-from fraudlens.storage import run_dir, stage
+from fraudlens.storage import run_dir, spread, stage
 
 MODEL_INPUT_COLUMNS = [S.KEY, S.TYPE, *S.MONEY_COLUMNS, S.FLAG, S.LABEL]
 
@@ -66,6 +67,10 @@ class PreparedData:
     def test(self) -> DataFrame:
         return self.assembled(self.table.where(F.col("split") == TEST))
 
+    def persisted_train(self) -> DataFrame:
+        """Training rows spread over the cores and kept for repeated fits; unpersist after."""
+        return spread(self.train).persist(StorageLevel.MEMORY_AND_DISK)
+
 
 def tree_job_data(spark: SparkSession, data_dir: str, seed=S.RANDOM_SPLIT_SEED,
                   train: float = S.TRAIN_SHARE) -> PreparedData:

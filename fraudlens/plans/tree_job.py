@@ -77,7 +77,7 @@ def tree_and_forest_study(spark: SparkSession, data_dir: str,
     """Test confusion counts and rates of the plain tree and the 100-tree forest."""
     specs = load_model_specs(tables.model_specs(spark, data_dir))
     data = tree_job_data(spark, data_dir)
-    train = data.train.persist()
+    train = data.persisted_train()
     try:
         rows = [_evaluate(name, fit_spec(specs[name], train, weight_col=None), data) for name in models]
     finally:
@@ -98,7 +98,7 @@ def compare_models(spark: SparkSession, data_dir: str,
     """Fit, score and evaluate each model with its wall time in seconds."""
     specs = load_model_specs(tables.model_specs(spark, data_dir))
     data = tree_job_data(spark, data_dir)
-    train = data.train.persist()
+    train = data.persisted_train()
     rows = []
     try:
         train.count()

@@ -44,6 +44,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{_PACKAGE_FOLDER}/{job}/{uuid.uuid4().hex}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for compute-heavy passes (model fits).
+
+    A large table already has many partitions and is returned unchanged; a
+    small one (a single staged file) is spread round-robin so every core
+    works on each pass.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def stage(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Write ``df`` as parquet and return a DataFrame that reads it back.
 
