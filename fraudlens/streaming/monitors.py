@@ -10,11 +10,12 @@ exactly-once across restarts:
 * alert and scoring streams append through the file sink, whose commit log
   records each batch once.
 
-Re-deliveries are exact copies (same id and same ingest time), so they are
-dropped by ``dropDuplicates(txn_id, ingest_ts)`` under a watermark on the
-ingest time: the dedup state only holds ids seen within ``dedup_horizon``
-of the newest arrival, and a copy arriving later than that is dropped as
-late data, which is the same outcome.
+Re-deliveries are exact copies (same id and same ingest time). By default
+they are dropped by ``dropDuplicates(txn_id)``, exact for any delivery order.
+For a feed whose files arrive in ingest-time order, a ``horizon`` bounds the
+dedup state: ``dropDuplicates(txn_id, ingest time)`` under a watermark forgets
+ids once the newest arrival is that far past them, and a copy arriving even
+later is dropped as late data, which is the same outcome.
 
 Aggregates group by event hour (``step``) and type with no watermark on the
 event time: a transaction arriving days late still counts in its hour. Their
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from fraudlens import schema as S
 from fraudlens.plans.scoring import SavedScorer, score_transactions
 
-DEFAULT_HORIZON = "1 day"
+DEFAULT_HORIZON = None  # exact for any order; set e.g. "1 day" for ordered feeds
 
 
 @dataclass
@@ -60,12 +61,18 @@ def read_stream(spark: SparkSession, path: str, schema=S.TXN_LOG_SCHEMA, max_fil
 ARRIVAL = "_arrival"
 
 
-def first_deliveries(stream: DataFrame, horizon: str = DEFAULT_HORIZON) -> DataFrame:
+def first_deliveries(stream: DataFrame, horizon: str | None = DEFAULT_HORIZON) -> DataFrame:
     """Drop re-deliveries: one row per transaction, at its first delivery.
 
-    The watermark needs a zoned timestamp, so the ingest time (without zone)
-    is read as one in the session time zone; the mapping keeps order.
+    With ``horizon=None`` the stream keeps every id it has seen (exact for
+    any delivery order; state grows with the number of transactions, so use
+    the RocksDB state store). With a horizon, ids are forgotten once the
+    newest ingest time is ``horizon`` past them: bounded state, exact when
+    files arrive in ingest-time order. The watermark needs a zoned timestamp,
+    so the ingest time is read as one in the session time zone.
     """
+    if horizon is None:
+        return stream.dropDuplicates([S.KEY])
     timed = stream.withColumn(ARRIVAL, F.col(S.INGEST_TS).cast("timestamp"))
     return timed.withWatermark(ARRIVAL, horizon).dropDuplicates([S.KEY, ARRIVAL]).drop(ARRIVAL)
 
@@ -106,7 +113,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 FRAUD_MONITOR_SCHEMA = "step int, type string, n bigint, fraud bigint, flagged bigint, amount_sum double"
 
 
-def fraud_monitor(spark: SparkSession, source: str, run: StreamRun, horizon: str = DEFAULT_HORIZON,
+def fraud_monitor(spark: SparkSession, source: str, run: StreamRun, horizon: str | None = DEFAULT_HORIZON,
                   max_files: int | None = None) -> DataFrame:
     """Per (step, type): transactions, fraud, flagged and summed amount."""
     txns = first_deliveries(read_stream(spark, source, max_files=max_files), horizon)
@@ -124,7 +131,7 @@ def fraud_monitor(spark: SparkSession, source: str, run: StreamRun, horizon: str
 TYPE_LABEL_SCHEMA = "type string, isFraud int, n bigint"
 
 
-def type_label_counts(spark: SparkSession, source: str, run: StreamRun, horizon: str = DEFAULT_HORIZON,
+def type_label_counts(spark: SparkSession, source: str, run: StreamRun, horizon: str | None = DEFAULT_HORIZON,
                       max_files: int | None = None) -> DataFrame:
     """Running transaction counts per (type, label)."""
     txns = first_deliveries(read_stream(spark, source, max_files=max_files), horizon)
@@ -141,7 +148,7 @@ def _hour_start():
     return F.date_trunc("HOUR", F.col(S.INGEST_TS)).cast("timestamp_ntz").alias("hour_start")
 
 
-def arrival_monitor(spark: SparkSession, source: str, run: StreamRun, horizon: str = DEFAULT_HORIZON,
+def arrival_monitor(spark: SparkSession, source: str, run: StreamRun, horizon: str | None = DEFAULT_HORIZON,
                     max_files: int | None = None) -> DataFrame:
     """Per arrival hour: records, re-deliveries, new transactions, late ones and fraud.
 
@@ -177,7 +184,7 @@ def arrival_monitor(spark: SparkSession, source: str, run: StreamRun, horizon: s
 ALERT_SCHEMA = "txn_id bigint, step int, nameOrig string, nameDest string, amount double, ingest_ts timestamp_ntz"
 
 
-def flag_alerts(spark: SparkSession, source: str, run: StreamRun, horizon: str = DEFAULT_HORIZON,
+def flag_alerts(spark: SparkSession, source: str, run: StreamRun, horizon: str | None = DEFAULT_HORIZON,
                 max_files: int | None = None) -> DataFrame:
     """One alert per flagged transaction at its first delivery, appended exactly once."""
     stream = read_stream(spark, source, max_files=max_files).where(F.col(S.FLAG) == 1)
@@ -189,7 +196,7 @@ def flag_alerts(spark: SparkSession, source: str, run: StreamRun, horizon: str =
 SCORES_SCHEMA = "txn_id bigint, step int, type string, status string, prediction int"
 
 
-def scoring(spark: SparkSession, source: str, saved: SavedScorer, run: StreamRun, horizon: str = DEFAULT_HORIZON,
+def scoring(spark: SparkSession, source: str, saved: SavedScorer, run: StreamRun, horizon: str | None = DEFAULT_HORIZON,
             max_files: int | None = None) -> DataFrame:
     """Score new transactions as they arrive with the saved encoder and tree."""
     encoder, model = saved.load()
