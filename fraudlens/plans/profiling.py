@@ -10,6 +10,7 @@ compare each job with its statement.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens import schema as S
 from fraudlens.operators import profile as P
@@ -205,8 +206,13 @@ SELECT row_number() OVER (ORDER BY n DESC, type)::INTEGER AS rank, type, n, shar
 
 
 def fraud_type_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Types ranked by distinct fraud transactions, with their share of all fraud."""
-    return P.fraud_type_ranking(_distinct(spark, data_dir))
+    """Types ranked by distinct fraud transactions, with their share of all fraud.
+
+    Re-deliveries are identical, so the label filter runs before the
+    deduplication and only fraud rows are shuffled.
+    """
+    fraud = J.filter_positive(_log(spark, data_dir)).select(S.KEY, S.TYPE, S.LABEL)
+    return P.fraud_type_ranking(tables.distinct_transactions(fraud))
 
 
 _LATE_US = (f"(epoch_us(ingest_ts) - epoch_us(TIMESTAMP '{S.STEP_ORIGIN}' + step * INTERVAL 1 HOUR))")
@@ -227,7 +233,9 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quantiles_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate amount percentiles (50, 90, 99) per label, distinct transactions."""
-    return P.amount_quantiles_by_label(_distinct(spark, data_dir).select(S.KEY, S.LABEL, "amount"))
+    amount = F.col("amount")
+    known = _log(spark, data_dir).where(amount.isNotNull() & ~F.isnan(amount)).select(S.KEY, S.LABEL, "amount")
+    return P.amount_quantiles_by_label(tables.distinct_transactions(known))
 
 
 def distinct_accounts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
