@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 _STEPS = [0.5 ** k for k in range(16)]
 _ENUMERATE_UP_TO = 9
+_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass
@@ -199,7 +200,13 @@ def fit_penalised_logistic(df: DataFrame, features: Sequence[str], label: str =
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     rows = df.select(*[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(feats)],
                      F.col(label).cast("double").alias("y"), w.alias("w"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = rows.count()
+    # about a million rows per task: small tables make one task per pass,
+    # large ones keep their partitioning
+    wanted = max(1, -(-n_rows // _ROWS_PER_TASK))
+    if wanted < rows.rdd.getNumPartitions():
+        rows = rows.coalesce(wanted)
     d = len(feats)
     k = d + 1
     n_curv = k + k * k
@@ -250,7 +257,7 @@ def fit_penalised_logistic(df: DataFrame, features: Sequence[str], label: str =
                 g, H = unpack(_partition_sums(rows, d, n_curv, lambda X, y, w, t=theta.copy(): _curvature(X, y, w, t)))
         return LogisticFit(feats, float(theta[0]), theta[1:].copy(), float(current), iterations)
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
 class PenalisedLogisticModel(Model):
