@@ -86,17 +86,24 @@ def word_bounds(texts: pa.Array, separators: np.ndarray) -> Iterator[tuple[np.nd
         at = to
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts, and the number of words of each text."""
-    hashes, counts = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
+def word_hashes(texts: pa.Array, separators: np.ndarray, lower: bool,
+                beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts, and the number of words of each text.
+
+    With ``beginnings``, the hashes have a row for the whole word and one for
+    each number of bytes in it: the hash of the word cut to so many bytes.
+    """
+    hashes, counts = [np.zeros((1 + len(beginnings), 0), np.uint64)], np.zeros(len(texts), np.int64)
     for piece, starts, ends, rows in word_bounds(texts, separators):
         values = _BYTE_VALUES[_LOWERED[piece] if lower else piece]
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(values * _BYTE_POWERS[:len(piece)], out=sums[1:])
-        word = (sums[ends] - sums[starts]) * _BYTE_INVERSES[starts]
-        hashes.append(mix(word + (ends - starts).astype(np.uint64)))
+        cuts = np.stack([ends, *(np.minimum(ends, starts + size) for size in beginnings)])
+        word = (sums[cuts] - sums[starts]) * _BYTE_INVERSES[starts]
+        hashes.append(mix(word + (cuts - starts).astype(np.uint64)))
         counts += np.bincount(rows, minlength=len(texts))
-    return np.concatenate(hashes), counts
+    found = np.concatenate(hashes, axis=1)
+    return found if beginnings else found[0], counts
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
