@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fraudlens.llm.words import PUNCTUATION, mix, word_hashes
+from fraudlens.llm.words import PUNCTUATION, mix, slices, word_hashes
 from fraudlens.sources.tables import read_table
 
 #: Labelled documents that the model is fitted on, chosen by a hash of their id.
@@ -199,15 +199,10 @@ def scored(docs: DataFrame, model: TaggerModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            sizes = np.cumsum([len(t) for t in batch.column(1).fill_null("").cast(pa.binary()).to_pylist()])
-            at = 0
-            while at < batch.num_rows:
-                base = sizes[at - 1] if at else 0
-                to = max(at + 1, int(np.searchsorted(sizes, base + SLICE_BYTES, "right")))
-                score, spans = tag(batch.column(1).slice(at, to - at), model)
-                yield pa.record_batch([batch.column(0).slice(at, to - at), pa.array(score), pa.array(spans, kind)],
+            for part in slices(batch, "text", SLICE_BYTES):
+                score, spans = tag(part.column("text"), model)
+                yield pa.record_batch([part.column("doc_id"), pa.array(score), pa.array(spans, kind)],
                                       ["doc_id", "score", "spans"])
-                at = to
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCHEMA)
 

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 #: Bytes hashed at a time; a longer text is cut between two words.
 PIECE_BYTES = 1 << 21
@@ -114,3 +115,21 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     np.cumsum(words * _powers(_WORD_BASE, len(words)), out=sums[1:])
     count = len(words) - size + 1
     return mix((sums[size:] - sums[:count]) * _powers(pow(_WORD_BASE, -1, 1 << 64), count))
+
+
+def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of whole rows with about ``size`` bytes of ``column`` each, one row at least."""
+    lengths = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(False))
+    at = 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(lengths, (lengths[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """Least value of each run of ``width`` neighbours."""
+    least, have = values, 1
+    while have * 2 <= width:
+        least, have = np.minimum(least[:-have], least[have:]), have * 2
+    return np.minimum(least[:len(least) - (width - have)], least[width - have:]) if have < width else least
