@@ -7,9 +7,9 @@ documents' shingles. The offset at which the shingles meet says where the whole
 window would have to lie; windows that do not fit into the document there are
 dropped, and the others are compared word by word.
 
-The documents are never shuffled by content: their shingles stream past a
-broadcast table of window shingles. If the benchmark outgrows ``BROADCAST_ROWS``
-windows, the same join runs as a shuffle.
+The documents are not shuffled: their shingles stream past a broadcast table of
+window shingles, and only documents with a possible hit are compared. Where a
+table outgrows ``BROADCAST_ROWS``, the same join runs as a shuffle.
 """
 
 from __future__ import annotations
@@ -45,9 +45,10 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
 
 
 def _document_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n_words, pos, shingle) for every place of every text."""
+    hashes = F.transform("words", lambda word, i: F.xxhash64(word, *(F.get("words", i + k) for k in range(1, size))))
     return docs.select("doc_id", words("text").alias("words")).select(
-        "doc_id", "words", F.posexplode("words").alias("pos", "word"),
-    ).select("doc_id", "words", "pos", _shingle("words", F.col("pos"), size).alias("shingle"))
+        "doc_id", F.size("words").alias("n_words"), F.posexplode(hashes).alias("pos", "shingle"))
 
 
 def window_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -82,11 +83,16 @@ def _hits(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
         .select("rarest.shingle", "rarest.offset", "item_id", "window")
     )
     start = F.col("pos") - F.col("offset")
-    return (
+    possible = stage(
         _document_shingles(docs, size).join(small(rarest, BROADCAST_ROWS), "shingle")
-        .where((start >= 0) & (start + F.size("window") <= F.size("words")))
-        .where(F.slice("words", start + 1, F.size("window")) == F.col("window"))
-        .select("doc_id", "item_id", start.alias("start"), F.size("window").alias("length"))
+        .where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
+        .select("doc_id", "item_id", start.alias("start"), "window").distinct(),
+        "possible_hits")
+    held = F.slice("words", F.col("start") + 1, F.size("window"))
+    return (
+        docs.select("doc_id", "text").join(small(possible, BROADCAST_ROWS), "doc_id")
+        .withColumn("words", words("text")).where(held == F.col("window"))
+        .select("doc_id", "item_id", "start", F.size("window").alias("length"))
     )
 
 

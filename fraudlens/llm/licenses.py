@@ -2,7 +2,7 @@
 
 A text block is one line. A block matches a template when it holds at least
 ``THRESHOLD`` of the template's distinct words. The words of each template are
-ordered from rare to frequent by how many blocks of the corpus hold them; a
+ordered from rare to frequent by how often the corpus holds them; a
 matching block must hold one of the first few (the prefix), so only those words
 are joined with the corpus. Length and position bounds drop pairs that cannot
 reach the threshold, and the rest are compared exactly.
@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, Window
 
-from fraudlens.llm.text import lowered, words
+from fraudlens.llm.text import lowered, small, words
 from fraudlens.sources.tables import read_table
 from fraudlens.storage import stage
 
 THRESHOLD = 0.8
+#: Up to so many document ids are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
 #: Phrases that name a licence wherever their words stand together.
 PHRASES = {
@@ -43,14 +45,8 @@ TEMPLATES = [
 ]
 
 
-def _block_words(docs: DataFrame, least_words: int) -> DataFrame:
-    """One row per block and distinct word: (doc_id, block, tokens, token)."""
-    return (
-        docs.select("doc_id", F.posexplode(F.split(lowered("text"), "\n")).alias("block", "line"))
-        .select("doc_id", "block", F.array_distinct(words("line")).alias("tokens"))
-        .where(F.size("tokens") >= least_words)
-        .select("doc_id", "block", "tokens", F.explode("tokens").alias("token"))
-    )
+def _words_of(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.explode(words("text")).alias("token"))
 
 
 def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
@@ -61,17 +57,14 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     of the library, so their words are always small enough to broadcast.
     """
     spark = docs.sparkSession
-    wanted = (
+    tokens = (
         spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, text string")
         .select("template", "label", F.array_distinct(words("text")).alias("wanted"))
         .withColumn("need", F.ceil(F.size("wanted") * F.lit(threshold) - 1e-9).cast("int"))
-        .where("need > 0")
+        .where("need > 0").select("*", F.explode("wanted").alias("token"))
     )
-    least = wanted.agg(F.min("need")).first()[0] or 1
-    tokens = wanted.select("*", F.explode("wanted").alias("token"))
     counts = stage(
-        _block_words(docs, least).select("token")
-        .join(F.broadcast(tokens.select("token").distinct()), "token").groupBy("token").count(),
+        _words_of(docs).join(F.broadcast(tokens.select("token").distinct()), "token").groupBy("token").count(),
         "licence_word_counts")
     order = Window.partitionBy("template").orderBy(F.coalesce("count", F.lit(0)), "token")
     prefix = (
@@ -79,10 +72,20 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
         .where(F.col("place") <= F.size("wanted") - F.col("need") + 1)
         .select("template", "label", "wanted", "need", "place", "token")
     )
-    reachable = F.least(F.size("wanted") - F.col("place") + 1, F.size("tokens"))
-    containment = F.size(F.array_intersect("tokens", "wanted")) / F.size("wanted")
+    # only documents that hold a prefix word at all are cut into blocks
+    possible = stage(
+        _words_of(docs).join(F.broadcast(prefix.select("token").distinct()), "token").select("doc_id").distinct(),
+        "licence_candidates")
+    blocks = (
+        docs.select("doc_id", "text").join(small(possible, BROADCAST_ROWS), "doc_id")
+        .select("doc_id", F.posexplode(F.split(lowered("text"), "\n")).alias("block", "line"))
+        .select("doc_id", "block", F.array_distinct(words("line")).alias("held"))
+        .select("doc_id", "block", "held", F.explode("held").alias("token"))
+    )
+    reachable = F.least(F.size("wanted") - F.col("place") + 1, F.size("held"))
+    containment = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
     return (
-        _block_words(docs, least).join(F.broadcast(prefix), "token").where(reachable >= F.col("need"))
+        blocks.join(F.broadcast(prefix), "token").where(reachable >= F.col("need"))
         .select("doc_id", "block", "label", containment.alias("containment"))
         .where(F.col("containment") >= threshold - 1e-9).distinct()
     )

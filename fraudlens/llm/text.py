@@ -6,8 +6,8 @@ import string
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: A word: letters, digits and every character beyond ASCII. Text is lower-cased first.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words: ASCII characters other than digits and lower-case letters.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def whole(text: str | Column) -> Column:
@@ -21,8 +21,12 @@ def lowered(text: str | Column) -> Column:
 
 
 def words(text: str | Column) -> Column:
-    """Array of the text's words in lower case; empty for null and empty texts."""
-    return F.regexp_extract_all(lowered(text), F.lit(WORD), F.lit(0))
+    """Array of the text's words in lower case; empty for null and empty texts.
+
+    Splitting at the separators is several times faster than extracting the
+    words; it leaves an empty piece at an end where the text has a separator.
+    """
+    return F.filter(F.split(lowered(text), SEPARATORS), lambda word: word != "")
 
 
 def small(df: DataFrame, rows: int) -> DataFrame:
