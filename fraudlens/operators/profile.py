@@ -143,9 +143,10 @@ def step_end(step: str = S.STEP, origin: str = S.STEP_ORIGIN):
 
 
 def lateness_seconds(step: str = S.STEP, ingest_ts: str = S.INGEST_TS):
-    """Seconds from the end of the step's hour to the ingest time."""
-    return F.expr(f"timestampdiff(MICROSECOND, timestampadd(HOUR, {step}, TIMESTAMP_NTZ '{S.STEP_ORIGIN}'), "
-                  f"{ingest_ts})") / F.lit(1e6)
+    """Seconds from the end of the step's hour to the ingest time, in any session time zone."""
+    late = f"({ingest_ts} - (TIMESTAMP_NTZ '{S.STEP_ORIGIN}' + make_dt_interval(0, {step})))"
+    return F.expr(f"extract(DAY FROM {late}) * 86400D + extract(HOUR FROM {late}) * 3600 "
+                  f"+ extract(MINUTE FROM {late}) * 60 + extract(SECOND FROM {late})")
 
 
 def late_arrival_profile(df: DataFrame, label: str = S.LABEL) -> DataFrame:

@@ -1,10 +1,10 @@
 """Jobs over the raw CSV drops: ingest with quarantine, bad-line report,
 schema inference and a CSV write-and-read round trip.
 
-Ingest writes the typed good rows and the rejected lines (with reasons) as
-two parquet tables partitioned by drop date, with dynamic partition
-overwrite: rerunning a drop after a failure replaces exactly the partitions
-it wrote, so every file's lines are stored once.
+Ingest parses every line once and writes the parsed lines, good and rejected,
+to one table with a partition per source file. Ingesting a file again replaces
+its partition as a whole: no other file is touched, and a line that was mended
+leaves the quarantine in the same step in which it joins the clean rows.
 """
 
 from __future__ import annotations
@@ -17,37 +17,30 @@ from fraudlens.sources import csv as C
 from fraudlens.sources import tables
 from fraudlens.storage import run_dir
 
-DROP_DATE_PATTERN = r"(\d{4}-\d{2}-\d{2})"
+PARSED_SCHEMA = "line_no int, text string, fields array<string>, reason string, file_name string"
 
 
-def _drop_date():
-    date = F.regexp_extract(F.col("file_name"), DROP_DATE_PATTERN, 1)
-    return F.when(date != "", date).otherwise(F.lit("unknown"))
+def ingest_drops(spark: SparkSession, lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the parsed lines to ``<output_dir>/lines``; return the clean rows and the quarantine read from it.
 
-
-def _write_partitioned(df: DataFrame, path: str) -> None:
-    (df.withColumn("drop_date", _drop_date())
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("drop_date").parquet(path))
-
-
-def ingest_drops(spark: SparkSession, lines: DataFrame, output_dir: str) -> tuple[str, str]:
-    """Write good rows to ``<output_dir>/transactions`` and rejects to ``<output_dir>/quarantine``.
-
-    The explicit eleven-column schema types every field; nothing is inferred.
-    Returns both table paths.
+    Both cover every file ingested into ``output_dir`` so far. The explicit
+    eleven-column schema types every field; nothing is inferred.
     """
-    good, bad = f"{output_dir}/transactions", f"{output_dir}/quarantine"
-    _write_partitioned(C.ingest(lines), good)
-    _write_partitioned(C.bad_rows(lines), bad)
-    return good, bad
+    # a row without a line number stands for each file, so that a file without data lines replaces its old content too
+    files = lines.select("file_name").distinct().selectExpr(
+        "file_name", "CAST(NULL AS INT) AS line_no", "CAST(NULL AS STRING) AS text",
+        "CAST(NULL AS ARRAY<STRING>) AS fields", "CAST(NULL AS STRING) AS reason")
+    path = f"{output_dir}/lines"
+    (C.parsed_lines(lines).withColumn("line_no", F.col("line_no").cast("int")).unionByName(files)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path))
+    parsed = spark.read.schema(PARSED_SCHEMA).parquet(path).where("line_no IS NOT NULL")
+    return C.good_of(parsed), C.bad_of(parsed)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Typed good lines of the CSV drops, read back from the written clean table."""
+    """Typed good lines of the CSV drops, read back from the written table."""
     folder = output_dir or run_dir(spark, "csv_ingest")
-    good, _ = ingest_drops(spark, tables.txn_csv_lines(spark, data_dir), folder)
-    return spark.read.parquet(good).select("file_name", "line_no", *S.CSV_COLUMNS)
+    return ingest_drops(spark, tables.txn_csv_lines(spark, data_dir), folder)[0]
 
 
 def csv_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,7 @@ ACCURACY_SQL = f"SELECT {_div('tp + tn', 'tn + fp + fn + tp')} AS accuracy FROM
 PRECISION_SQL = f"SELECT {_div('tp', 'tp + fp')} AS precision FROM ({_COUNTS_SQL})"
 RECALL_SQL = f"SELECT {_div('tp', 'tp + fn')} AS recall FROM ({_COUNTS_SQL})"
 SPECIFICITY_SQL = f"SELECT {_div('tn', 'tn + fp')} AS specificity FROM ({_COUNTS_SQL})"
+F1_SQL = f"SELECT {_div('2 * tp', '2 * tp + fp + fn')} AS f1 FROM ({_COUNTS_SQL})"
 ROC_POINT_SQL = f"SELECT {_div('fp', 'fp + tn')} AS fpr, {_div('tp', 'tp + fn')} AS tpr FROM ({_COUNTS_SQL})"
 
 
@@ -81,6 +82,11 @@ def specificity(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.single_rate(_flag_scored(spark, data_dir), "specificity")
 
 
+def f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harmonic mean of the flag's precision and recall."""
+    return V.single_rate(_flag_scored(spark, data_dir), "f1")
+
+
 def roc_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """False and true positive rates of the flag's single operating point."""
     return V.metrics(_flag_scored(spark, data_dir)).select("fpr", "tpr")

@@ -22,11 +22,12 @@ from pyspark.sql import types as T
 
 from fraudlens import schema as S
 
-# One field: a quoted run (doubled quotes inside) or an unquoted run of non-commas.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*+"|[^,]*+)'
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-LABEL_PATTERN = r"^[01]$"
+# One field after its comma: an optional quoted run (doubled quotes inside), then text up to the next comma.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD_PATTERN = rf',((?:{QUOTED})?+[^,]*+)'
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+LABEL_PATTERN = r"^[01]\z"
 
 TEXT_FIELDS = ("type", "nameOrig", "nameDest")
 LABEL_FIELDS = ("isFraud", "isFlaggedFraud")
@@ -37,15 +38,18 @@ FIELD_COUNT, BAD_NUMBER, BAD_LABEL = "field_count", "bad_number", "bad_label"
 
 def clean_line(line: Column) -> Column:
     """Drop one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
     """The line's fields under CSV quoting, quotes removed (``array<string>``)."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+    parts = rf'(?s)^({QUOTED})(.*)\z'
+    quoted = lambda f: F.regexp_extract(f, parts, 1)
     return F.transform(raw, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.regexp_replace(F.substring(f, 2, 2 ** 30).substr(F.lit(1), F.length(f) - 2), '""', '"'),
+        F.regexp_like(f, F.lit(parts)),
+        F.concat(F.replace(F.substring(quoted(f), F.lit(2), F.length(quoted(f)) - 2), F.lit('""'), F.lit('"')),
+                 F.regexp_extract(f, parts, 2)),
     ).otherwise(f))
 
 
@@ -85,16 +89,25 @@ def _typed(fields: Column) -> list[Column]:
     return out
 
 
+def good_of(parsed: DataFrame) -> DataFrame:
+    """The typed rows of parsed lines: ``file_name, line_no`` and the eleven fields."""
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *_typed(F.col("fields")))
+
+
+def bad_of(parsed: DataFrame) -> DataFrame:
+    """The rejects of parsed lines: ``file_name, line_no, reason, line`` (the cleaned text, whole)."""
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "reason", F.col("text").alias("line"))
+
+
 def ingest(lines: DataFrame) -> DataFrame:
     """Good lines as typed rows: ``file_name, line_no`` and the eleven fields."""
-    good = parsed_lines(lines).where(F.col("reason").isNull())
-    return good.select("file_name", "line_no", *_typed(F.col("fields")))
+    return good_of(parsed_lines(lines))
 
 
 def bad_rows(lines: DataFrame) -> DataFrame:
     """Rejected lines: ``file_name, line_no, reason, line`` (the cleaned text, whole)."""
-    bad = parsed_lines(lines).where(F.col("reason").isNotNull())
-    return bad.select("file_name", "line_no", "reason", F.col("text").alias("line"))
+    return bad_of(parsed_lines(lines))
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:

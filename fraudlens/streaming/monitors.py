@@ -50,12 +50,19 @@ class StreamRun:
         return f"{self.output_dir}/result"
 
 
+#: Files read in one micro-batch unless a job asks for another number.
+FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, path: str, schema=S.TXN_LOG_SCHEMA, max_files: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    """Parquet files under ``path`` as a stream, oldest files first.
+
+    Spark's file source skips files that are a week older than the newest one it
+    has seen; the age limit is set to a century, so a file that is copied in late
+    with its old date is still read.
+    """
+    return (spark.readStream.schema(schema).option("maxFileAge", "36500d")
+            .option("maxFilesPerTrigger", max_files or FILES_PER_BATCH).parquet(path))
 
 
 ARRIVAL = "_arrival"
@@ -145,7 +152,9 @@ ARRIVAL_SCHEMA = ("hour_start timestamp_ntz, records bigint, duplicates bigint,
 
 
 def _hour_start():
-    return F.date_trunc("HOUR", F.col(S.INGEST_TS)).cast("timestamp_ntz").alias("hour_start")
+    # built from the stored fields: date_trunc would go through the session's time zone
+    ts = F.col(S.INGEST_TS)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0)).alias("hour_start")
 
 
 def arrival_monitor(spark: SparkSession, source: str, run: StreamRun, horizon: str | None = DEFAULT_HORIZON,

@@ -55,10 +55,34 @@ def test_every_line_once(spark, sf001):
 def test_ingest_rerun_writes_once(spark, odd):
     out = tempfile.mkdtemp(prefix="ingest-")
     lines = tables.txn_csv_lines(spark, odd)
-    csv_jobs.ingest_drops(spark, lines, out)
-    first = spark.read.parquet(f"{out}/transactions").count()
-    csv_jobs.ingest_drops(spark, lines, out)
-    assert spark.read.parquet(f"{out}/transactions").count() == first == C.ingest(lines).count()
+    first = csv_jobs.ingest_drops(spark, lines, out)[0].count()
+    assert csv_jobs.ingest_drops(spark, lines, out)[0].count() == first == C.ingest(lines).count()
+
+
+def test_ingest_replaces_files_one_by_one(spark):
+    # made-up drops of one day; the second delivery of a.csv mends its bad line, the third is empty
+    out = tempfile.mkdtemp(prefix="ingest-")
+    good, bad = "1,TRANSFER,10.5,C1,20,9.5,C2,0,10.5,1,0", "1,TRANSFER,n/a,C1,20,9.5,C2,0,10.5,1,0"
+
+    def drop(name, *text):
+        rows = [(f"drop/2025-03-01/{name}", i + 1, line) for i, line in enumerate(text)]
+        clean, rejected = csv_jobs.ingest_drops(
+            spark, spark.createDataFrame(rows, "file_name string, line_no int, line string"), out)
+        return clean.count(), rejected.count()
+
+    assert drop("a.csv", good, bad) == (1, 1)
+    assert drop("b.csv", good, good) == (3, 1)
+    assert drop("a.csv", good, good) == (4, 0)
+    assert drop("a.csv", S.CSV_HEADER) == (2, 0)
+
+
+def test_odd_fields(spark):
+    # made-up lines: an empty first field, two carriage returns, text after a closing quote
+    lines = [",TRANSFER,1,C1,0,0,C2,0,0,0,0", "1,TRANSFER,1,C1,0,0,C2,0,0,0,0\r\r", '1,"PAY"MENT,1,C1,0,0,C2,0,0,0,0']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)],
+                               "file_name string, line_no int, line string")
+    assert {r.line_no: r.reason for r in C.bad_rows(df).collect()} == {0: "bad_number", 1: "bad_label"}
+    assert [r.type for r in C.ingest(df).collect()] == ["PAYMENT"]
 
 
 def test_csv_round_trip(spark, odd):
