@@ -11,7 +11,8 @@ Documents with the same prefix and size form one group, and only groups are
 joined. What is asked for are connected documents, not all pairs, so the join
 runs in two steps. First each group is compared with one neighbour, the first
 group of the shingles they share most often; in a cluster of near copies this
-connects almost everything with one comparison per member. Then the pairs that
+connects almost everything with one comparison per member, and strays are
+compared with the cluster's best-linked member. Then the pairs that
 share a prefix shingle but are still apart are formed, filtered by size and by
 the number of shared prefix shingles, expanded to the groups' members and
 compared. Pairs inside a connected cluster are never formed.
@@ -36,6 +37,8 @@ COUNT_BITS = 18
 SLICE_BYTES = 1 << 22
 #: Up to so many document ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: How often stray documents are compared with the centre of a cluster before all remaining pairs are.
+CENTRE_ROUNDS = 2
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -144,18 +147,23 @@ def _sizes_fit(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
 
 
+def _mixed(rows: DataFrame, key: str) -> DataFrame:
+    """The rows of keys that hold several labels, with the key's most common label as ``usual``."""
+    usual = (
+        rows.groupBy(key, "label").count().groupBy(key)
+        .agg(F.max_by("label", F.struct("count", "label")).alias("usual"), F.count("*").alias("labels"))
+        .where("labels > 1").select(key, "usual")
+    )
+    return rows.join(usual, key)
+
+
 def _apart(rows: DataFrame, key: str) -> DataFrame:
     """Pairs (a, b) of rows with equal ``key`` but different labels, as often as they share a key.
 
     The most common label of a key is paired only with the others, so the work
     follows the number of pairs that are apart and not the square of the rows.
     """
-    usual = (
-        rows.groupBy(key, "label").count().groupBy(key)
-        .agg(F.max_by("label", F.struct("count", "label")).alias("usual"), F.count("*").alias("labels"))
-        .where("labels > 1").select(key, "usual")
-    )
-    mixed = rows.join(usual, key)
+    mixed = _mixed(rows, key)
     named = lambda end: mixed.select(
         key, F.col("node").alias(end), F.col("size").alias(f"{end}_size"), F.col("label").alias(f"{end}_label"),
         (F.col("label") == F.col("usual")).alias(f"{end}_usual"))
@@ -163,6 +171,30 @@ def _apart(rows: DataFrame, key: str) -> DataFrame:
         (F.col("a_label") != F.col("b_label")) & (F.col("b_usual") | (F.col("a") < F.col("b"))) & _sizes_fit("a_size", "b_size"))
 
 
+def _by_shingle(shared: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(shingle, node, size, label) of every member of the groups that share a prefix shingle."""
+    return stage(shared.select("shingle", "group").join(
+        _with_labels(members.select("node", "group", "size"), labels), "group"
+    ).select("shingle", "node", "size", "label"), "labelled_shingles")
+
+
+def _to_centres(by_shingle: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of stray documents and the best-linked member of the cluster they share most with.
+
+    Near copies with many changes can fail against another changed copy and still
+    be close to the one that most copies are linked with.
+    """
+    degree = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").count()
+    centres = degree.join(labels, "node").groupBy(F.col("label").alias("usual")).agg(
+        F.max_by("node", F.struct("count", "node")).alias("b"))
+    return (
+        _mixed(by_shingle, "shingle").where("label != usual").groupBy("node", "size", "usual").count()
+        .where(F.col("count") * 10 >= F.col("size"))
+        .groupBy("node").agg(F.max_by("usual", F.struct("count", "usual")).alias("usual"))
+        .join(centres, "usual").select(F.col("node").alias("a"), "b")
+    )
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -192,12 +224,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     stars = nearest.select(F.col("group").alias("a"), "b").union(
         members.where("node != group").select("node", "group"))
     near_links = stage(linked(docs, stars), "near_links")
+    for _ in range(CENTRE_ROUNDS):
+        near = components(near_links)
+        by_shingle = _by_shingle(shared, members, near)
+        near_links = stage(near_links.union(linked(docs, _to_centres(by_shingle, near_links, near))), "near_links")
     near = components(near_links)
-
-    labelled = stage(_with_labels(members.select("node", "group", "size"), near), "labelled_members")
-    in_groups = _apart(labelled, "group").select("a", "b")
+    by_shingle = _by_shingle(shared, members, near)
     # members of a group have its prefix, so they share all its shingles
-    by_shingle = shared.select("shingle", "group").join(labelled, "group").select("shingle", "node", "size", "label")
+    in_groups = _apart(_with_labels(members.select("node", "group", "size"), near), "group").select("a", "b")
     rest = lambda size: F.ceil(F.col(size) * PERCENT / 100) - 1  # shingles behind the prefix
     overlap = F.ceil((F.col("a_size") + F.col("b_size")) * PERCENT / (100 + PERCENT) - 1e-9)
     across = (
