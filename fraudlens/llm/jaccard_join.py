@@ -11,8 +11,7 @@ Documents with the same prefix and size form one group, and only groups are
 joined. What is asked for are connected documents, not all pairs, so the join
 runs in two steps. First each group is compared with one neighbour, the first
 group of the shingles they share most often; in a cluster of near copies this
-connects almost everything with one comparison per member, and strays are
-compared with the cluster's best-linked member. Then the pairs that
+connects almost everything with one comparison per member. Then the pairs that
 share a prefix shingle but are still apart are formed, filtered by size and by
 the number of shared prefix shingles, expanded to the groups' members and
 compared. Pairs inside a connected cluster are never formed.
@@ -37,8 +36,6 @@ COUNT_BITS = 18
 SLICE_BYTES = 1 << 22
 #: Up to so many document ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
-#: How often stray documents are compared with the centre of a cluster before all remaining pairs are.
-CENTRE_ROUNDS = 2
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -178,20 +175,40 @@ def _by_shingle(shared: DataFrame, members: DataFrame, labels: DataFrame) -> Dat
     ).select("shingle", "node", "size", "label"), "labelled_shingles")
 
 
-def _to_centres(by_shingle: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) of stray documents and the best-linked member of the cluster they share most with.
+def _least_shared(a: str, b: str) -> Column:
+    """Fewest prefix shingles that two similar sets of these sizes share.
 
-    Near copies with many changes can fail against another changed copy and still
-    be close to the one that most copies are linked with.
+    Of the shingles they have to share, at most those behind the prefix of one
+    of them can lie outside its prefix.
     """
-    degree = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").count()
-    centres = degree.join(labels, "node").groupBy(F.col("label").alias("usual")).agg(
-        F.max_by("node", F.struct("count", "node")).alias("b"))
+    rest = F.ceil(F.greatest(a, b) * PERCENT / 100) - 1
+    return F.ceil((F.col(a) + F.col(b)) * PERCENT / (100 + PERCENT) - 1e-9) - rest
+
+
+def _across(by_shingle: DataFrame) -> DataFrame:
+    """Pairs (a, b) that are apart and share enough prefix shingles to be similar.
+
+    Before pairs are formed, each member is asked how many of its shingles any
+    member of a given size holds. Where that is too few for similar sets of these
+    sizes, no pair with a member of that size is formed.
+    """
+    mixed = _mixed(by_shingle, "shingle").select("shingle", "node", "size", "label", "usual")
+    offered = mixed.select("shingle", F.col("size").alias("other")).distinct()
+    hopeful = stage(
+        mixed.join(offered, "shingle").where(_sizes_fit("size", "other")).groupBy("node", "size", "other").count()
+        .where(F.col("count") >= _least_shared("size", "other")).select("node", "other"), "hopeful_sizes")
+    rows = stage(mixed.join(hopeful, "node"), "hopeful_shingles")
+    a = rows.where("label != usual").select(
+        "shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("other").alias("b_size"),
+        F.col("label").alias("a_label"))
+    b = rows.select(
+        "shingle", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("other").alias("a_size"),
+        F.col("label").alias("b_label"), (F.col("label") == F.col("usual")).alias("b_usual"))
     return (
-        _mixed(by_shingle, "shingle").where("label != usual").groupBy("node", "size", "usual").count()
-        .where(F.col("count") * 10 >= F.col("size"))
-        .groupBy("node").agg(F.max_by("usual", F.struct("count", "usual")).alias("usual"))
-        .join(centres, "usual").select(F.col("node").alias("a"), "b")
+        a.join(b, ["shingle", "a_size", "b_size"])
+        .where((F.col("a_label") != F.col("b_label")) & (F.col("b_usual") | (F.col("a") < F.col("b"))))
+        .groupBy("a", "b", "a_size", "b_size").count()
+        .where(F.col("count") >= _least_shared("a_size", "b_size")).select("a", "b")
     )
 
 
@@ -224,20 +241,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     stars = nearest.select(F.col("group").alias("a"), "b").union(
         members.where("node != group").select("node", "group"))
     near_links = stage(linked(docs, stars), "near_links")
-    for _ in range(CENTRE_ROUNDS):
-        near = components(near_links)
-        by_shingle = _by_shingle(shared, members, near)
-        near_links = stage(near_links.union(linked(docs, _to_centres(by_shingle, near_links, near))), "near_links")
     near = components(near_links)
     by_shingle = _by_shingle(shared, members, near)
     # members of a group have its prefix, so they share all its shingles
     in_groups = _apart(_with_labels(members.select("node", "group", "size"), near), "group").select("a", "b")
-    rest = lambda size: F.ceil(F.col(size) * PERCENT / 100) - 1  # shingles behind the prefix
-    overlap = F.ceil((F.col("a_size") + F.col("b_size")) * PERCENT / (100 + PERCENT) - 1e-9)
-    across = (
-        _apart(by_shingle, "shingle").groupBy("a", "b", "a_size", "b_size").count()
-        .where(F.col("count") >= overlap - F.greatest(rest("a_size"), rest("b_size"))).select("a", "b")
-    )
+    across = _across(by_shingle)
     links = near_links.union(linked(docs, across.union(in_groups)))
     final = components(links)
 
