@@ -51,10 +51,17 @@ class TaggerModel:
     curve: np.ndarray
 
 
+def _forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit hashes of the words and their beginnings, a row for each form; words per text."""
+    hashes, counts = word_hashes(texts, PUNCTUATION, True, BEGINNINGS)
+    return (hashes >> np.uint64(32)).astype(np.uint32), counts
+
+
 def _features(words: np.ndarray) -> np.ndarray:
-    """Weight numbers of the hashes of the words and their beginnings."""
-    slots = (words >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)
-    return slots + (np.arange(len(words)) << WEIGHT_BITS)[:, None]
+    """Weight numbers of the words' forms."""
+    slots = (words >> np.uint32(32 - WEIGHT_BITS)).astype(np.int32)
+    slots += (np.arange(len(words), dtype=np.int32) << WEIGHT_BITS)[:, None]
+    return slots
 
 
 def _messages(odds: np.ndarray, lengths: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,10 +100,14 @@ def marginals(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -
 
 def _token_labels(words: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """1 for the words of toxic documents that, or whose beginnings, stand almost only in such documents."""
-    left, right = np.roll(words[0], 1), np.roll(words[0], -1)
-    left[first], right[np.roll(first, -1)] = 0, 0
-    context = mix(left * np.uint64(3) + mix(words[0]) * np.uint64(5) + mix(right) * np.uint64(7))
-    _, once = np.unique(context, return_index=True)
+    context = np.roll(words[0], 1).astype(np.uint64)
+    context[first] = 0
+    context = mix((context << np.uint64(32)) + words[0])
+    after = np.roll(words[0], -1)
+    after[np.roll(first, -1)] = 0
+    context += after
+    once = np.unique(context, return_index=True)[1]
+    del context, after
     labels, usual = np.zeros(len(first), bool), max(toxic[once].mean(), 1e-6)
     for form in words:
         names, number = np.unique(form, return_inverse=True)
@@ -148,17 +159,23 @@ def _summary(chance: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.nda
 
 def fit(texts: list[str | None], toxic: list[int], piece: int = 64) -> TaggerModel:
     """Fit the field on labelled texts. Without texts, or with one label only, every score is near that label."""
-    words, counts = word_hashes(pa.array(texts, pa.string()), PUNCTUATION, True, BEGINNINGS)
-    mark, rows = np.array(toxic, bool), np.repeat(np.arange(len(counts)), counts)
+    # a few texts at a time, to keep only the short hashes
+    parts = [_forms(pa.array(texts[i:i + 200], pa.string())) for i in range(0, max(len(texts), 1), 200)]
+    words, counts = np.concatenate([p[0] for p in parts], axis=1), np.concatenate([p[1] for p in parts])
+    del parts
+    mark, rows = np.array(toxic, bool), np.repeat(np.arange(len(counts), dtype=np.int32), counts)
     first = np.r_[True, rows[1:] != rows[:-1]] if len(rows) else np.zeros(0, bool)
     model = TaggerModel(np.zeros(FEATURES << WEIGHT_BITS, np.float32), np.zeros((2, 2)), np.array([-8.0, 0.0, 0.0]))
     if not len(rows) or mark.all() or not mark.any():
         model.curve[0] = 8.0 if len(mark) and mark.all() else -8.0
         return model
-    features, labels = _features(words), _token_labels(words, first, mark[rows])
+    labels = _token_labels(words, first, mark[rows])
+    features = _features(words)
+    del words
     # the field learns from short pieces: all with a toxic word and as many others
     place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
     piece_of = np.cumsum(first | (place % piece == 0)) - 1
+    del place
     hot = np.bincount(piece_of, labels) > 0
     others = np.flatnonzero(~hot)
     step = max(1, len(others) // max(1000, 2 * int(hot.sum())))
@@ -166,7 +183,10 @@ def fit(texts: list[str | None], toxic: list[int], piece: int = 64) -> TaggerMod
     used = hot[piece_of]
     weights, model.transitions = _fit_field(features[:, used], labels[used], np.bincount(piece_of)[hot])
     model.weights = weights.astype(np.float32)
-    chance = marginals(model.weights[features].sum(0), counts, model.transitions)
+    ends = np.append(0, np.cumsum(counts))
+    chance = np.concatenate([
+        marginals(model.weights[features[:, ends[i]:ends[min(i + 200, len(counts))]]].sum(0), counts[i:i + 200],
+                  model.transitions) for i in range(0, len(counts), 200)])
     x, y, curve = _summary(chance, rows, counts), mark.astype(float), np.zeros(3)
     for _ in range(25):  # Newton steps of a logistic regression with a little shrinkage
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
@@ -177,7 +197,7 @@ def fit(texts: list[str | None], toxic: list[int], piece: int = 64) -> TaggerMod
 
 def tag(texts: pa.Array, model: TaggerModel) -> tuple[np.ndarray, list[list[dict]]]:
     """Scores and offending spans (code points, end exclusive) of a column of texts."""
-    words, counts = word_hashes(texts, PUNCTUATION, True, BEGINNINGS)
+    words, counts = _forms(texts)
     rows = np.repeat(np.arange(len(counts)), counts)
     chance = marginals(model.weights[_features(words)].sum(0), counts, model.transitions)
     score = 1 / (1 + np.exp(-np.clip(_summary(chance, rows, counts) @ model.curve, -30, 30)))
