@@ -136,10 +136,10 @@ def _fit_field(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, rou
         ahead, behind = _messages(odds, counts, np.exp(moves))
         chance = ahead * behind / (1 + ahead * behind)
         # a pair of neighbours: message up to the first, the move, the second with what follows it
-        after = odds[1:] * behind[1:]
-        pair = np.exp(moves)[:, :, None, None] * np.stack([
-            np.stack([np.ones_like(after), after]), np.stack([ahead[:-1], ahead[:-1] * after])])
-        expected = (pair / pair.sum((0, 1)) * both).sum((2, 3))
+        move, before, after = np.exp(moves), ahead[:-1], odds[1:] * behind[1:]
+        pair = [[move[0, 0], move[0, 1] * after], [move[1, 0] * before, move[1, 1] * before * after]]
+        total = pair[0][0] + pair[0][1] + pair[1][0] + pair[1][1]
+        expected = np.array([[(cell / total)[both].sum() for cell in row] for row in pair])
         wrong = np.zeros(len(labels))
         wrong[at[inside]] = (tags - chance)[inside]
         slope = np.bincount(features.ravel(), np.tile(wrong, FEATURES), minlength=len(weights)) - decay * weights
