@@ -12,9 +12,9 @@ joined. What is asked for are connected documents, not all pairs, so the join
 runs in two steps. First each group is compared with one neighbour, the first
 group of the shingles they share most often; in a cluster of near copies this
 connects almost everything with one comparison per member. Then the pairs that
-share a prefix shingle but are still apart are formed, filtered by size and by
-the number of shared prefix shingles, expanded to the groups' members and
-compared. Pairs inside a connected cluster are never formed.
+share a prefix shingle but are still apart are expanded to the groups' members,
+filtered by size, by the number of shared prefix shingles and by their places,
+and compared. Pairs inside a connected cluster are never formed.
 """
 
 from __future__ import annotations
@@ -169,10 +169,15 @@ def _apart(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _by_shingle(shared: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
-    """(shingle, node, size, label) of every member of the groups that share a prefix shingle."""
-    return stage(shared.select("shingle", "group").join(
+    """(shingle, place, node, size, label) of every member of the groups that share a prefix shingle."""
+    return stage(shared.select("shingle", "place", "group").join(
         _with_labels(members.select("node", "group", "size"), labels), "group"
-    ).select("shingle", "node", "size", "label"), "labelled_shingles")
+    ).select("shingle", "place", "node", "size", "label"), "labelled_shingles")
+
+
+def _least_overlap(a: str, b: str) -> Column:
+    """Fewest shingles that two similar sets of these sizes share."""
+    return F.ceil((F.col(a) + F.col(b)) * PERCENT / (100 + PERCENT) - 1e-9)
 
 
 def _least_shared(a: str, b: str) -> Column:
@@ -181,23 +186,27 @@ def _least_shared(a: str, b: str) -> Column:
     Of the shingles they have to share, at most those behind the prefix of one
     of them can lie outside its prefix.
     """
-    rest = F.ceil(F.greatest(a, b) * PERCENT / 100) - 1
-    return F.ceil((F.col(a) + F.col(b)) * PERCENT / (100 + PERCENT) - 1e-9) - rest
+    return _least_overlap(a, b) - (F.ceil(F.greatest(a, b) * PERCENT / 100) - 1)
 
 
 def _across(by_shingle: DataFrame) -> DataFrame:
-    """Pairs (a, b) that are apart and share enough prefix shingles to be similar.
+    """Pairs (a, b) that are apart and share one of the shingles with which similar sets have to start.
 
     Before pairs are formed, each member is asked how many of its shingles any
     member of a given size holds. Where that is too few for similar sets of these
-    sizes, no pair with a member of that size is formed.
+    sizes, no pair with a member of that size is formed. For the other sizes only
+    the shingles up to the last place where the first shared one can stand are
+    joined: for sets of equal size a seventh of them, not the quarter that sets
+    of any size need.
     """
-    mixed = _mixed(by_shingle, "shingle").select("shingle", "node", "size", "label", "usual")
+    mixed = _mixed(by_shingle, "shingle").select("shingle", "place", "node", "size", "label", "usual")
     offered = mixed.select("shingle", F.col("size").alias("other")).distinct()
     hopeful = stage(
         mixed.join(offered, "shingle").where(_sizes_fit("size", "other")).groupBy("node", "size", "other").count()
-        .where(F.col("count") >= _least_shared("size", "other")).select("node", "other"), "hopeful_sizes")
-    rows = stage(mixed.join(hopeful, "node"), "hopeful_shingles")
+        .where(F.col("count") >= _least_shared("size", "other")).select("node", "size", "other"), "hopeful_sizes")
+    rows = stage(
+        mixed.join(hopeful, ["node", "size"]).where(F.col("place") <= F.col("size") - _least_overlap("size", "other")),
+        "hopeful_shingles")
     a = rows.where("label != usual").select(
         "shingle", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("other").alias("b_size"),
         F.col("label").alias("a_label"))
@@ -207,8 +216,7 @@ def _across(by_shingle: DataFrame) -> DataFrame:
     return (
         a.join(b, ["shingle", "a_size", "b_size"])
         .where((F.col("a_label") != F.col("b_label")) & (F.col("b_usual") | (F.col("a") < F.col("b"))))
-        .groupBy("a", "b", "a_size", "b_size").count()
-        .where(F.col("count") >= _least_shared("a_size", "b_size")).select("a", "b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
 
 
@@ -231,10 +239,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = filled.groupBy("prefix_id", "size").agg(F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
     shared_by = Window.partitionBy("shingle").orderBy("group")
     shared = stage(
-        groups.select("group", F.explode("prefix").alias("shingle"))
-        .select("shingle", "group", F.first("group").over(shared_by).alias("first"),
+        groups.select("group", F.posexplode("prefix").alias("place", "shingle"))
+        .select("shingle", "place", "group", F.first("group").over(shared_by).alias("first"),
                 F.lead("group").over(shared_by).alias("next"))
-        .where("group != first OR next IS NOT NULL").select("shingle", "group", "first"), "shared_shingles")
+        .where("group != first OR next IS NOT NULL").select("shingle", "place", "group", "first"), "shared_shingles")
 
     nearest = shared.where("group != first").groupBy("group", "first").count().groupBy("group").agg(
         F.max_by("first", F.struct("count", "first")).alias("b"))

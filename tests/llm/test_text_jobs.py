@@ -84,6 +84,20 @@ def test_similar_documents(table, docs):
     assert want[2][1] == 0
 
 
+def test_near_copies_with_many_changes(spark):
+    """Copies around the threshold: some link only through a third one, some with none."""
+    rng, rows = random.Random(11), []
+    for base in range(4):
+        for _ in range(60):
+            words = [f"b{base}w{i}" for i in range(90)]
+            for place in rng.sample(range(90), rng.randint(0, 5)):
+                words[place:place + 1] = [f"x{rng.randrange(10 ** 6)}"] * rng.randint(0, 3)
+            rows.append((len(rows), " ".join(words)))
+    want = plain.jaccard_components(rows)
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert _by_id(got, "n_shingles", "component_id") == want
+
+
 def test_secrets(spark):
     # made-up credentials
     texts = ['x token = "0123456789abcdef0123456789abcdef01234567"', "secret=token:abcdefgh", "AKIA" + "Q7" * 9, None, "",
