@@ -2,9 +2,10 @@
 
 ``VotingEnsemble`` is a ``pyspark.ml`` Estimator. Its members are given as
 ensemble slots (slot number, model settings, bagging on or off). Fitting runs
-one distributed MLlib fit per distinct member, a few at a time from a thread
-pool (as ``CrossValidator`` does with ``parallelism``), over the same input;
-identical unbagged members are fitted once. With bagging, each slot trains
+one distributed MLlib fit per distinct tree, a few at a time from a thread
+pool (as ``CrossValidator`` does with ``parallelism``), over the same input, and
+all unbagged logistic members in shared passes; identical unbagged members are
+fitted once. With bagging, each slot trains
 on its own seeded row bag and feature subset (Random Patches).
 
 ``VotingEnsembleModel`` scores by chaining the members' transforms, each
@@ -21,7 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorSlicer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.vote import majority_vote
@@ -117,6 +118,19 @@ def fit_spec(spec: ModelSpec, train: DataFrame, features_col: str = "features",
     raise ValueError(f"unknown model family {spec.family!r}")
 
 
+def fit_logistic_specs(specs: Sequence[ModelSpec], train: DataFrame, feature_columns: Sequence[str],
+                       label_col: str = "label", weight_col: str = "weight") -> dict[str, PenalisedLogisticModel]:
+    """The logistic models among ``specs`` by name, fitted together on the same rows."""
+    models = {}
+    for weighted in (True, False):
+        chosen = [s for s in specs if s.family == "logistic" and s.class_weighted == weighted]
+        if chosen:
+            fitted = M.logistics(train, feature_columns, [(s.penalty, s.c, s.l1_ratio) for s in chosen],
+                                 label_col=label_col, weight_col=weight_col if weighted else None)
+            models |= {s.model_name: model for s, model in zip(chosen, fitted)}
+    return models
+
+
 @dataclass
 class Member:
     """A fitted ensemble slot."""
@@ -187,21 +201,16 @@ class VotingEnsemble(Estimator):
             plans.append(plan)
         return plans
 
-    def _rows(self, train: DataFrame, plan: _Plan) -> DataFrame:
+    def _in_bag(self, plan: _Plan) -> Column:
         if plan.fraction is None:
-            return train
+            return F.lit(True)
         if self.sampling == ORIGINAL:
-            return train.where(original_bag_member_expr(plan.fraction, self.key, self.seed))
-        return train.where(bag_member_expr(plan.slot.slot, plan.fraction, self.key, self.seed))
+            return original_bag_member_expr(plan.fraction, self.key, self.seed)
+        return bag_member_expr(plan.slot.slot, plan.fraction, self.key, self.seed)
 
-    def _fit_one(self, train: DataFrame, plan: _Plan, totals: tuple[int, float]) -> Member:
+    def _fit_one(self, train: DataFrame, plan: _Plan, n_rows: int) -> Member:
         spec = self.specs[plan.slot.model_name]
-        rows = self._rows(train, plan)
-        if plan.fraction is None:
-            n_rows, w_sum = totals
-        else:
-            agg = rows.agg(F.count(F.lit(1)), F.sum(self.weight_col)).first()
-            n_rows, w_sum = int(agg[0]), float(agg[1] or 0.0)
+        rows = train.where(self._in_bag(plan))
         member = Member(plan.slot.slot, spec, plan.features, plan.fraction, n_rows, plan.fit_id)
         if not plan.features:
             by_class = {r[0]: r[1] for r in rows.groupBy(self.label_col).agg(F.sum(self.weight_col)).collect()}
@@ -219,10 +228,16 @@ class VotingEnsemble(Estimator):
 
     def _fit(self, dataset: DataFrame) -> VotingEnsembleModel:
         plans = self._plan()
-        agg = dataset.agg(F.count(F.lit(1)), F.sum(self.weight_col)).first()
-        totals = (int(agg[0]), float(agg[1] or 0.0))
+        sizes = dataset.agg(*[F.count_if(self._in_bag(p)) for p in plans]).first()
+        together = [p for p in plans if p.fraction is None and self.specs[p.slot.model_name].family == "logistic"]
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            fitted = list(pool.map(lambda p: self._fit_one(dataset, p, totals), plans))
+            logistic = pool.submit(fit_logistic_specs, [self.specs[p.slot.model_name] for p in together], dataset,
+                                   self.feature_columns, self.label_col, self.weight_col)
+            alone = {p.fit_id: pool.submit(self._fit_one, dataset, p, n) for p, n in zip(plans, sizes) if p not in together}
+            fitted = [alone[p.fit_id].result() if p.fit_id in alone else
+                      Member(p.slot.slot, self.specs[p.slot.model_name], p.features, None, n, p.fit_id,
+                             logistic.result()[p.slot.model_name])
+                      for p, n in zip(plans, sizes)]
         members = []
         for plan, m in zip(plans, fitted):
             for s in plan.members:

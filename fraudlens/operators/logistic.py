@@ -1,40 +1,34 @@
-"""Penalised, class-weighted logistic regression by distributed proximal Newton steps.
+"""Penalised, class-weighted logistic regression by distributed, damped Newton steps.
 
 Minimises ``C * sum(w * logloss) + l1_share * sum|b| + (1 - l1_share) / 2 * sum(b^2)``
 on unscaled features, with an unpenalised intercept.
 
-Each Newton iteration makes two passes over the persisted rows. In each,
-every task reduces its Arrow batches with NumPy to one row of partial sums
-and Spark adds those rows:
-
-1. the gradient and the (d+1) x (d+1) Hessian at the current point;
-2. the loss at a ladder of step sizes along the Newton direction (the line
-   search for all candidate steps in one pass).
-
-Only these sums reach the driver: their size depends on the number of
-features, never on the number of rows. The penalised quadratic subproblem is
-then solved exactly on the driver: for a handful of features by checking
-every sign pattern of the coefficients (each a small linear solve), else by
-coordinate descent. Newton steps converge quadratically, so a fit takes
-tens of passes and reaches the minimum to near machine precision, where
-first-order L1 methods stall far from it on badly scaled money columns.
+Any number of settings is fitted together. Each iteration is one pass over the
+rows: every task reduces its Arrow batches with NumPy to the loss, gradient and
+Hessian of all unfinished settings, and Spark adds these sums. Their size depends
+on the number of features and settings, never on the number of rows. The driver
+then solves each setting's penalised quadratic and proposes the next point. A point
+that does not lower the objective is rejected and the next step is damped more.
+
+Inside the solver, features are centred and scaled and the penalty is scaled back
+with them, so money columns of very different sizes do not spoil the arithmetic. A
+fit ends only when the undamped quadratic promises no further gain; a fit that
+does not get there raises an error.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STEPS = [0.5 ** k for k in range(16)]
-_ENUMERATE_UP_TO = 9
-_ROWS_PER_TASK = 1_000_000
+_FIRST_DAMPING, _LEAST_DAMPING = 1e-4, 1e-12
 
 
 @dataclass
@@ -56,208 +50,139 @@ def _linear(intercept: float, coef: Sequence[float], cols: Sequence[Column]) ->
     return eta
 
 
-def _log1pexp(eta: Column) -> Column:
-    """log(1 + exp(eta)) without overflow."""
-    return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-
-
-def _penalty(coef: np.ndarray, l1_share: float) -> float:
-    return float(l1_share * np.sum(np.abs(coef)) + 0.5 * (1 - l1_share) * np.sum(coef ** 2))
-
-
-def _solve_pattern(Hs, qs, l1s, sigma):
-    """Minimiser with coefficient signs fixed to ``sigma`` (0 = held at zero)."""
-    active = sigma != 0.0
-    active[0] = True
-    ts = np.zeros(len(qs))
-    ts[active] = np.linalg.lstsq(Hs[np.ix_(active, active)], -(qs[active] + l1s[active] * sigma[active]),
-                                 rcond=None)[0]
-    return ts
-
-
-def _active_set_guess(Hs, qs, l1s, start, sweeps: int = 300):
-    """Coordinate descent to guess the sign pattern, then an exact solve checked by KKT."""
-    ts = start.copy()
-    n = len(ts)
-    for _ in range(sweeps):
-        for j in range(n):
-            grad = Hs[j] @ ts + qs[j] - Hs[j, j] * ts[j]
-            ts[j] = -grad / Hs[j, j] if j == 0 else np.sign(-grad) * max(abs(grad) - l1s[j], 0.0) / Hs[j, j]
-    sigma = np.sign(ts)
-    sigma[0] = 0.0
-    exact = _solve_pattern(Hs, qs, l1s, sigma)
-    if np.any(exact[1:] * sigma[1:] < 0):
-        return None
-    grad = Hs @ exact + qs
-    free = sigma == 0.0
-    free[0] = False
-    if np.all(np.abs(grad[free]) <= l1s[free] * (1 + 1e-9) + 1e-12) and abs(grad[0]) <= 1e-9 * (1 + abs(qs[0])):
-        return exact
-    return None
-
-
-def _solve_subproblem(H: np.ndarray, g: np.ndarray, theta: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    """argmin_t 1/2 (t-theta)'H(t-theta) + g'(t-theta) + l1 sum|t_1:| + l2/2 sum t_1:^2."""
-    n = len(theta)
-    q = g - H @ theta                       # linear term in t
-    reg = np.full(n, l2)
-    reg[0] = 0.0
-    scale = np.sqrt(np.where(np.diag(H) > 0, np.diag(H), 1.0))
-    Hs = H / np.outer(scale, scale) + np.diag(reg / scale ** 2)
-    qs = q / scale
-    l1s = np.full(n, l1) / scale
-    l1s[0] = 0.0
-
-    def value(ts):
-        return 0.5 * ts @ Hs @ ts + qs @ ts + np.sum(l1s * np.abs(ts))
-
-    if l1 == 0.0:
-        return np.linalg.lstsq(Hs, -qs, rcond=None)[0] / scale
-    d = n - 1
-    guess = _active_set_guess(Hs, qs, l1s, theta * scale)
-    if guess is not None:
-        return guess / scale
-    if d <= _ENUMERATE_UP_TO:
-        best, best_value = np.zeros(n), None
-        for signs in itertools.product((-1.0, 0.0, 1.0), repeat=d):
-            sigma = np.array((0.0,) + signs)
-            active = np.array([True] + [s != 0.0 for s in signs])
-            ts = np.zeros(n)
-            sub = np.linalg.lstsq(Hs[np.ix_(active, active)], -(qs[active] + l1s[active] * sigma[active]),
-                                  rcond=None)[0]
-            ts[active] = sub
-            if np.any(ts[1:] * sigma[1:] < 0):
-                continue
-            v = value(ts)
-            if best_value is None or v < best_value:
-                best, best_value = ts, v
-        return best / scale
-    ts = theta * scale
-    for _ in range(10000):
-        biggest = 0.0
-        for j in range(n):
-            grad = Hs[j] @ ts + qs[j] - Hs[j, j] * ts[j]
-            new = -grad / Hs[j, j] if j == 0 else np.sign(-grad) * max(abs(grad) - l1s[j], 0.0) / Hs[j, j]
-            biggest = max(biggest, abs(new - ts[j]))
-            ts[j] = new
-        if biggest < 1e-15 * (1 + np.max(np.abs(ts))):
-            break
-    return ts / scale
-
-
-def _partition_sums(rows: DataFrame, d: int, n_out: int, kernel) -> np.ndarray:
-    """Sum ``kernel(X, y, w)`` (a vector of ``n_out`` values) over all rows.
-
-    Each task reduces its Arrow batches with NumPy to one row of partial sums;
-    Spark adds the per-task rows. The compiled plan is the same at every
-    iteration (coefficients travel in the task closure, not as literals).
-    """
-    import pyarrow as pa
-
-    names = [f"s{i}" for i in range(n_out)]
-
-    def run(batches):
-        acc = np.zeros(n_out)
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            cols = [b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(d + 2)]
-            X = np.column_stack(cols[:d]) if d else np.zeros((b.num_rows, 0))
-            acc += kernel(X, cols[d], cols[d + 1])
-        yield pa.RecordBatch.from_arrays([pa.array([v], pa.float64()) for v in acc], names=names)
-
-    schema = ", ".join(f"{n} double" for n in names)
-    total = rows.mapInArrow(run, schema).agg(*[F.sum(n) for n in names]).first()
-    return np.array([v or 0.0 for v in total])
-
-
-def _loss(eta: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return np.logaddexp(0.0, eta) - y[:, None] * eta if eta.ndim == 2 else np.logaddexp(0.0, eta) - y * eta
-
+def _solve_quadratic(H: np.ndarray, q: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """argmin ``t'Ht / 2 + q't + sum(l1 * |t|)`` for a positive definite H, by feature-sign search.
 
-def _curvature(X: np.ndarray, y: np.ndarray, w: np.ndarray, t: np.ndarray) -> np.ndarray:
-    """Gradient and Hessian (flattened) of ``sum(w * logloss)`` at ``t``."""
-    eta = t[0] + X @ t[1:]
-    p = 1.0 / (1.0 + np.exp(-eta))
-    A = np.column_stack([np.ones(len(y)), X])
-    grad = A.T @ (w * (p - y))
-    hess = (A * (w * p * (1.0 - p))[:, None]).T @ A
-    return np.concatenate([grad, hess.ravel()])
-
-
-def fit_penalised_logistic(df: DataFrame, features: Sequence[str], label: str = "label",
-                           weight: str | None = "weight", c: float = 1.0, l1_share: float = 0.0,
-                           max_iter: int = 100, tol: float = 1e-13) -> LogisticFit:
-    """Fit on the rows of ``df`` (features as plain numeric columns).
-
-    One pass per Newton iteration: the line-search losses along the new
-    direction and the curvature at the full step come from the same pass; a
-    second pass is needed only when a shorter step is taken.
+    With the signs fixed this is a linear solve. Where the solution would change
+    a sign, the best point on the way there is taken; then the zero whose gradient
+    exceeds its penalty most joins in, until there is none.
+    """
+    def value(t):
+        return t @ H @ t / 2 + q @ t + l1 @ np.abs(t)
+
+    t, signs = start.copy(), np.sign(start)
+    for _ in range(20 * len(t)):
+        active = (signs != 0) | (l1 == 0)
+        new = np.zeros(len(t))
+        new[active] = np.linalg.solve(H[np.ix_(active, active)], -(q + l1 * signs)[active])
+        turned = (l1 > 0) & (new * t < 0)
+        points = [new]
+        for j in np.flatnonzero(turned):
+            point = t + t[j] / (t[j] - new[j]) * (new - t)
+            point[j] = 0.0
+            points.append(point)
+        best = min(points, key=value)
+        if value(best) > value(t):
+            return t
+        t, signs = best, np.sign(best)
+        if turned.any():
+            continue
+        excess = np.where((t == 0) & (l1 > 0), np.abs(H @ t + q) - l1 * (1 + 1e-9), 0.0)
+        j = int(np.argmax(excess))
+        if excess[j] <= 1e-12 * np.abs(q).max():
+            return t
+        signs[j] = -np.sign(H[j] @ t + q[j])
+    return t
+
+
+def _sums(rows: DataFrame, points: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Per point (one row each): loss, gradient and flattened Hessian of ``sum(w * logloss)``."""
+    n, k = points.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((1 + k + k * k, n))
+        for batch in batches:
+            *x, y, w = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            A = np.column_stack([np.ones(len(y)), *((v - m) / s for v, m, s in zip(x, mean, scale))])
+            eta = A @ points.T
+            p = 0.5 * (1.0 + np.tanh(eta / 2))
+            total[0] += w @ (np.logaddexp(0.0, eta) - y[:, None] * eta)
+            total[1:k + 1] += A.T @ (w[:, None] * (p - y[:, None]))
+            total[k + 1:] += (A[:, :, None] * A[:, None, :]).reshape(len(y), -1).T @ (w[:, None] * p * (1.0 - p))
+        yield pa.record_batch([pa.array(np.arange(total.size)), pa.array(total.T.ravel())], ["place", "value"])
+
+    added = rows.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    out = np.zeros(n * (1 + k + k * k))
+    out[added["place"].to_numpy()] = added["value"].to_numpy()
+    return out.reshape(n, -1)
+
+
+class _Search:
+    """The state of one setting's fit, in centred and scaled coordinates."""
+
+    def __init__(self, c: float, l1_share: float, scale: np.ndarray, tol: float):
+        self.c, self.tol = c, tol
+        self.l1 = np.append(0.0, l1_share / scale)
+        self.l2 = np.append(0.0, (1.0 - l1_share) / scale ** 2)
+        self.at = self.next = np.zeros(len(scale) + 1)
+        self.value, self.damping, self.done = np.inf, _FIRST_DAMPING, False
+
+    def penalty(self, t: np.ndarray) -> float:
+        return float(self.l1 @ np.abs(t) + self.l2 @ t ** 2 / 2)
+
+    def take(self, sums: np.ndarray) -> None:
+        """Accept or reject the proposed point by its sums, then propose the next one."""
+        k = len(self.at)
+        value = self.c * sums[0] + self.penalty(self.next)
+        if value <= self.value:
+            self.at, self.value = self.next, value
+            self.gradient, self.hessian = self.c * sums[1:k + 1], self.c * sums[k + 1:].reshape(k, k)
+            self.damping = max(self.damping / 10, _LEAST_DAMPING)
+        else:
+            self.damping *= 20
+        self.propose()
+
+    def propose(self) -> None:
+        while True:
+            size = np.maximum(np.diag(self.hessian), 1e-12 * max(1.0, np.diag(self.hessian).max()))
+            H = self.hessian + np.diag(self.damping * size)
+            self.next = _solve_quadratic(H + np.diag(self.l2), self.gradient - H @ self.at, self.l1, self.at)
+            step = self.next - self.at
+            gain = self.penalty(self.at) - self.penalty(self.next) - self.gradient @ step - step @ self.hessian @ step / 2
+            if gain > self.tol * max(self.value, 1.0):
+                return
+            if self.damping <= _LEAST_DAMPING:
+                self.done = True
+                return
+            self.damping = max(self.damping / 100, _LEAST_DAMPING)
+
+
+def fit_penalised_logistic(df: DataFrame, features: Sequence[str], settings: Sequence[tuple[float, float]],
+                           label: str = "label", weight: str | None = "weight", max_iter: int = 200,
+                           tol: float = 1e-11) -> list[LogisticFit]:
+    """One fit for each of the ``settings`` (C, l1_share) on the rows of ``df`` (plain numeric columns).
+
+    ``tol`` is the relative gain below which a fit has reached its minimum.
     """
-    if c <= 0:
+    if any(c <= 0 for c, _ in settings):
         raise ValueError("C must be positive")
-    feats = list(features)
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    rows = df.select(*[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(feats)],
-                     F.col(label).cast("double").alias("y"), w.alias("w"))
-    rows = cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows = rows.count()
-    # about a million rows per task: small tables make one task per pass,
-    # large ones keep their partitioning
-    wanted = max(1, -(-n_rows // _ROWS_PER_TASK))
-    if wanted < rows.rdd.getNumPartitions():
-        rows = rows.coalesce(wanted)
-    d = len(feats)
-    k = d + 1
-    n_curv = k + k * k
-    l2 = 1.0 - l1_share
-    steps = np.array(_STEPS)
-
-    def unpack(sums):
-        return c * sums[:k], c * sums[k:].reshape(k, k)
-
+    names = [f"x{i}" for i in range(len(features))]
+    rows = df.select(*[F.col(f).cast("double").alias(x) for f, x in zip(features, names)],
+                     F.col(label).cast("double").alias("y"),
+                     (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        theta = np.zeros(k)
-        first = _partition_sums(rows, d, 1 + n_curv, lambda X, y, w: np.concatenate(
-            [[np.sum(w * np.log(2.0))], _curvature(X, y, w, np.zeros(k))]))
-        current = c * first[0]
-        g, H = unpack(first[1:])
-        iterations = 0
-        for iterations in range(1, max_iter + 1):
-            direction = _solve_subproblem(H, g, theta, l1_share, l2) - theta
-            if np.max(np.abs(direction) * np.sqrt(np.maximum(np.diag(H), 1e-300))) < 1e-12:
-                break
-            t, dv = theta.copy(), direction.copy()
-
-            def ladder(X, y, w, t=t, dv=dv):
-                eta = t[0] + X @ t[1:]
-                step_eta = dv[0] + X @ dv[1:]
-                grid = eta[:, None] + step_eta[:, None] * steps[None, :]
-                losses = (w[:, None] * _loss(grid, y)).sum(axis=0)
-                return np.concatenate([losses, _curvature(X, y, w, t + dv)])
-
-            sums = _partition_sums(rows, d, len(steps) + n_curv, ladder)
-            accepted = None
-            for i, (s, loss) in enumerate(zip(steps, sums[: len(steps)])):
-                cand = theta + s * direction
-                value = c * loss + _penalty(cand[1:], l1_share)
-                if value <= current:
-                    accepted = (i, cand, value)
-                    break
-            if accepted is None:
-                break
-            i, cand, value = accepted
-            improvement = current - value
-            theta, current = cand, value
-            if improvement <= tol * max(abs(current), 1.0):
+        moments = rows.agg(F.count("*"), *[f(x) for f in (F.avg, F.stddev_pop) for x in names]).first()
+        mean, scale = np.array([v or 0.0 for v in moments[1:]]).reshape(2, -1)
+        scale = np.where(scale > 0, scale, 1.0)
+        searches = [_Search(float(c), share, scale, tol) for c, share in settings]
+        passes = [0] * len(searches)
+        for _ in range(max_iter):
+            open_ = [i for i, search in enumerate(searches) if not search.done]
+            if not open_:
                 break
-            if i == 0:
-                g, H = unpack(sums[len(steps):])
-            else:
-                g, H = unpack(_partition_sums(rows, d, n_curv, lambda X, y, w, t=theta.copy(): _curvature(X, y, w, t)))
-        return LogisticFit(feats, float(theta[0]), theta[1:].copy(), float(current), iterations)
+            for i, sums in zip(open_, _sums(rows, np.array([searches[i].next for i in open_]), mean, scale)):
+                searches[i].take(sums)
+                passes[i] += 1
+        if not all(search.done for search in searches):
+            failed = [setting for setting, search in zip(settings, searches) if not search.done]
+            raise RuntimeError(f"no minimum found in {max_iter} passes for (C, l1_share) {failed}")
     finally:
-        cached.unpersist()
+        rows.unpersist()
+    fits = []
+    for search, n in zip(searches, passes):
+        b = search.at[1:] / scale
+        fits.append(LogisticFit(list(features), float(search.at[0] - b @ mean), b, float(search.value), n))
+    return fits
 
 
 class PenalisedLogisticModel(Model):

@@ -11,7 +11,7 @@ Settings named after the single-machine originals are translated as follows:
   at least ``ceil(s / 2)`` rows, so every split parent has at least ``s``.
 * depths above 30 are clamped to 30, MLlib's limit.
 * logistic models keep the objective ``C * sum(w * logloss) + penalty`` on
-  unscaled features and are fitted by the distributed proximal Newton solver
+  unscaled features and are fitted by the distributed Newton solver
   of ``fraudlens.operators.logistic``.
 """
 
@@ -56,25 +56,20 @@ def _bins(df: DataFrame, features_col: str, max_bins: int | None) -> int:
     return max(int(max_bins or 32), _categorical_arity(df, features_col))
 
 
-def _cache_node_ids(df: DataFrame) -> bool:
-    """Cache per-row node ids (checkpointed every 10 levels) only for large inputs.
-
-    On a large table this saves re-walking deep trees for every row at every
-    level; on a small one the extra checkpoint writes cost more than they save.
-    """
-    return df.rdd.getNumPartitions() > 4 * df.sparkSession.sparkContext.defaultParallelism
-
-
 def decision_tree(train: DataFrame, features_col: str = "features", label_col: str = "label",
                   impurity: str = "gini", max_depth: int | None = 20, max_bins: int | None = 32,
                   min_samples_split: int | None = None, weight_col: str | None = None,
-                  seed: int = DEFAULT_SEED, prediction_col: str = "prediction"):
-    """Fit one binary classification tree (optionally class-weighted)."""
+                  seed: int = DEFAULT_SEED, prediction_col: str = "prediction", cache_node_ids: bool = False):
+    """Fit one binary classification tree (optionally class-weighted).
+
+    ``cache_node_ids`` keeps each row's node between levels instead of walking
+    the tree again; it pays for deep trees on large tables.
+    """
     dt = DecisionTreeClassifier(
         featuresCol=features_col, labelCol=label_col, predictionCol=prediction_col,
         impurity=impurity, maxDepth=tree_depth(max_depth), maxBins=_bins(train, features_col, max_bins),
         minInstancesPerNode=min_instances(min_samples_split), seed=seed,
-        cacheNodeIds=_cache_node_ids(train), checkpointInterval=10,
+        cacheNodeIds=cache_node_ids, checkpointInterval=10,
     )
     if weight_col:
         dt.setWeightCol(weight_col)
@@ -118,19 +113,25 @@ def l1_share(penalty: str, l1_ratio: float | None = None) -> float:
     raise ValueError(f"unknown penalty {penalty!r}")
 
 
-def logistic(train: DataFrame, features: Sequence[str], penalty: str = "l2", c: float = 1.0,
-             l1_ratio: float | None = None, label_col: str = "label", weight_col: str | None = "weight",
-             prediction_col: str = "prediction", **solver) -> PenalisedLogisticModel:
-    """Class-weighted logistic regression minimising ``C * sum(w * logloss) + penalty``.
-
-    ``penalty``: 'l1' (sum of |b|), 'l2' (half the sum of b^2) or
-    'elasticnet' (``l1_ratio`` * l1 + (1 - ``l1_ratio``) * l2), on the unscaled
-    feature columns; the intercept is not penalised. Fitted by distributed
-    proximal Newton steps (``fraudlens.operators.logistic``).
+def logistics(train: DataFrame, features: Sequence[str], settings: Sequence[tuple[str, float, float | None]],
+              label_col: str = "label", weight_col: str | None = "weight",
+              prediction_col: str = "prediction", **solver) -> list[PenalisedLogisticModel]:
+    """One logistic regression per setting (penalty, C, l1_ratio), fitted together in shared passes.
+
+    Each minimises ``C * sum(w * logloss) + penalty``. ``penalty``: 'l1' (sum
+    of |b|), 'l2' (half the sum of b^2) or 'elasticnet' (``l1_ratio`` * l1 +
+    (1 - ``l1_ratio``) * l2), on the unscaled feature columns; the intercept is
+    not penalised.
     """
-    fit = fit_penalised_logistic(train, features, label=label_col, weight=weight_col, c=float(c),
-                                 l1_share=l1_share(penalty, l1_ratio), **solver)
-    return PenalisedLogisticModel(fit, prediction_col)
+    fits = fit_penalised_logistic(train, features, [(float(c), l1_share(penalty, ratio)) for penalty, c, ratio in settings],
+                                  label=label_col, weight=weight_col, **solver)
+    return [PenalisedLogisticModel(fit, prediction_col) for fit in fits]
+
+
+def logistic(train: DataFrame, features: Sequence[str], penalty: str = "l2", c: float = 1.0,
+             l1_ratio: float | None = None, **kw) -> PenalisedLogisticModel:
+    """One logistic regression, as in ``logistics``."""
+    return logistics(train, features, [(penalty, c, l1_ratio)], **kw)[0]
 
 
 def logistic_l1(train: DataFrame, features: Sequence[str], c: float = 1.0, **kw):

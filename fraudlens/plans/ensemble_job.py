@@ -20,7 +20,8 @@ from fraudlens import schema as S
 from fraudlens.operators import evaluation as V
 from fraudlens.operators import models as M
 from fraudlens.operators.ensemble import (
-    INDEPENDENT, ORIGINAL, VotingEnsemble, VotingEnsembleModel, fit_spec, load_model_specs, load_slots,
+    INDEPENDENT, ORIGINAL, VotingEnsemble, VotingEnsembleModel, fit_logistic_specs, fit_spec, load_model_specs,
+    load_slots,
 )
 from fraudlens.plans.prepare import PreparedData, ensemble_job_data
 from fraudlens.sources import tables
@@ -83,10 +84,11 @@ def _fit_and_evaluate(spark, data: PreparedData, specs, names, parallelism: int
     train = data.persisted_train()
 
     def run(name):
-        model = fit_spec(specs[name], train, feature_columns=data.feature_cols)
+        model = together.get(name) or fit_spec(specs[name], train)
         return name, model, _metric_row(_predict(model, data))
 
     try:
+        together = fit_logistic_specs([specs[n] for n in names], train, data.feature_cols)
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             return {name: {"model": model, **row} for name, model, row in pool.map(run, names)}
     finally:

@@ -29,7 +29,7 @@ from fraudlens.operators.projection import complete_features
 from fraudlens.operators.sampling import TEST, TRAIN, exact_cut, random_split_expr
 from fraudlens.operators.weights import ClassWeights, class_weights, with_class_weights
 from fraudlens.sources import tables
-from fraudlens.storage import run_dir, spread, stage
+from fraudlens.storage import placed, run_dir, stage
 
 MODEL_INPUT_COLUMNS = [S.KEY, S.TYPE, *S.MONEY_COLUMNS, S.FLAG, S.LABEL]
 
@@ -61,15 +61,16 @@ class PreparedData:
 
     @property
     def train(self) -> DataFrame:
-        return self.assembled(self.table.where(F.col("split") == TRAIN))
+        """Training rows in a layout that does not depend on the cluster."""
+        return self.assembled(placed(self.table.where(F.col("split") == TRAIN), S.KEY))
 
     @property
     def test(self) -> DataFrame:
         return self.assembled(self.table.where(F.col("split") == TEST))
 
     def persisted_train(self) -> DataFrame:
-        """Training rows spread over the cores and kept for repeated fits; unpersist after."""
-        return spread(self.train).persist(StorageLevel.MEMORY_AND_DISK)
+        """Training rows kept for repeated fits; unpersist after."""
+        return self.train.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def tree_job_data(spark: SparkSession, data_dir: str, seed=S.RANDOM_SPLIT_SEED,

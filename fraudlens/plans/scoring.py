@@ -24,7 +24,7 @@ from fraudlens.operators.ensemble import fit_spec, load_model_specs
 from fraudlens.operators.projection import complete_features
 from fraudlens.plans.prepare import staged_transactions
 from fraudlens.sources import tables
-from fraudlens.storage import run_dir
+from fraudlens.storage import placed, run_dir
 
 SCORED, UNSEEN, MISSING = "scored", "unseen_type", "missing_feature"
 
@@ -41,16 +41,16 @@ class SavedScorer:
 
 
 def fit_scorer(spark: SparkSession, data_dir: str, model_dir: str, model_name: str = "plain_tree") -> SavedScorer:
-    """Fit the frequency encoder and ``model_name`` on all eligible history; save both."""
+    """Fit the frequency encoder and ``model_name`` on all eligible history; save both in ``model_dir``, which must hold neither yet."""
     spec = load_model_specs(tables.model_specs(spark, data_dir))[model_name]
     txns = staged_transactions(spark, data_dir, folder=f"{model_dir}/stage")
     encoder = E.fit_category_encoder(txns, S.TYPE, S.TYPE_INDEX, E.FREQUENCY)
     coded = E.encode_by_frequency(txns, encoder)
     eligible = coded.where(complete_features(coded)).withColumnRenamed(S.LABEL, "label")
-    model = fit_spec(spec, E.assemble_features(eligible, S.TREE_FEATURES), weight_col=None)
+    model = fit_spec(spec, E.assemble_features(placed(eligible, S.KEY), S.TREE_FEATURES), weight_col=None)
     saved = SavedScorer(f"{model_dir}/encoder", f"{model_dir}/tree")
-    encoder.write().overwrite().save(saved.encoder_path)
-    model.write().overwrite().save(saved.model_path)
+    encoder.save(saved.encoder_path)
+    model.save(saved.model_path)
     return saved
 
 

@@ -73,10 +73,19 @@ def _evaluate(name: str, model, data: PreparedData) -> dict:
 
 
 def tree_and_forest_study(spark: SparkSession, data_dir: str,
-                          models: tuple[str, ...] = ("plain_tree", "forest_100")) -> DataFrame:
-    """Test confusion counts and rates of the plain tree and the 100-tree forest."""
+                          models: tuple[str, ...] = ("plain_tree", "forest_100"),
+                          encoder_path: str | None = None) -> DataFrame:
+    """Test confusion counts and rates of the plain tree and the 100-tree forest.
+
+    Prints the test rows per label and where the fitted type encoder is saved
+    (``encoder_path``, by default in the run's own folder), to code new data with.
+    """
     specs = load_model_specs(tables.model_specs(spark, data_dir))
     data = tree_job_data(spark, data_dir)
+    encoder_path = encoder_path or f"{data.folder}/type_encoder"
+    data.encoder.save(encoder_path)
+    counts = {row["label"]: row["n"] for row in test_label_counts(data).orderBy("label").collect()}
+    print(f"test rows per label: {counts}; type encoder: {encoder_path}")
     train = data.persisted_train()
     try:
         rows = [_evaluate(name, fit_spec(specs[name], train, weight_col=None), data) for name in models]

@@ -44,17 +44,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{_PACKAGE_FOLDER}/{job}/{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for compute-heavy passes (model fits).
+def placed(df: DataFrame, key: str, rows_per_partition: int = 250_000, least: int = 8) -> DataFrame:
+    """Rows placed in partitions by ``key`` and sorted there, for passes whose result depends on the layout.
 
-    A large table already has many partitions and is returned unchanged; a
-    small one (a single staged file) is spread round-robin so every core
-    works on each pass.
+    Tree fits draw samples per partition. The number of partitions follows from
+    the number of rows alone, so that the same rows give the same trees on any
+    cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(max(least, -(-df.count() // rows_per_partition)), key).sortWithinPartitions(key)
 
 
 def stage(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:

@@ -6,11 +6,13 @@ import collections
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import functions as F
 
 from fraudlens import schema as S
 from fraudlens.operators import evaluation as V
 from fraudlens.operators import models as M
+from fraudlens.operators.encoding import encode_by_frequency
 from fraudlens.operators.ensemble import ModelSpec, Slot, VotingEnsemble
 from fraudlens.plans import ensemble_job, tree_job
 from fraudlens.plans.prepare import ensemble_job_data, tree_job_data
@@ -39,14 +41,52 @@ def test_logistic_reaches_minimum(ens, train_arrays, penalty, share, c):
     assert (got - best) / abs(best) <= 1e-6
 
 
+def test_logistic_fits_meet_the_optimality_conditions(ens, train_arrays):
+    """At the minimum no gradient exceeds its penalty, in units of each feature's spread."""
+    X, y, w = train_arrays
+    settings = [(p, c, 0.5) for p in ("l1", "l2", "elasticnet") for c in (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)]
+    spread = np.where(X.std(axis=0) > 0, X.std(axis=0), 1.0)
+    for (penalty, c, ratio), model in zip(settings, M.logistics(ens.train, ens.feature_cols, settings)):
+        b, share = model.coefficients, M.l1_share(penalty, ratio)
+        wrong = w * (0.5 + 0.5 * np.tanh((model.intercept + X @ b) / 2) - y)
+        gradient = wrong @ (X - X.mean(axis=0)) / spread + (1 - share) * b / spread / c
+        limit = share / spread / c
+        excess = np.where(b != 0, np.abs(gradient + limit * np.sign(b)), np.maximum(np.abs(gradient) - limit, 0))
+        assert max(excess.max(), abs(wrong.sum())) <= 1e-6 * w.sum(), (penalty, c)
+
+
+def test_logistic_fit_without_a_minimum_raises(ens):
+    with pytest.raises(RuntimeError):
+        M.logistic(ens.train, ens.feature_cols, penalty="l1", c=1000.0, max_iter=2)
+
+
+def test_trees_do_not_depend_on_the_layout(spark, sf001):
+    def predictions(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        data = tree_job_data(spark, sf001)
+        return {r.txn_id: r.prediction for r in M.score(M.decision_tree(data.train), data.test).collect()}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert predictions(3) == predictions(13)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_balanced_weights_sum_to_half_per_class(ens):
     sums = {r.label: r.s for r in ens.train.groupBy("label").agg(F.sum("weight").alias("s")).collect()}
     n = ens.weights.total
     assert sums[0] == pytest.approx(n / 2) and sums[1] == pytest.approx(n / 2)
 
 
-def test_tree_job_quality_floor(spark, sf001):
-    study = {r.model: r for r in tree_job.tree_and_forest_study(spark, sf001).collect()}
+def test_tree_job_quality_floor(spark, sf001, tmp_path, capsys):
+    path = str(tmp_path / "encoder")
+    study = {r.model: r for r in tree_job.tree_and_forest_study(spark, sf001, encoder_path=path).collect()}
+    tree = study["plain_tree"]
+    assert f"{{0: {tree.tn + tree.fp}, 1: {tree.fn + tree.tp}}}" in capsys.readouterr().out
+    encoder = StringIndexerModel.load(path)
+    new = spark.createDataFrame([(encoder.labels[1],)], "type string")
+    assert encode_by_frequency(new, encoder).first()[S.TYPE_INDEX] == 1.0
     for r in study.values():
         assert r.n == r.tn + r.fp + r.fn + r.tp
         assert r.tpr > r.fpr
