@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 
-#: Bytes hashed at a time; a longer text is cut between two words.
+#: Bytes hashed at a time; a longer text is cut, between two words where it can be.
 PIECE_BYTES = 1 << 21
 
 _MASK = 0xFFFFFFFFFFFFFFFF
@@ -58,10 +58,11 @@ def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_bounds(texts: pa.Array, separators: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield (bytes, starts, ends, rows) of the words, piece by piece and in order.
+    """Yield (bytes, starts, ends, rows, goes_on) of the words, piece by piece and in order.
 
     ``starts`` and ``ends`` index the piece's ``bytes``; ``rows`` numbers the
-    texts. No word is cut unless it alone is longer than a piece.
+    texts. A word is cut only if it alone is longer than a piece; ``goes_on``
+    says that the piece's first word is the rest of the last word before it.
     """
     data, offsets = _bytes_and_offsets(texts)
     at, last = int(offsets[0]) if len(offsets) else 0, int(offsets[-1]) if len(offsets) else 0
@@ -83,7 +84,9 @@ def word_bounds(texts: pa.Array, separators: np.ndarray) -> Iterator[tuple[np.nd
         joined = breaks[(inside[breaks] == 1) & (inside[breaks + 1] == 1)]
         starts[joined], ends[joined - 1] = True, True
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-        yield piece, starts, ends, np.searchsorted(offsets, starts + at, "right") - 1
+        goes_on = (at > offsets[0] and not separators[data[at - 1:at + 1]].any()
+                   and offsets[np.searchsorted(offsets, at)] != at)
+        yield piece, starts, ends, np.searchsorted(offsets, starts + at, "right") - 1, goes_on
         at = to
 
 
@@ -95,13 +98,21 @@ def word_hashes(texts: pa.Array, separators: np.ndarray, lower: bool,
     each number of bytes in it: the hash of the word cut to so many bytes.
     """
     hashes, counts = [np.zeros((1 + len(beginnings), 0), np.uint64)], np.zeros(len(texts), np.int64)
-    for piece, starts, ends, rows in word_bounds(texts, separators):
+    for piece, starts, ends, rows, goes_on in word_bounds(texts, separators):
         values = _BYTE_VALUES[_LOWERED[piece] if lower else piece]
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(values * _BYTE_POWERS[:len(piece)], out=sums[1:])
         cuts = np.stack([ends, *(np.minimum(ends, starts + size) for size in beginnings)])
-        word = (sums[cuts] - sums[starts]) * _BYTE_INVERSES[starts]
-        hashes.append(mix(word + (cuts - starts).astype(np.uint64)))
+        if goes_on:  # its beginnings may lie in earlier pieces
+            cuts[1:, 0] = np.minimum(ends[0], np.maximum(np.array(beginnings, np.int64) - last_sizes[0], 0))
+        word, sizes = (sums[cuts] - sums[starts]) * _BYTE_INVERSES[starts], cuts - starts
+        if goes_on:
+            word[:, 0] = last + word[:, 0] * np.uint64(pow(_BYTE_BASE, int(last_sizes[0]), 1 << 64))
+            sizes[:, 0] += last_sizes
+            hashes[-1] = hashes[-1][:, :-1]
+            counts[rows[0]] -= 1
+        last, last_sizes = word[:, -1:].sum(axis=1, dtype=np.uint64), sizes[:, -1:].sum(axis=1)
+        hashes.append(mix(word + sizes.astype(np.uint64)))
         counts += np.bincount(rows, minlength=len(texts))
     found = np.concatenate(hashes, axis=1)
     return found if beginnings else found[0], counts

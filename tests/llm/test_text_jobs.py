@@ -16,6 +16,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 import plain
 from fraudlens.llm import (
     chat, decontamination, exact_dedup, html_text, jaccard_join, licenses, packing, secrets, substring_dedup, toxicity,
+    words,
 )
 
 DOCS = "doc_id long, text string, item_id long, label string"  # the last two only clash with names inside the jobs
@@ -78,6 +79,25 @@ def test_repeated_passages(table, docs):
     assert want[3][1] >= 50
 
 
+def test_words_longer_than_a_piece():
+    unbroken = "ab1é" * (words.PIECE_BYTES // 2)
+    texts = [f"a {unbroken} b c", unbroken, f"{unbroken[:-1]} d", "ab1é", f"{'x' * words.PIECE_BYTES} y", "x", None]
+    hashes, counts = words.word_hashes(pa.array(texts), words.WHITE_SPACE, True, (2, 4))
+    assert counts.tolist() == [4, 1, 2, 1, 2, 1, 0]
+    assert hashes[0, 1] == hashes[0, 4] != hashes[0, 5]
+    short = words.word_hashes(pa.array(["ab", "ab1"]), words.WHITE_SPACE, True)[0]
+    assert hashes[1, 1] == hashes[1, 7] == short[0]
+
+
+def test_passages_after_a_long_unbroken_run(spark):
+    # made-up texts: the repeated passage reaches the end
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(i, f"x{i} {'Zq7' * (words.PIECE_BYTES // 2)} y{i} {passage}") for i in range(2)]
+    got = substring_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, plain.sha(r.text)) for r in got} == plain.repeated_windows(rows)
+    assert all(r.n_removed == 40 for r in got)
+
+
 def test_similar_documents(table, docs):
     want = plain.jaccard_components(_texts(docs))
     assert _by_id(jaccard_join.similar_documents(table), "n_shingles", "component_id") == want
