@@ -9,13 +9,14 @@ anchors, and neighbouring windows mostly share one, so they travel together.
 1. The anchors of all documents are counted. Most occur once, and their windows
    cannot be repeated.
 2. Documents with repeated anchors send the hashes of those windows, grouped by
-   anchor; equal hashes in a group are repeats.
+   anchor; equal hashes in a group are repeats. A phrase that many documents hold
+   would make one large group, so the windows of anchors with more than
+   ``GROUP_ROWS`` places are counted one by one instead, each by its own hash.
 3. The repeated stretches go back to their documents, which drop those words.
 
-The texts are shuffled once, by document, and both visits to them use that
-shuffle. All other rows are numbers. Copies of a passage beyond the first are
-forgotten while a group is read, so a passage that a third of all documents
-share needs no more memory than one that two share.
+The texts are shuffled by document twice: to send windows and to drop words. All
+other rows are numbers. No task has to hold more than the windows of
+``GROUP_ROWS`` places at a time, however many documents share a phrase or a passage.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from fraudlens.sources.tables import read_table
 from fraudlens.storage import stage
 
 WINDOW, ANCHOR = 35, 8
+#: Up to so many places of an anchor are compared in one group.
+GROUP_ROWS = 200
 #: Bytes of text hashed together.
 SLICE_BYTES = 1 << 22
 _PLACE = np.uint64((1 << 30) - 1)
@@ -68,21 +71,38 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("key").take(pa.array(row)), pa.array(anchor)], ["key", "anchor"])
 
 
+def _by_text(anchors: pa.ListArray) -> np.ndarray:
+    """Each anchor of each list, hashed with the number of its list."""
+    owner = np.repeat(np.arange(len(anchors)), anchors.value_lengths().to_numpy(False))
+    return mix(anchors.flatten().to_numpy(False).view(np.uint64) + owner.astype(np.uint64))
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Window hashes of the groups whose anchor is among the document's ``anchors``."""
     for batch in batches:
         for part in slices(batch, "text", SLICE_BYTES):
             row, anchor, start, count, hashes = anchored_windows(part.column("text"))
-            wanted = part.column("anchors")
-            owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(False))
-            known = mix(wanted.flatten().to_numpy(False).view(np.uint64) + owner.astype(np.uint64))
-            keep = np.isin(mix(anchor.view(np.uint64) + row.astype(np.uint64)), known)
+            named = mix(anchor.view(np.uint64) + row.astype(np.uint64))
+            keep, frequent = (np.isin(named, _by_text(part.column(c))) for c in ("anchors", "frequent"))
             data = hashes[np.repeat(keep, count)].tobytes()
             offsets = np.append(0, np.cumsum(count[keep])).astype(np.int32) * 8
             blobs = pa.Array.from_buffers(pa.binary(), int(keep.sum()), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-            yield pa.record_batch([pa.array(anchor[keep]), part.column("key").take(pa.array(row[keep])),
+            yield pa.record_batch([pa.array(anchor[keep]), pa.array(frequent[keep]),
+                                   part.column("key").take(pa.array(row[keep])),
                                    pa.array(start[keep].astype(np.int32)), blobs],
-                                  ["anchor", "key", "start", "hashes"])
+                                  ["anchor", "frequent", "key", "start", "hashes"])
+
+
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row (window, key, start) for each window of the groups."""
+    for batch in batches:
+        count = pa.compute.binary_length(batch.column("hashes")).to_numpy(False) // 8
+        row = np.repeat(np.arange(len(count)), count)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+        hashes = np.frombuffer(b"".join(batch.column("hashes").to_pylist()), np.int64)
+        yield pa.record_batch([pa.array(hashes), batch.column("key").take(pa.array(row)),
+                               pa.array((batch.column("start").to_numpy(False)[row] + place).astype(np.int32))],
+                              ["window", "key", "start"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +155,22 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    pa.array(texts, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
 
+def shared_windows(texts: DataFrame) -> DataFrame:
+    """Groups of windows (anchor, frequent, key, start, hashes) whose anchor has several places in the texts.
+
+    ``frequent`` marks the anchors with more than ``GROUP_ROWS`` places.
+    """
+    anchors = stage(texts.select("key", "text").mapInArrow(_anchors, "key long, anchor long"), "anchors")
+    # written first, as are the repeated windows: a join splits a frequent key only if it does not count it too
+    repeated = stage(anchors.groupBy("anchor").count().where("count > 1"), "repeated_anchors")
+    wanted = anchors.join(repeated, "anchor").groupBy("key").agg(
+        F.collect_set("anchor").alias("anchors"),
+        F.collect_set(F.when(F.col("count") > GROUP_ROWS, F.col("anchor"))).alias("frequent"))
+    return stage(
+        texts.join(wanted.hint("shuffle_hash"), "key")
+        .mapInArrow(_windows, "anchor long, frequent boolean, key long, start int, hashes binary"), "windows")
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed and the text of the words that stay.
 
@@ -145,16 +181,17 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole("text").alias("text")).select(
         F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    anchors = stage(texts.select("key", "text").mapInArrow(_anchors, "key long, anchor long"), "anchors")
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-    ranges = (
-        texts.join(wanted.hint("shuffle_hash"), "key")
-        .mapInArrow(_windows, "anchor long, key long, start int, hashes binary")
-        .repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_repeats, "key long, start int, end int")
-        .groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    windows = shared_windows(texts)
+    grouped = (
+        windows.where("NOT frequent").select("anchor", "key", "start", "hashes")
+        .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, "key long, start int, end int")
     )
+    single = stage(windows.where("frequent").select("key", "start", "hashes")
+                   .mapInArrow(_single_windows, "window long, key long, start int"), "single_windows")
+    again = stage(single.groupBy("window").count().where("count > 1").select("window"), "repeated_windows")
+    ranges = grouped.union(
+        single.join(again, "window").select("key", "start", (F.col("start") + WINDOW).alias("end"))
+    ).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return (
         texts.join(ranges.hint("shuffle_hash"), "key", "left")
         .select("doc_id", "text", F.col("ranges.start").alias("starts"), F.col("ranges.end").alias("ends"))

@@ -79,6 +79,22 @@ def test_repeated_passages(table, docs):
     assert want[3][1] >= 50
 
 
+def test_phrase_of_many_documents(spark, monkeypatch):
+    """A phrase with other neighbours everywhere is no repeat, and no group holds all its places."""
+    phrase, passage = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("p", 20), ("q", 50)))
+    around = lambda d, side: " ".join(f"{side}{d}n{i}" for i in range(30))
+    rows = [(d, f"{around(d, 'a')} {phrase if d % 3 else passage} {around(d, 'b')}") for d in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    want = plain.repeated_windows(rows)
+    for most in (25, 1):
+        monkeypatch.setattr(substring_dedup, "GROUP_ROWS", most)
+        got = substring_dedup.without_repeated_passages(table).collect()
+        assert {r.doc_id: (r.n_words, r.n_removed, plain.sha(r.text)) for r in got} == want
+        windows = substring_dedup.shared_windows(table.selectExpr("doc_id AS key", "text"))
+        sizes = {(r.anchor, r.frequent): r["count"] for r in windows.groupBy("anchor", "frequent").count().collect()}
+        assert max(sizes.values()) > 25 and all(frequent == (n > most) for (_, frequent), n in sizes.items())
+
+
 def test_words_longer_than_a_piece():
     unbroken = "ab1é" * (words.PIECE_BYTES // 2)
     texts = [f"a {unbroken} b c", unbroken, f"{unbroken[:-1]} d", "ab1é", f"{'x' * words.PIECE_BYTES} y", "x", None]
