@@ -1,18 +1,20 @@
-"""Find licence statements: fixed phrases, and text blocks that contain most of a template's words.
-
-A text block is one line. A block matches a template when it holds at least
-``THRESHOLD`` of the template's distinct words. The words of each template are
-ordered from rare to frequent by how often the corpus holds them; a
-matching block must hold one of the first few (the prefix), so only those words
-are joined with the corpus. Length and position bounds drop pairs that cannot
-reach the threshold, and the rest are compared exactly.
+"""Find licence statements: fixed phrases, and passages that contain most of a template's words.
+
+A passage is a run of consecutive words, wherever lines end. It matches a
+template when it holds at least ``THRESHOLD`` of the template's distinct words
+and the template's length is at least that share of its own. The words of each
+template are ordered from rare to frequent by how often the corpus holds them; a
+matching passage must hold one of the first few (the prefix), so only those words
+are joined with the corpus. Texts are cut into overlapping blocks, so that each
+passage lies in one. Blocks with too few of the template's words are dropped, and
+in the rest every passage is compared exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, Window
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fraudlens.llm.text import lowered, small, words
+from fraudlens.llm.text import small, words
 from fraudlens.sources.tables import read_table
 from fraudlens.storage import stage
 
@@ -49,44 +51,57 @@ def _words_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode(words("text")).alias("token"))
 
 
+def _best_passage(held: str, wanted: str, length: str) -> Column:
+    """Most distinct ``wanted`` words that a run of ``length`` words of ``held`` has."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(held)), lambda i: F.array_contains(wanted, F.element_at(held, i)))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(wanted, F.slice(held, i, F.col(length))))))
+
+
 def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                      threshold: float = THRESHOLD) -> DataFrame:
-    """Every (doc_id, block, label, containment) whose containment reaches ``threshold``.
+    """Every (doc_id, label, containment) of the passages whose containment reaches ``threshold``.
 
-    ``block`` numbers the lines of a text from 0. The templates are a constant
-    of the library, so their words are always small enough to broadcast.
+    The templates are a constant of the library, so their words are always small
+    enough to broadcast.
     """
     spark = docs.sparkSession
-    tokens = (
+    whole = (
         spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, text string")
-        .select("template", "label", F.array_distinct(words("text")).alias("wanted"))
-        .withColumn("need", F.ceil(F.size("wanted") * F.lit(threshold) - 1e-9).cast("int"))
-        .where("need > 0").select("*", F.explode("wanted").alias("token"))
+        .select("template", "label", words("text").alias("words"))
+        .withColumn("length", F.ceil(F.size("words") / F.lit(threshold) - 1e-9).cast("int"))
+        .withColumn("need", F.ceil(F.size(F.array_distinct("words")) * F.lit(threshold) - 1e-9).cast("int"))
+        .where("need > 0")
     )
+    tokens = whole.select("template", "label", "length", "need", F.explode(F.array_distinct("words")).alias("token"))
     counts = stage(
         _words_of(docs).join(F.broadcast(tokens.select("token").distinct()), "token").groupBy("token").count(),
         "licence_word_counts")
-    order = Window.partitionBy("template").orderBy(F.coalesce("count", F.lit(0)), "token")
-    prefix = (
-        tokens.join(F.broadcast(counts), "token", "left").withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= F.size("wanted") - F.col("need") + 1)
-        .select("template", "label", "wanted", "need", "place", "token")
-    )
+    prefix = stage(
+        tokens.join(F.broadcast(counts), "token", "left").groupBy("template", "label", "length", "need")
+        .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)), "token")))["token"].alias("wanted"))
+        .select("*", F.explode(F.slice("wanted", 1, F.size("wanted") - F.col("need") + 1)).alias("token")),
+        "licence_prefixes")
     # only documents that hold a prefix word at all are cut into blocks
     possible = stage(
         _words_of(docs).join(F.broadcast(prefix.select("token").distinct()), "token").select("doc_id").distinct(),
         "licence_candidates")
+    longest = whole.agg(F.max("length")).first()[0] or 1
+    rare = F.array(*(F.lit(r.token) for r in prefix.select("token").distinct().collect())).cast("array<string>")
+    # a block begins every ``longest`` words and has room for the longest passage that begins in it
     blocks = (
         docs.select("doc_id", "text").join(small(possible, BROADCAST_ROWS), "doc_id")
-        .select("doc_id", F.posexplode(F.split(lowered("text"), "\n")).alias("block", "line"))
-        .select("doc_id", "block", F.array_distinct(words("line")).alias("held"))
-        .select("doc_id", "block", "held", F.explode("held").alias("token"))
+        .select("doc_id", words("text").alias("words"))
+        .select("doc_id", F.explode(F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(longest)),
+            lambda i: F.slice("words", i, 2 * longest))).alias("held"))
+        .select("doc_id", "held", F.explode(F.array_intersect("held", rare)).alias("token"))
     )
-    reachable = F.least(F.size("wanted") - F.col("place") + 1, F.size("held"))
-    containment = F.size(F.array_intersect("held", "wanted")) / F.size("wanted")
+    shared = F.array_intersect("wanted", "held")
+    containment = _best_passage("held", "wanted", "length") / F.size("wanted")
     return (
-        blocks.join(F.broadcast(prefix), "token").where(reachable >= F.col("need"))
-        .select("doc_id", "block", "label", containment.alias("containment"))
+        # a block that holds several prefix words is compared once, at the rarest
+        blocks.join(F.broadcast(prefix), "token").where((F.size(shared) >= F.col("need")) & (F.get(shared, 0) == F.col("token")))
+        .select("doc_id", "label", containment.alias("containment"))
         .where(F.col("containment") >= threshold - 1e-9).distinct()
     )
 

@@ -154,6 +154,17 @@ def test_licences(spark, table, docs):
     assert rows[15].labels == ["mit"] and rows[15].score == 1.0 and rows[0].score == 0.0
 
 
+def test_licence_statements_across_lines(spark):
+    filler = " ".join(f"w{i}" for i in range(70))
+    texts = ["This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+             f"{filler}\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted "
+             f"provided that the following conditions are met: {filler}",
+             f"released {filler} under {filler} the {filler} license", "", None]
+    rows = licenses.licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score) for r in rows} == {
+        0: (["mpl"], 1.0), 1: (["bsd"], 1.0), 2: ([], 0.0), 3: ([], 0.0), 4: ([], 0.0)}
+
+
 def test_fold_and_render(spark):
     # a made-up log: deltas out of order, one delivered twice, an edit, a regeneration, control strings in a text
     log = [(1, 2, 0, "delta", "user", "lo"), (1, 1, 0, "delta", "user", "hel"), (1, 1, 0, "delta", "user", "hel"),
