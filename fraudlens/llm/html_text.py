@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudlens.sources.tables import read_table
 
 #: Elements whose content is never text for readers.
-HIDDEN = {"script", "style", "template", "noscript", "svg", "head", "title", "iframe", "object", "canvas",
+HIDDEN = {"script", "style", "template", "noscript", "svg", "title", "iframe", "object", "canvas",
           "textarea", "select", "math"}
+#: Those of them that end at once when they have no end tag; the others then hide the rest of the page, as in browsers.
+ENDS_AT_ONCE = {"svg", "math", "object", "canvas", "select"}
 #: Elements inside a line of text; every other tag ends a block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
-#: Elements without an end tag.
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+#: Elements that hold no text: those without an end tag, and the head. What a head may
+#: hold is hidden by itself; any other text ends it, even without an end tag.
+VOID = {"area", "base", "br", "col", "embed", "head", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that an opening tag of the same kind closes.
 _PARAGRAPH = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -105,8 +108,10 @@ def blocks(html: str) -> list[tuple[str, int, int, int]]:
             if depth is not None:
                 del open_tags[depth:]
         elif name in HIDDEN:
+            if name in ("svg", "math") and tag[3].endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else length
+            at = end.end() if end else at if name in ENDS_AT_ONCE else length
             continue
         elif name not in VOID and not tag[3].endswith("/"):
             if name in _PARAGRAPH:  # an earlier one that was never closed ends here, with what is open in it

@@ -226,6 +226,15 @@ def test_page_text(spark):
     assert {r.page_id: r.text for r in rows} == {1: "A & b\n\nOne two\n\nThree", 2: "", 3: "", 4: ""}
 
 
+def test_hidden_elements_without_end_tag():
+    # made-up pages
+    tree, text = html_text.trained_tree(), "<article><p>One two</p>{}<p>Three</p></article>"
+    for between in ('<svg width="1" />', "<math/>", '<svg class="icon">', "<svg><text>no</text></svg>"):
+        assert html_text.article(text.format(between), tree) == "One two\n\nThree"
+    page = "<html><head><title>no</title><meta charset=utf-8><style>p {}</style><body>" + text.format("")
+    assert html_text.article(page, tree) == html_text.article(page.replace("<body>", "</head>"), tree) == "One two\n\nThree"
+
+
 def test_toxicity_on_held_out_texts(spark):
     # made-up words stand for insults
     rng = random.Random(7)
