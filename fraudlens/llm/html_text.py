@@ -4,6 +4,10 @@ A page is cut into text blocks at every tag that ends a line of text. Each block
 described by its word count and link density, those of the blocks before and
 after it, and the kind of page part it lies in. A decision tree, trained on the
 small labelled table ``LABELLED``, says which blocks belong to the article.
+
+Some pages stand as a whole inside an element with a boilerplate name, such as a
+form or ``class="has-sidebar"``. Where such names leave nothing, or less than an
+article element inside them holds, the outer ones are taken for wrappers.
 """
 
 from __future__ import annotations
@@ -41,6 +45,9 @@ BOILERPLATE = re.compile(
     r"respond|discussion|disqus|widget|toolbar|pagination|pager|copyright|legal|complementary|contentinfo)(?![a-z])")
 ARTICLE = re.compile(r"(?<![a-z])(?:article|main|content|post|entry|story)(?![a-z])")
 OUTSIDE, IN_ARTICLE, IN_BOILERPLATE = 0, 1, 2
+#: Boilerplate elements that never wrap a whole page; each counts as ``FIXED`` layers.
+NEVER_WRAPPERS = {"nav", "footer", "aside", "header", "menu", "search"}
+FIXED = 1 << 20
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
@@ -60,29 +67,31 @@ LABELLED = [
     [(50, 0, 1, 1)],
     [(9, 0, 2, 0), (3, 0, 1, 1), (1, 0, 1, 1)],
     [(8, 0, 0, 1), (60, 0, 0, 1), (35, 1, 0, 1)],
+    [(4, 4, 0, 0), (12, 0, 0, 1), (40, 12, 0, 1), (70, 28, 0, 1), (30, 10, 0, 1), (20, 5, 0, 1), (9, 8, 0, 0), (25, 22, 0, 0)],
+    [(12, 12, 0, 0), (50, 20, 0, 1), (16, 6, 0, 1), (90, 35, 0, 1), (30, 27, 0, 0), (40, 38, 0, 0)],
 ]
 
 
-def blocks(html: str) -> list[tuple[str, int, int, int]]:
-    """The page's text blocks in order: (text, words, words in links, page part).
+def blocks(html: str) -> list[tuple[str, int, int, int, int, bool]]:
+    """The page's text blocks in order: (text, words, words in links, layers, part, in an article element).
 
     Character references are decoded after the markup is gone, and white space
-    inside a block becomes one space. A block lies in the innermost part that
-    any of its open elements names; boilerplate inside an article stays
-    boilerplate, and an article inside boilerplate does not become one.
+    inside a block becomes one space. ``layers`` counts the open elements with a
+    boilerplate name; the part is what the block lies in apart from those. An
+    article element counts only inside the innermost layer.
     """
-    out: list[tuple[str, int, int, int]] = []
+    out: list[tuple[str, int, int, int, int, bool]] = []
     texts: list[str] = []
     linked, links = 0, False
-    open_tags: list[tuple[str, int]] = []
-    part = OUTSIDE
+    open_tags: list[tuple[str, tuple[int, int, bool]]] = []
+    nowhere = part = (0, OUTSIDE, False)
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(texts)).split())
         if text:
             words = text.count(" ") + 1
-            out.append((text, words, min(linked, words), part))
+            out.append((text, words, min(linked, words), *part))
         texts.clear()
         linked = 0
 
@@ -120,15 +129,16 @@ def blocks(html: str) -> list[tuple[str, int, int, int]]:
                     last -= 1
                 if last >= 0 and open_tags[last][0] == name:
                     del open_tags[last:]
-            names = " ".join([name, *("".join(m) for m in _NAMED.findall(tag[3]))] if tag[3] else [name]).lower()
-            inside = open_tags[-1][1] if open_tags else OUTSIDE
-            if inside != IN_BOILERPLATE:
-                if name not in ("body", "html", "article", "main") and BOILERPLATE.search(names):
-                    inside = IN_BOILERPLATE
-                elif ARTICLE.search(names):
-                    inside = IN_ARTICLE
-            open_tags.append((name, inside))
-        part = open_tags[-1][1] if open_tags else OUTSIDE
+            given = " ".join("".join(m) for m in _NAMED.findall(tag[3])).lower() if tag[3] else ""
+            names = f"{name} {given}"
+            layers, kind, element = open_tags[-1][1] if open_tags else nowhere
+            if name not in ("body", "html", "article", "main") and BOILERPLATE.search(names):
+                layers, element = layers + (FIXED if name in NEVER_WRAPPERS else 1), False
+            elif ARTICLE.search(names):
+                kind = IN_ARTICLE
+                element = element or name == "main" or name == "article" and not BOILERPLATE.search(given)
+            open_tags.append((name, (layers, kind, element)))
+        part = open_tags[-1][1] if open_tags else nowhere
         links = any(t[0] == "a" for t in open_tags)
     close_block()
     return out
@@ -181,10 +191,15 @@ def trained_tree() -> tuple:
 def article(html: str | None, tree: tuple) -> str:
     """The page's article: its blocks joined by an empty line; empty if there is none."""
     found = blocks(html or "")
-    if not found:
-        return ""
-    kept = classify(tree, features([b[1:] for b in found])) >= 0.5
-    return "\n\n".join(b[0] for b, keep in zip(found, kept) if keep)
+    best: list[str] = []
+    size = 0
+    for wrappers in sorted({b[3] for b in found if b[3] < FIXED}):
+        if size and sum(b[1] for b in found if b[3] == wrappers and b[5]) <= size:
+            continue
+        rows = [(b[1], b[2], IN_BOILERPLATE if b[3] > wrappers else b[4]) for b in found]
+        kept = [b for b, share in zip(found, classify(tree, features(rows))) if share >= 0.5]
+        best, size = [b[0] for b in kept], sum(b[1] for b in kept)
+    return "\n\n".join(best)
 
 
 def extracted(pages: DataFrame) -> DataFrame:

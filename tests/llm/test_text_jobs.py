@@ -235,6 +235,20 @@ def test_hidden_elements_without_end_tag():
     assert html_text.article(page, tree) == html_text.article(page.replace("<body>", "</head>"), tree) == "One two\n\nThree"
 
 
+def test_pages_inside_a_wrapper():
+    # made-up pages
+    tree = html_text.trained_tree()
+    text = lambda c, n, links=0: " ".join(f'<a href="/">{c}{i}</a>' if i < links else f"{c}{i}" for i in range(n))
+    seen = lambda c, n: " ".join(f"{c}{i}" for i in range(n))
+    around = lambda inner: f'<nav>{text("n", 30)}</nav>{inner}<div class="comments"><p>{text("c", 40)}</p></div>'
+    body = f'<p>{text("a", 60)}</p><p>{text("b", 45, 9)}</p><p>{text("d", 30, 9)}</p>'
+    want = "\n\n".join([seen("a", 60), seen("b", 45), seen("d", 30)])
+    for start, end in (('<div class="layout has-sidebar">', "</div>"), ("<form>", "</form>"), ("<div>", "</div>"),
+                       ('<form><div class="with-menu">', "</div></form>")):
+        assert html_text.article(start + around(body) + end, tree) == want
+        assert html_text.article(start + around(f"<article>{body}<p>Short.</p></article>") + end, tree) == f"{want}\n\nShort."
+
+
 def test_toxicity_on_held_out_texts(spark):
     # made-up words stand for insults
     rng = random.Random(7)
