@@ -115,3 +115,40 @@ def conversations(rows):
         by.setdefault(conv, []).append((role, text or ""))
     return {c: (len(t), sha("".join(f"{r}\n{x}\n" for r, x in t)),
                 len(loss := "".join(x for r, x in t if r == "assistant")), sha(loss)) for c, t in by.items()}
+
+
+def merkle(records, branches=8):
+    """{doc_id: (leaf, subroot, root, [(before, after), ...])} of (doc_id, source, lang, n_chars, text) records."""
+    def tree(nodes):
+        steps, at = [[] for _ in nodes], list(range(len(nodes)))
+        while len(nodes) > 1:
+            for i, p in enumerate(at):
+                first = p // branches * branches
+                steps[i].append(("".join(nodes[first:p]), "".join(nodes[p + 1:first + branches])))
+                at[i] = p // branches
+            nodes = [sha("".join(nodes[i:i + branches])) for i in range(0, len(nodes), branches)]
+        return nodes[0], steps
+
+    part = lambda v: "-" if v is None else f"{len(str(v).encode())}:{v}"
+    by = {}
+    for r in sorted(records, key=lambda r: r[0]):
+        by.setdefault(r[2], []).append((r[0], sha("".join(map(part, r)))))
+    langs = sorted(by, key=lambda lang: (lang is not None, (lang or "").encode()))
+    trees = {lang: tree([leaf for _, leaf in by[lang]]) for lang in langs}
+    root, above = tree([trees[lang][0] for lang in langs])
+    return {doc: (leaf, trees[lang][0], root, trees[lang][1][i] + above[k])
+            for k, lang in enumerate(langs) for i, (doc, leaf) in enumerate(by[lang])}
+
+
+def hard_negatives(rows, every, positives=5, negatives=10, least=30, most=90):
+    """{(anchor, positive, rank, negative, positive score, negative score)} of (vec_id, label, whole numbers) rows."""
+    score = lambda a, b: sum(x * y for x, y in zip(a, b))
+    out = set()
+    for anchor, label, vector in rows:
+        if anchor % every:
+            continue
+        ranked = sorted((-score(vector, v), i, other) for i, other, v in rows if i != anchor)
+        for s, positive, _ in [r for r in ranked if r[2] == label][:positives]:
+            fit = [r for r in ranked if r[2] != label and least * -s <= 100 * -r[0] <= most * -s][:negatives]
+            out |= {(anchor, positive, n, i, -s, -t) for n, (t, i, _) in enumerate(fit, 1)}
+    return out
