@@ -25,9 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fraudlens.llm.words import PUNCTUATION, mix, slices, word_hashes
 from fraudlens.sources.tables import read_table
+from fraudlens.storage import stage
 
 #: Labelled documents that the model is fitted on, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 8000
+#: Most pieces of these documents with a toxic word, and most without one, that the field learns from.
+TRAINING_PIECES = 20_000
 #: Share of a word's contexts in toxic documents from which it is labelled toxic.
 TOXIC_SHARE = 0.8
 #: Bytes of a word's beginning that are features of their own.
@@ -36,7 +39,7 @@ BEGINNINGS = (5, 7)
 WEIGHT_BITS = 18
 FEATURES = 1 + len(BEGINNINGS)
 #: Bytes of text scored at a time.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
 
 _WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, score double, spans array<struct<start:int,end:int>>"
@@ -98,52 +101,98 @@ def marginals(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -
     return out
 
 
-def _token_labels(words: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """1 for the words of toxic documents that, or whose beginnings, stand almost only in such documents."""
-    context = np.roll(words[0], 1).astype(np.uint64)
-    context[first] = 0
-    context = mix((context << np.uint64(32)) + words[0])
-    after = np.roll(words[0], -1)
-    after[np.roll(first, -1)] = 0
-    context += after
-    once = np.unique(context, return_index=True)[1]
-    del context, after
-    labels, usual = np.zeros(len(first), bool), max(toxic[once].mean(), 1e-6)
-    for form in words:
-        names, number = np.unique(form, return_inverse=True)
-        contexts = np.bincount(number[once], minlength=len(names))
-        among = np.bincount(number[once], weights=toxic[once], minlength=len(names))
+def _word_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield (rows, forms of their words, row of each word, place of each word) of the texts, a slice at a time."""
+    for batch in batches:
+        for part in slices(batch, "text", SLICE_BYTES):
+            words, counts = _forms(part.column("text"))
+            begins = np.cumsum(counts) - counts
+            yield part, words, np.repeat(np.arange(len(counts)), counts), np.arange(len(words[0])) - np.repeat(begins, counts)
+
+
+def _toxic_forms(sample: DataFrame) -> list[np.ndarray]:
+    """For each kind of form, those that stand almost only in toxic documents, counted by distinct contexts."""
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, rows, place in _word_forms(batches):
+            before, after = np.roll(words[0], 1).astype(np.uint64), np.roll(words[0], -1)
+            before[place == 0] = 0
+            after[np.roll(place == 0, -1)] = 0
+            context = mix((before << np.uint64(32)) + words[0]) + after
+            toxic = part.column("toxic").to_numpy(zero_copy_only=False)[rows].astype(np.int32)
+            once = np.unique(context * np.uint64(2) + toxic.astype(np.uint64), return_index=True)[1]
+            yield pa.record_batch([context.view(np.int64)[once], toxic[once], *words.view(np.int32)[:, once]],
+                                  ["context", "toxic", *names])
+
+    names = [f"form_{i}" for i in range(FEATURES)]
+    found = sample.select("text", "toxic").mapInArrow(contexts, "context long, toxic int, " + ", ".join(f"{n} int" for n in names))
+    # a context that also stands in other documents is not a toxic one
+    once = found.groupBy("context").agg(*[F.min(c).alias(c) for c in ("toxic", *names)])
+    forms = stage(once.select("toxic", F.posexplode(F.array(*names)).alias("kind", "form"))
+                  .groupBy("kind", "form").agg(F.count(F.lit(1)).alias("contexts"), F.sum("toxic").alias("among")), "forms")
+    out = [np.zeros(0, np.uint32)] * FEATURES
+    for kind, number, usual in forms.groupBy("kind").agg(F.count(F.lit(1)), F.sum("among") / F.sum("contexts")).collect():
         # so many contexts that chance would hardly put them all into toxic documents for any word
-        least = np.log(len(names)) / -np.log(min(usual, 0.5))
-        labels |= ((among >= least) & (among >= TOXIC_SHARE * contexts))[number]
-    return (labels & toxic).astype(float)
+        least = np.log(number) / -np.log(min(max(usual, 1e-6), 0.5))
+        chosen = forms.where((F.col("kind") == kind) & (F.col("among") >= least) & (F.col("among") >= TOXIC_SHARE * F.col("contexts")))
+        out[kind] = chosen.select("form").toArrow()["form"].to_numpy().view(np.uint32)
+    return out
 
 
-def _fit_field(features: np.ndarray, labels: np.ndarray, counts: np.ndarray, rounds: int = 60,
-               decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
-    """Maximum-likelihood weights by gradient steps with a step size per weight."""
+def _pieces(sample: DataFrame, toxic_forms: list[np.ndarray], length: int = 64) -> list[pa.Table]:
+    """Short pieces of the texts with a tag for each word: those with a toxic word and as many others, or more."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, rows, place in _word_forms(batches):
+            tags = np.any([np.isin(w, forms) for w, forms in zip(words, toxic_forms)], axis=0)
+            tags &= part.column("toxic").to_numpy(zero_copy_only=False)[rows].astype(bool)
+            features, begins = _features(words), np.flatnonzero(place % length == 0)
+            ends = np.append(begins[1:], len(rows))
+            yield pa.record_batch([
+                pa.array([bool(tags[b:e].any()) for b, e in zip(begins, ends)], pa.bool_()),
+                pa.array([features[:, b:e].tobytes() for b, e in zip(begins, ends)], pa.binary()),
+                pa.array([tags[b:e].tobytes() for b, e in zip(begins, ends)], pa.binary())], ["hot", "features", "tags"])
+
+    pieces = stage(sample.select("text", "toxic").mapInArrow(cut, "hot boolean, features binary, tags binary"), "pieces")
+    hot = min(pieces.where("hot").count(), TRAINING_PIECES)
+    mixed = lambda rows, most: rows.orderBy(F.xxhash64("features"), "features").limit(most).toArrow()
+    return [mixed(pieces.where("hot"), hot), mixed(pieces.where("NOT hot"), min(max(1000, 2 * hot), TRAINING_PIECES))]
+
+
+def _slopes(weights: np.ndarray, moves: np.ndarray, pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient of the pieces' log-likelihood in the weights and in the transitions."""
+    tags = [np.frombuffer(t, bool) for t in pieces["tags"].to_pylist()]
+    counts = np.array([len(t) for t in tags])
+    features = np.concatenate([np.frombuffer(f, np.int32).reshape(FEATURES, -1) for f in pieces["features"].to_pylist()], axis=1)
     places = np.arange(counts.max())[:, None]
     inside = places < counts
     at = np.where(inside, np.cumsum(counts) - counts + places, 0)
-    tags = np.where(inside, labels[at], 0.0)
-    both = inside[1:]
-    seen = np.array([[((1 - tags[:-1]) * (1 - tags[1:]))[both].sum(), ((1 - tags[:-1]) * tags[1:])[both].sum()],
-                     [(tags[:-1] * (1 - tags[1:]))[both].sum(), (tags[:-1] * tags[1:])[both].sum()]])
+    tags = np.where(inside, np.concatenate(tags)[at], 0.0)
+    odds = np.where(inside, np.exp(np.clip(weights[features].sum(0), -30, 30))[at], 1.0)
+    ahead, behind = _messages(odds, counts, np.exp(moves))
+    chance = ahead * behind / (1 + ahead * behind)
+    # a pair of neighbours: message up to the first, the move, the second with what follows it
+    move, before, after, both = np.exp(moves), ahead[:-1], odds[1:] * behind[1:], inside[1:]
+    pair = [[move[0, 0], move[0, 1] * after], [move[1, 0] * before, move[1, 1] * before * after]]
+    total = pair[0][0] + pair[0][1] + pair[1][0] + pair[1][1]
+    expected = np.array([[(cell / total)[both].sum() for cell in row] for row in pair])
+    first, second = tags[:-1][both], tags[1:][both]
+    seen = np.array([[((1 - first) * (1 - second)).sum(), ((1 - first) * second).sum()],
+                     [(first * (1 - second)).sum(), (first * second).sum()]])
+    wrong = np.zeros(counts.sum())
+    wrong[at[inside]] = (tags - chance)[inside]
+    return np.bincount(features.ravel(), np.tile(wrong, FEATURES), minlength=len(weights)), seen - expected
+
+
+def _fit_field(pieces: list[pa.Table], rounds: int = 60, decay: float = 1e-3, together: int = 2000) -> tuple[np.ndarray, np.ndarray]:
+    """Maximum-likelihood weights by gradient steps with a step size per weight, ``together`` pieces in memory at a time."""
+    parts = [table[i:i + together] for table in pieces for i in range(0, table.num_rows, together)]
     weights, moves = np.zeros(FEATURES << WEIGHT_BITS), np.zeros((2, 2))
     squares, move_squares = np.full(len(weights), 1e-6), np.full((2, 2), 1e-6)
     for _ in range(rounds):
-        odds = np.where(inside, np.exp(np.clip(weights[features].sum(0), -30, 30))[at], 1.0)
-        ahead, behind = _messages(odds, counts, np.exp(moves))
-        chance = ahead * behind / (1 + ahead * behind)
-        # a pair of neighbours: message up to the first, the move, the second with what follows it
-        move, before, after = np.exp(moves), ahead[:-1], odds[1:] * behind[1:]
-        pair = [[move[0, 0], move[0, 1] * after], [move[1, 0] * before, move[1, 1] * before * after]]
-        total = pair[0][0] + pair[0][1] + pair[1][0] + pair[1][1]
-        expected = np.array([[(cell / total)[both].sum() for cell in row] for row in pair])
-        wrong = np.zeros(len(labels))
-        wrong[at[inside]] = (tags - chance)[inside]
-        slope = np.bincount(features.ravel(), np.tile(wrong, FEATURES), minlength=len(weights)) - decay * weights
-        move_slope = seen - expected - decay * moves
+        slope, move_slope = -decay * weights, -decay * moves
+        for part in parts:
+            more, move_more = _slopes(weights, moves, part)
+            slope += more
+            move_slope += move_more
         squares += slope ** 2
         move_squares += move_slope ** 2
         weights += 0.5 * slope / np.sqrt(squares)
@@ -157,37 +206,32 @@ def _summary(chance: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.nda
     return np.column_stack([np.ones(len(counts)), np.log(expected + 1e-3), np.sqrt(expected / np.maximum(counts, 1))])
 
 
-def fit(texts: list[str | None], toxic: list[int], piece: int = 64) -> TaggerModel:
-    """Fit the field on labelled texts. Without texts, or with one label only, every score is near that label."""
-    # a few texts at a time, to keep only the short hashes
-    parts = [_forms(pa.array(texts[i:i + 200], pa.string())) for i in range(0, max(len(texts), 1), 200)]
-    words, counts = np.concatenate([p[0] for p in parts], axis=1), np.concatenate([p[1] for p in parts])
-    del parts
-    mark, rows = np.array(toxic, bool), np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-    first = np.r_[True, rows[1:] != rows[:-1]] if len(rows) else np.zeros(0, bool)
+def fit(sample: DataFrame) -> TaggerModel:
+    """Fit the field on a table of texts and toxic (0 or 1).
+
+    The executors hash the words and count them; the driver gets the forms of
+    toxic words, ``TRAINING_PIECES`` short pieces of each kind at most and three
+    numbers per text. Without texts, or with one label only, every score is near
+    that label.
+    """
+    mean = sample.agg(F.avg("toxic")).first()[0]
     model = TaggerModel(np.zeros(FEATURES << WEIGHT_BITS, np.float32), np.zeros((2, 2)), np.array([-8.0, 0.0, 0.0]))
-    if not len(rows) or mark.all() or not mark.any():
-        model.curve[0] = 8.0 if len(mark) and mark.all() else -8.0
+    if mean is None or mean in (0, 1):
+        model.curve[0] = 8.0 if mean == 1 else -8.0
         return model
-    labels = _token_labels(words, first, mark[rows])
-    features = _features(words)
-    del words
-    # the field learns from short pieces: all with a toxic word and as many others
-    place = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
-    piece_of = np.cumsum(first | (place % piece == 0)) - 1
-    del place
-    hot = np.bincount(piece_of, labels) > 0
-    others = np.flatnonzero(~hot)
-    step = max(1, len(others) // max(1000, 2 * int(hot.sum())))
-    hot[others[::step]] = True
-    used = hot[piece_of]
-    weights, model.transitions = _fit_field(features[:, used], labels[used], np.bincount(piece_of)[hot])
+    pieces = _pieces(sample, _toxic_forms(sample))
+    weights, model.transitions = _fit_field(pieces)
     model.weights = weights.astype(np.float32)
-    ends = np.append(0, np.cumsum(counts))
-    chance = np.concatenate([
-        marginals(model.weights[features[:, ends[i]:ends[min(i + 200, len(counts))]]].sum(0), counts[i:i + 200],
-                  model.transitions) for i in range(0, len(counts), 200)])
-    x, y, curve = _summary(chance, rows, counts), mark.astype(float), np.zeros(3)
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words, rows, _ in _word_forms(batches):
+            counts = np.bincount(rows, minlength=part.num_rows)
+            chance = marginals(model.weights[_features(words)].sum(0), counts, model.transitions)
+            yield pa.record_batch([part.column("toxic").cast(pa.float64()), *_summary(chance, rows, counts).T], ["toxic", "a", "b", "c"])
+
+    table = sample.select("text", "toxic").mapInArrow(summaries, "toxic double, a double, b double, c double").toArrow()
+    y, *x = (c.to_numpy() for c in table.columns)
+    x, curve = np.column_stack(x), np.zeros(3)
     for _ in range(25):  # Newton steps of a logistic regression with a little shrinkage
         p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         curve += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), x.T @ (y - p) - 0.1 * curve)
@@ -195,16 +239,22 @@ def fit(texts: list[str | None], toxic: list[int], piece: int = 64) -> TaggerMod
     return model
 
 
-def tag(texts: pa.Array, model: TaggerModel) -> tuple[np.ndarray, list[list[dict]]]:
-    """Scores and offending spans (code points, end exclusive) of a column of texts."""
+def score_words(texts: pa.Array, model: TaggerModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of a column of texts, the chance of each word to be toxic and the number of words of each text."""
     words, counts = _forms(texts)
-    rows = np.repeat(np.arange(len(counts)), counts)
     chance = marginals(model.weights[_features(words)].sum(0), counts, model.transitions)
-    score = 1 / (1 + np.exp(-np.clip(_summary(chance, rows, counts) @ model.curve, -30, 30)))
+    summary = _summary(chance, np.repeat(np.arange(len(counts)), counts), counts)
+    return 1 / (1 + np.exp(-np.clip(summary @ model.curve, -30, 30))), chance, counts
+
+
+def tag(texts: pa.Array, model: TaggerModel) -> tuple[np.ndarray, list[list[dict]]]:
+    """Scores and offending spans (code points, end exclusive) of a column of texts."""
+    score, chance, counts = score_words(texts, model)
     spans: list[list[dict]] = [[] for _ in counts]
-    begins, found = np.cumsum(counts) - counts, np.flatnonzero(chance >= 0.5)
-    for row in np.unique(rows[found]):
-        offending = set((found[rows[found] == row] - begins[row]).tolist())
+    ends, found = np.cumsum(counts), np.flatnonzero(chance >= 0.5)
+    rows = np.searchsorted(ends, found, "right")
+    for row in np.unique(rows):
+        offending = set((found[rows == row] - (ends[row] - counts[row])).tolist())
         spans[row] = [{"start": m.start(), "end": m.end()}
                       for i, m in enumerate(_WORDS.finditer(texts[int(row)].as_py())) if i in offending]
     return score, spans
@@ -238,14 +288,19 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUM
         labels.select("doc_id", "toxic").where(F.col("toxic").isNotNull() & ~held_out())
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow()
-    return fit(rows["text"].to_pylist(), rows["toxic"].to_pylist())
+    return fit(stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled"))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below 0.5, with all their columns. Rows without a doc_id stay."""
-    toxic = scored(docs, fit_on_labels(docs, labels)).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """The documents whose text scores below 0.5, with all their columns; each row is judged by its own text."""
+    model = fit_on_labels(docs, labels)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES)
+        return pa.array(np.concatenate([np.zeros(0), *[score_words(p.column("text"), model)[0] for p in parts]]))
+
+    return docs.where(score("text") < 0.5)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

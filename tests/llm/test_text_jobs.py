@@ -259,11 +259,12 @@ def test_toxicity_on_held_out_texts(spark):
             words.insert(rng.randrange(len(words)), rng.choice(["zorkish", "zorkly", "quaxo"]))
         return " ".join(words)
     marks = [int(i % 5 == 0) for i in range(400)]
-    model = toxicity.fit([text(m) for m in marks], marks)
+    table = lambda rows: spark.createDataFrame(rows, "text string, toxic int")
+    model = toxicity.fit(table([(text(m), m) for m in marks] + [(None, 0), ("", 1)]))
     scores, spans = toxicity.tag(pa.array([text(1), text(0), "", None, "ein QUAXO!"]), model)
     assert scores[0] > 0.5 > scores[1] and scores[2] == scores[3] < 0.5
     assert {"start": 4, "end": 9} in spans[4]
-    assert toxicity.fit([], []).curve[0] < 0
+    assert toxicity.fit(table([])).curve[0] < 0 < toxicity.fit(table([("a", 1), (None, 1)])).curve[0]
 
 
 def test_empty_tables(spark):
