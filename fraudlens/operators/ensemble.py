@@ -2,15 +2,16 @@
 
 ``VotingEnsemble`` is a ``pyspark.ml`` Estimator. Its members are given as
 ensemble slots (slot number, model settings, bagging on or off). Fitting runs
-one distributed MLlib fit per distinct tree, a few at a time from a thread
-pool (as ``CrossValidator`` does with ``parallelism``), over the same input, and
-all unbagged logistic members in shared passes; identical unbagged members are
-fitted once. With bagging, each slot trains
-on its own seeded row bag and feature subset (Random Patches).
+one distributed MLlib fit per distinct unbagged tree, a few at a time from a
+thread pool (as ``CrossValidator`` does with ``parallelism``), over the same
+input, and all unbagged logistic members in shared passes; identical unbagged
+members are fitted once. With bagging, each slot trains on its own seeded row
+bag and feature subset (Random Patches), and all bagged trees grow together.
 
 ``VotingEnsembleModel`` scores by chaining the members' transforms, each
 emitting only its prediction column, and votes with an array expression:
-scoring is a per-row projection with no shuffle and no Python.
+scoring is a per-row projection with no shuffle. The bagged trees vote in one
+Arrow function.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.vote import majority_vote
+from fraudlens.operators.bagged_trees import BaggedTrees, Tree, TreeSettings, fit_bagged_trees
 from fraudlens.operators import models as M
 from fraudlens.operators.logistic import PenalisedLogisticModel
 from fraudlens.operators.sampling import (
@@ -226,25 +228,50 @@ class VotingEnsemble(Estimator):
                                 seed=self.seed + plan.fit_id)
         return member
 
+    def _grown_together(self, plan: _Plan) -> bool:
+        return plan.fraction is not None and bool(plan.features) and self.specs[plan.slot.model_name].family == "tree"
+
+    def _fit_bagged_trees(self, dataset: DataFrame, plans: list[_Plan], total: int,
+                          class_weights: tuple[float, float]) -> BaggedTrees:
+        settings = []
+        for p in plans:
+            spec = self.specs[p.slot.model_name]
+            settings.append(TreeSettings(
+                self._in_bag(p), tuple(self.feature_names.index(f) for f in p.features), spec.impurity or "gini",
+                M.tree_depth(spec.max_depth), spec.min_samples_split or 2, class_weights if spec.class_weighted else (1.0, 1.0)))
+        return fit_bagged_trees(dataset, self.feature_columns, settings, total, self.key, self.label_col,
+                                max([self.specs[p.slot.model_name].max_bins or 32 for p in plans]))
+
     def _fit(self, dataset: DataFrame) -> VotingEnsembleModel:
         plans = self._plan()
-        sizes = dataset.agg(*[F.count_if(self._in_bag(p)) for p in plans]).first()
+        weight_of = [F.coalesce(F.max(F.when(F.col(self.label_col) == c, F.col(self.weight_col))), F.lit(1.0)) for c in (0, 1)]
+        bagged = [p for p in plans if self._grown_together(p)]
         together = [p for p in plans if p.fraction is None and self.specs[p.slot.model_name].family == "logistic"]
+        counted = [p for p in plans if p not in bagged]
+        total, *found = dataset.agg(F.count(F.lit(1)), *weight_of, *[F.count_if(self._in_bag(p)) for p in counted]).first()
+        rows = dict(zip([p.fit_id for p in counted], found[2:]))
+        models, cuts = {}, None
+        if bagged:
+            trees = self._fit_bagged_trees(dataset, bagged, total, tuple(map(float, found[:2])))
+            models, cuts = {p.fit_id: tree for p, tree in zip(bagged, trees.trees)}, trees.cuts
+            rows |= {p.fit_id: n for p, n in zip(bagged, trees.sizes)}
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
             logistic = pool.submit(fit_logistic_specs, [self.specs[p.slot.model_name] for p in together], dataset,
                                    self.feature_columns, self.label_col, self.weight_col)
-            alone = {p.fit_id: pool.submit(self._fit_one, dataset, p, n) for p, n in zip(plans, sizes) if p not in together}
+            alone = {p.fit_id: pool.submit(self._fit_one, dataset, p, rows[p.fit_id])
+                     for p in counted if p not in together}
+            models |= {p.fit_id: logistic.result()[p.slot.model_name] for p in together}
             fitted = [alone[p.fit_id].result() if p.fit_id in alone else
-                      Member(p.slot.slot, self.specs[p.slot.model_name], p.features, None, n, p.fit_id,
-                             logistic.result()[p.slot.model_name])
-                      for p, n in zip(plans, sizes)]
+                      Member(p.slot.slot, self.specs[p.slot.model_name], p.features, p.fraction, rows[p.fit_id], p.fit_id,
+                             models[p.fit_id])
+                      for p in plans]
         members = []
         for plan, m in zip(plans, fitted):
             for s in plan.members:
                 members.append(Member(s, m.spec, m.features, m.fraction, m.train_rows, m.fit_id,
                                       m.model, m.constant))
         members.sort(key=lambda m: m.slot)
-        return VotingEnsembleModel(members, self.feature_names, self.features_col)
+        return VotingEnsembleModel(members, self.feature_names, self.features_col, self.feature_columns, cuts)
 
 
 def _slice(df: DataFrame, features_col: str, out: str, names: Sequence[str], subset: Sequence[str]) -> DataFrame:
@@ -255,8 +282,11 @@ def _slice(df: DataFrame, features_col: str, out: str, names: Sequence[str], sub
 class VotingEnsembleModel(Model):
     """Fitted members in slot order; adds ``votes`` and ``prediction``."""
 
-    def __init__(self, members: list[Member], feature_names: Sequence[str], features_col: str = "features"):
+    def __init__(self, members: list[Member], feature_names: Sequence[str], features_col: str = "features",
+                 feature_columns: Sequence[str] | None = None, cuts=None):
         super().__init__()
+        self.feature_columns = list(feature_columns or feature_names)
+        self.cuts = cuts
         self.members = members
         self.feature_names = list(feature_names)
         self.features_col = features_col
@@ -264,6 +294,11 @@ class VotingEnsembleModel(Model):
     def with_votes(self, df: DataFrame, votes_col: str = "votes") -> DataFrame:
         """Add ``votes``: array of member predictions, element i from slot i."""
         out, temp, vote_of = df, [], {}
+        bagged = {m.fit_id: m.model for m in self.members if isinstance(m.model, Tree)}
+        if bagged:
+            votes = BaggedTrees(list(bagged.values()), self.cuts, []).votes(self.feature_columns)
+            out, temp = out.withColumn("__bagged_votes", votes), ["__bagged_votes"]
+            vote_of = {fit_id: F.col("__bagged_votes")[i] for i, fit_id in enumerate(bagged)}
         for m in self.members:
             if m.fit_id in vote_of:
                 continue
@@ -279,9 +314,9 @@ class VotingEnsembleModel(Model):
                 scorer = M.quiet(m.model, vcol)
                 scorer.setFeaturesCol(fcol)
                 out = scorer.transform(out)
-            vote_of[m.fit_id] = vcol
+            vote_of[m.fit_id] = F.col(vcol)
             temp.append(vcol)
-        votes = F.array(*[F.col(vote_of[m.fit_id]).cast("int") for m in self.members])
+        votes = F.array(*[vote_of[m.fit_id].cast("int") for m in self.members])
         return out.withColumn(votes_col, votes).drop(*temp)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

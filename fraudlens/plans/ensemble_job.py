@@ -6,8 +6,8 @@ first feature), rows with a missing money value left out, exact split
 rows (computed once, never per bag). Model settings come from the
 ``model_specs`` table and ensemble membership from ``ensemble_slots``.
 
-Every fit is a distributed MLlib job over the staged training rows; members
-of an ensemble are fitted a few at a time; scoring and voting are per-row
+Every fit is a distributed job over the staged training rows; members of an
+ensemble are fitted a few at a time, and bagged trees all together; scoring and voting are per-row
 projections of the test rows.
 """
 
@@ -23,6 +23,7 @@ from fraudlens.operators.ensemble import (
     INDEPENDENT, ORIGINAL, VotingEnsemble, VotingEnsembleModel, fit_logistic_specs, fit_spec, load_model_specs,
     load_slots,
 )
+from fraudlens.operators.sampling import TRAIN
 from fraudlens.plans.prepare import PreparedData, ensemble_job_data
 from fraudlens.sources import tables
 
@@ -142,6 +143,8 @@ def fit_ensemble(spark: SparkSession, data_dir: str, ensemble: str, sampling: st
     data = ensemble_job_data(spark, data_dir)
     estimator = VotingEnsemble(slots, specs, data.feature_names, data.feature_cols, key=S.KEY, seed=S.EXACT_SPLIT_SEED,
                                parallelism=parallelism, sampling=sampling)
+    if all(s.bagging and specs[s.model_name].family == "tree" for s in slots):  # they read the rows from their own table
+        return estimator.fit(data.assembled(data.table.where(F.col("split") == TRAIN))), data
     train = data.persisted_train()
     try:
         return estimator.fit(train), data
