@@ -15,6 +15,7 @@ a larger part of that allowance. What is left counts as a secret.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -30,6 +31,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 FALSE_SHARE = 0.01
 _SPANS = "array<struct<start:int,rank:int,end:int>>"
+#: Matches whose lengths are added up together.
+_BLOCK = 64
 
 #: Encodings from the narrowest: pattern of the whole string, alphabet.
 ENCODINGS = [
@@ -41,27 +44,44 @@ ENCODINGS = [
 ]
 
 
-def _matches(text: Column, pattern: str, kind: str, group: int, least: int) -> Column:
-    """Spans (start, rank, end) of the pattern's matches whose ``group`` has ``least`` characters or more.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it, even for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(lengths: Column, levels: int = 3) -> Column:
+    """Running totals of an array, in blocks of ``_BLOCK`` elements, so that long arrays take little more than linear time."""
+    total = lambda first, count: F.aggregate(F.slice(lengths, first + 1, count), F.lit(0), lambda sum_, n: sum_ + n)
+    if not levels:
+        return F.transform(lengths, lambda _, i: total(F.lit(0), i + 1))
+    block = lambda i: F.floor(i / _BLOCK).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), block(F.size(lengths))), lambda b: total(b * _BLOCK, F.lit(_BLOCK)))
+    return _once(blocks, lambda sums: _once(_running(sums, levels - 1), lambda before: F.transform(
+        lengths, lambda _, i: total(block(i) * _BLOCK, i % _BLOCK + 1) + F.when(block(i) > 0, F.get(before, block(i) - 1)).otherwise(0))))
+
+
+def _matches(text: Column, pattern: str, group: int, least: int) -> Column:
+    """The pattern's matches (start, end, string) whose ``group`` has ``least`` characters or more.
 
     The pieces between the matches and the matches themselves add up to the
-    text, so their lengths give every position in code points.
+    text, so running totals of their lengths give every position in code points.
     """
-    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    sized = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    lengths = lambda strings: F.transform(strings, F.char_length)
+    found = lambda part: F.regexp_extract_all(text, F.lit(pattern), F.lit(part))
 
-    def span(piece: Column, i: Column) -> Column:
-        add = lambda total, n: total + n
-        start = F.aggregate(F.slice(gaps, 1, i + 1), F.lit(0), add) + F.aggregate(
-            F.slice(found, 1, i), F.lit(0), lambda total, m: total + F.char_length(m))
-        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-                        (start + F.char_length(F.get(found, i))).alias("end"),
-                        F.char_length(piece).alias("size"))
+    def spans(strings: Column) -> Column:
+        steps = F.zip_with(F.slice(lengths(F.split(text, pattern, -1)), F.lit(1), F.size(strings)), lengths(strings), lambda a, b: a + b)
+        ends = _once(steps, lambda sizes: _running(sizes))
+        rows = F.arrays_zip(ends.alias("end"), strings.alias("string"), lengths(found(group)).alias("size"))
+        return F.transform(F.filter(rows, lambda r: r["size"] >= least), lambda r: F.struct(
+            (r["end"] - F.char_length(r["string"])).alias("start"), r["end"].alias("end"), r["string"].alias("string")))
 
-    kept = F.filter(F.transform(sized, span), lambda s: s["size"] >= least)
-    spans = F.transform(kept, lambda s: F.struct(s["start"], s["rank"], s["end"]))
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array()).cast(_SPANS)
+    return F.when(F.regexp_like(text, F.lit(pattern)), _once(found(0), spans)).otherwise(F.array())
+
+
+def _known(text: Column, pattern: str, kind: str, group: int, least: int) -> Column:
+    return F.transform(_matches(text, pattern, group, least), lambda m: F.struct(
+        m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), m["end"].alias("end"))).cast(_SPANS)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -101,12 +121,9 @@ def randomness(candidates: DataFrame) -> DataFrame:
 
 def random_strings(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame:
     """(doc_id, start, end) of the candidates that the tests leave as random."""
-    text = whole("text")
-    spans = docs.select("doc_id", "text", F.explode(_matches(text, CANDIDATE, "random", 0, 0)).alias("span"))
-    tested = stage(randomness(spans.select(
-        "doc_id", "span.start", "span.end",
-        F.substring(text, F.col("span.start") + 1, F.col("span.end") - F.col("span.start")).alias("token"))
-    ).select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("length"), "p"), "tested_strings")
+    spans = docs.select("doc_id", F.explode(_matches(whole("text"), CANDIDATE, 0, 0)).alias("span"))
+    tested = stage(randomness(spans.select("doc_id", "span.start", "span.end", F.col("span.string").alias("token")))
+                   .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("length"), "p"), "tested_strings")
     count, mean = tested.agg(F.count("*"), F.avg("length")).first()
     if not count:
         return tested.select("doc_id", "start", "end")
@@ -131,8 +148,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     """
     text = whole("text")
     base = F.array_sort(F.concat(
-        _matches(text, ASSIGNMENT, "assign", 2, 6), _matches(text, ACCESS_KEY, "access", 0, 20),
-        _matches(text, HEX_DIGITS, "hex", 0, 24)))
+        _known(text, ASSIGNMENT, "assign", 2, 6), _known(text, ACCESS_KEY, "access", 0, 20),
+        _known(text, HEX_DIGITS, "hex", 0, 24)))
     found = random_strings(docs).distinct().groupBy("doc_id").agg(F.collect_list(
         F.struct("start", F.lit(KINDS.index("random")).alias("rank"), "end")).alias("random"))
     return docs.select("doc_id", base.alias("base")).join(found, "doc_id", "left").select(

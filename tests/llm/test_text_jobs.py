@@ -146,6 +146,16 @@ def test_secrets(spark):
     assert [kinds[s["rank"]] for s in next(r.spans for r in found if r.doc_id == 6)] == ["random"]
 
 
+def test_secrets_of_a_text_full_of_them(spark):
+    """Positions stay right over many matches, and the time stays in proportion to them."""
+    rng = random.Random(8)
+    many = lambda n: " é".join(f"{rng.getrandbits(128):032x}" for _ in range(n))  # made-up digests
+    rows = [(0, many(5000)), (1, many(64)), (2, many(65)), (3, "token: " + " token=abcdef1".join("x" * i for i in range(200)))]
+    found = secrets.secret_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    listed = {r.doc_id: ",".join(f"{secrets.KINDS[s['rank']]}:{s['start']}:{s['end']}" for s in r.base) for r in found}
+    assert listed == {d: v[4] for d, v in plain.secrets(rows).items()}
+
+
 def test_licences(spark, table, docs):
     extra = [(90, "MIT, license mit License", 1, ""), (91, "the GNU general\npublic license of", 1, "")]
     rows = {r.doc_id: r for r in licenses.licence_scan(table.union(spark.createDataFrame(extra, DOCS))).collect()}
