@@ -24,11 +24,11 @@ from fraudlens.sources.tables import read_table
 
 #: Elements whose content is never text for readers.
 HIDDEN = {"script", "style", "template", "noscript", "svg", "title", "iframe", "object", "canvas",
-          "textarea", "select", "math"}
+          "textarea", "select", "math", "button"}
 #: Those of them that end at once when they have no end tag; the others then hide the rest of the page, as in browsers.
-ENDS_AT_ONCE = {"svg", "math", "object", "canvas", "select"}
+ENDS_AT_ONCE = {"svg", "math", "object", "canvas", "select", "button"}
 #: Elements inside a line of text; every other tag ends a block.
-INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
+INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
 #: Elements that hold no text: those without an end tag, and the head. What a head may
@@ -45,13 +45,15 @@ BOILERPLATE = re.compile(
     r"respond|discussion|disqus|widget|toolbar|pagination|pager|copyright|legal|complementary|contentinfo)(?![a-z])")
 ARTICLE = re.compile(r"(?<![a-z])(?:article|main|content|post|entry|story)(?![a-z])")
 OUTSIDE, IN_ARTICLE, IN_BOILERPLATE = 0, 1, 2
+#: Elements of running text; their ids are anchors made from their words and say nothing about the part of the page.
+ANCHORED = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre", "figure", "table", "ul", "ol", "dl", "li", "dt", "dd"}
 #: Boilerplate elements that never wrap a whole page; each counts as ``FIXED`` layers.
 NEVER_WRAPPERS = {"nav", "footer", "aside", "header", "menu", "search"}
 FIXED = 1 << 20
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NAMED = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 #: Labelled blocks, invented for training. Each line is one page; each block is
 #: (words, words in links, page part, 1 if it belongs to the article).
@@ -69,6 +71,9 @@ LABELLED = [
     [(8, 0, 0, 1), (60, 0, 0, 1), (35, 1, 0, 1)],
     [(4, 4, 0, 0), (12, 0, 0, 1), (40, 12, 0, 1), (70, 28, 0, 1), (30, 10, 0, 1), (20, 5, 0, 1), (9, 8, 0, 0), (25, 22, 0, 0)],
     [(12, 12, 0, 0), (50, 20, 0, 1), (16, 6, 0, 1), (90, 35, 0, 1), (30, 27, 0, 0), (40, 38, 0, 0)],
+    [(7, 0, 1, 1), (80, 3, 1, 1), (9, 9, 1, 1), (40, 0, 1, 1)],
+    [(60, 0, 1, 1), (25, 25, 1, 1), (12, 0, 1, 1)],
+    [(5, 5, 0, 0), (75, 0, 0, 1), (12, 12, 0, 0), (40, 0, 0, 1)],
 ]
 
 
@@ -110,7 +115,9 @@ def blocks(html: str) -> list[tuple[str, int, int, int, int, bool]]:
         at, name = tag.end(), (tag[2] or "").lower()
         if not name:
             continue
-        if name not in INLINE:
+        if name == "br":
+            add(" ")
+        elif name not in INLINE:
             close_block()
         if tag[1]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
@@ -129,7 +136,8 @@ def blocks(html: str) -> list[tuple[str, int, int, int, int, bool]]:
                     last -= 1
                 if last >= 0 and open_tags[last][0] == name:
                     del open_tags[last:]
-            given = " ".join("".join(m) for m in _NAMED.findall(tag[3])).lower() if tag[3] else ""
+            named = _NAMED.findall(tag[3]) if tag[3] else []
+            given = " ".join("".join(m[1:]) for m in named if m[0].lower() != "id" or name not in ANCHORED).lower()
             names = f"{name} {given}"
             layers, kind, element = open_tags[-1][1] if open_tags else nowhere
             if name not in ("body", "html", "article", "main") and BOILERPLATE.search(names):

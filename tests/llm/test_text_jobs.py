@@ -245,6 +245,19 @@ def test_hidden_elements_without_end_tag():
     assert html_text.article(page, tree) == html_text.article(page.replace("<body>", "</head>"), tree) == "One two\n\nThree"
 
 
+def test_articles_keep_all_their_blocks():
+    # made-up pages
+    tree, text = html_text.trained_tree(), lambda c, n: " ".join(f"{c}{i}" for i in range(n))
+    linked = lambda c, n: f'<a href="/">{text(c, n)}</a>'
+    page = (f'<article><h2 id="related-work">Earlier work</h2><p>{text("a", 60)}</p><h3 id=search>How we search</h3>'
+            f'<p>one<br>two<BR/>three</p><button>Share now</button><p>{linked("b", 9)}</p><p>{text("c", 40)}</p></article>')
+    want = ["Earlier work", text("a", 60), "How we search", "one two three", text("b", 9), text("c", 40)]
+    assert html_text.article(page, tree).split("\n\n") == want
+    # outside any named part, words and links alone decide
+    page = f'<p>{linked("n", 5)}</p><p>{text("a", 75)}</p><p>{linked("b", 12)}</p><p>{text("c", 40)}</p>'
+    assert html_text.article(page, tree).split("\n\n") == [text("a", 75), text("c", 40)]
+
+
 def test_pages_inside_a_wrapper():
     # made-up pages
     tree = html_text.trained_tree()
