@@ -19,12 +19,15 @@ does not get there raises an error.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Model
+from pyspark.ml.util import (
+    DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,20 +88,24 @@ def _solve_quadratic(H: np.ndarray, q: np.ndarray, l1: np.ndarray, start: np.nda
     return t
 
 
-def _sums(rows: DataFrame, points: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Per point (one row each): loss, gradient and flattened Hessian of ``sum(w * logloss)``."""
+def _sums(rows: DataFrame, points: np.ndarray, weights: Sequence[int], mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Per point (one row each): loss, gradient and flattened Hessian of ``sum(w * logloss)``.
+
+    ``weights`` gives the number of each point's weight column.
+    """
     n, k = points.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 + k + k * k, n))
         for batch in batches:
-            *x, y, w = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            x, y, w = columns[:k - 1], columns[k - 1], np.column_stack(columns[k:])[:, weights]
             A = np.column_stack([np.ones(len(y)), *((v - m) / s for v, m, s in zip(x, mean, scale))])
             eta = A @ points.T
             p = 0.5 * (1.0 + np.tanh(eta / 2))
-            total[0] += w @ (np.logaddexp(0.0, eta) - y[:, None] * eta)
-            total[1:k + 1] += A.T @ (w[:, None] * (p - y[:, None]))
-            total[k + 1:] += (A[:, :, None] * A[:, None, :]).reshape(len(y), -1).T @ (w[:, None] * p * (1.0 - p))
+            total[0] += (w * (np.logaddexp(0.0, eta) - y[:, None] * eta)).sum(0)
+            total[1:k + 1] += A.T @ (w * (p - y[:, None]))
+            total[k + 1:] += (A[:, :, None] * A[:, None, :]).reshape(len(y), -1).T @ (w * p * (1.0 - p))
         yield pa.record_batch([pa.array(np.arange(total.size)), pa.array(total.T.ravel())], ["place", "value"])
 
     added = rows.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
@@ -148,18 +155,23 @@ class _Search:
 
 
 def fit_penalised_logistic(df: DataFrame, features: Sequence[str], settings: Sequence[tuple[float, float]],
-                           label: str = "label", weight: str | None = "weight", max_iter: int = 200,
+                           label: str = "label", weight: str | None | Sequence[str | None] = "weight", max_iter: int = 200,
                            tol: float = 1e-11) -> list[LogisticFit]:
     """One fit for each of the ``settings`` (C, l1_share) on the rows of ``df`` (plain numeric columns).
 
-    ``tol`` is the relative gain below which a fit has reached its minimum.
+    ``weight`` names the weight column of all settings, or lists one for each; None weighs every row 1.
+    Weights of 0 keep rows out of a fit, so that fits on different rows share their passes. ``tol`` is the relative gain below which a fit has reached its minimum.
     """
     if any(c <= 0 for c, _ in settings):
         raise ValueError("C must be positive")
+    own = [weight] * len(settings) if weight is None or isinstance(weight, str) else list(weight)
+    columns = list(dict.fromkeys(own))
+    weights = [columns.index(w) for w in own]
     names = [f"x{i}" for i in range(len(features))]
     rows = df.select(*[F.col(f).cast("double").alias(x) for f, x in zip(features, names)],
                      F.col(label).cast("double").alias("y"),
-                     (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
+                     *[(F.col(w).cast("double") if w else F.lit(1.0)).alias(f"w{i}") for i, w in enumerate(columns)],
+                     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         moments = rows.agg(F.count("*"), *[f(x) for f in (F.avg, F.stddev_pop) for x in names]).first()
         mean, scale = np.array([v or 0.0 for v in moments[1:]]).reshape(2, -1)
@@ -170,7 +182,8 @@ def fit_penalised_logistic(df: DataFrame, features: Sequence[str], settings: Seq
             open_ = [i for i, search in enumerate(searches) if not search.done]
             if not open_:
                 break
-            for i, sums in zip(open_, _sums(rows, np.array([searches[i].next for i in open_]), mean, scale)):
+            points = np.array([searches[i].next for i in open_])
+            for i, sums in zip(open_, _sums(rows, points, [weights[i] for i in open_], mean, scale)):
                 searches[i].take(sums)
                 passes[i] += 1
         if not all(search.done for search in searches):
@@ -185,7 +198,24 @@ def fit_penalised_logistic(df: DataFrame, features: Sequence[str], settings: Seq
     return fits
 
 
-class PenalisedLogisticModel(Model):
+class _LogisticWriter(MLWriter):
+    def __init__(self, model: PenalisedLogisticModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        fit = asdict(self.model.fit_result)
+        fit["coefficients"] = [float(b) for b in fit["coefficients"]]
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, extraMetadata={"fit": fit})
+
+
+class _LogisticReader(MLReader):
+    def load(self, path: str) -> PenalisedLogisticModel:
+        fit = DefaultParamsReader.loadMetadata(path, self.sparkSession)["fit"]
+        return PenalisedLogisticModel(LogisticFit(**{**fit, "coefficients": np.array(fit["coefficients"])}))
+
+
+class PenalisedLogisticModel(Model, MLWritable, MLReadable):
     """Scores plain feature columns: prediction 1 when the fitted probability exceeds 0.5."""
 
     def __init__(self, fit: LogisticFit, prediction_col: str = "prediction"):
@@ -201,6 +231,13 @@ class PenalisedLogisticModel(Model):
     def coefficients(self) -> np.ndarray:
         return self.fit_result.coefficients
 
+    def write(self) -> MLWriter:
+        return _LogisticWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _LogisticReader()
+
     def setPredictionCol(self, value: str) -> PenalisedLogisticModel:
         self.prediction_col = value
         return self

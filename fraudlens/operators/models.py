@@ -18,7 +18,7 @@ Settings named after the single-machine originals are translated as follows:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier, RandomForestClassifier,
@@ -26,6 +26,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.operators import evaluation as V
 from fraudlens.operators.logistic import PenalisedLogisticModel, fit_penalised_logistic
 
 MAX_TREE_DEPTH = 30
@@ -114,14 +115,14 @@ def l1_share(penalty: str, l1_ratio: float | None = None) -> float:
 
 
 def logistics(train: DataFrame, features: Sequence[str], settings: Sequence[tuple[str, float, float | None]],
-              label_col: str = "label", weight_col: str | None = "weight",
+              label_col: str = "label", weight_col: str | None | Sequence[str | None] = "weight",
               prediction_col: str = "prediction", **solver) -> list[PenalisedLogisticModel]:
     """One logistic regression per setting (penalty, C, l1_ratio), fitted together in shared passes.
 
     Each minimises ``C * sum(w * logloss) + penalty``. ``penalty``: 'l1' (sum
     of |b|), 'l2' (half the sum of b^2) or 'elasticnet' (``l1_ratio`` * l1 +
     (1 - ``l1_ratio``) * l2), on the unscaled feature columns; the intercept is
-    not penalised.
+    not penalised. ``weight_col`` may list a column for each setting.
     """
     fits = fit_penalised_logistic(train, features, [(float(c), l1_share(penalty, ratio)) for penalty, c, ratio in settings],
                                   label=label_col, weight=weight_col, **solver)
@@ -178,3 +179,13 @@ def score(model, df: DataFrame, keep: Sequence[str] = ("txn_id", "label"),
     m = quiet(model, prediction_col)
     m.setFeaturesCol(features_col)
     return m.transform(df).select(*keep, F.col(prediction_col).cast("int").alias(prediction_col))
+
+
+def evaluate(models: Mapping[str, object], df: DataFrame, features_col: str = "features", label: str = "label") -> DataFrame:
+    """Confusion counts and rates of every named model on the rows of ``df``, all from one pass over them."""
+    predictions = {name: f"__prediction_{i}" for i, name in enumerate(models)}
+    for name, column in predictions.items():
+        scorer = quiet(models[name], column)
+        scorer.setFeaturesCol(features_col)
+        df = scorer.transform(df)
+    return V.metrics_by(df.select(label, *predictions.values()), predictions, label)

@@ -45,10 +45,6 @@ def _predict(model, data: PreparedData) -> DataFrame:
     return M.score(model, data.test, keep=(S.KEY, "label"))
 
 
-def _metric_row(scored: DataFrame) -> dict:
-    return V.metrics(scored).first().asDict()
-
-
 def weighted_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of the class-weighted bag_tree (gini, depth 20, min split 5)."""
     spec = _specs(spark, data_dir)["bag_tree"]
@@ -84,16 +80,14 @@ def _fit_and_evaluate(spark, data: PreparedData, specs, names, parallelism: int
 
     train = data.persisted_train()
 
-    def run(name):
-        model = together.get(name) or fit_spec(specs[name], train)
-        return name, model, _metric_row(_predict(model, data))
-
     try:
-        together = fit_logistic_specs([specs[n] for n in names], train, data.feature_cols)
+        models = fit_logistic_specs([specs[n] for n in names], train, data.feature_cols)
+        alone = [n for n in names if n not in models]
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return {name: {"model": model, **row} for name, model, row in pool.map(run, names)}
+            models |= zip(alone, pool.map(lambda name: fit_spec(specs[name], train), alone))
     finally:
         train.unpersist()
+    return {row["model"]: {**row.asDict(), "model": models[row["model"]]} for row in M.evaluate(models, data.test).collect()}
 
 
 def weighted_tree_grid(spark: SparkSession, data_dir: str) -> DataFrame:
