@@ -54,8 +54,9 @@ def _document_shingles(docs: DataFrame, size: int) -> DataFrame:
 def window_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Every occurrence of an item window: (doc_id, item_id, start, length), words counted from 0."""
     windows = stage(item_windows(items, window_words), "benchmark_windows")
+    distinct = windows.select("window").distinct()
     sizes = [r[0] for r in windows.select(F.least(F.size("window"), F.lit(SHINGLE_WORDS))).distinct().collect()]
-    hits = [_hits(docs, windows.where(F.least(F.size("window"), F.lit(SHINGLE_WORDS)) == size), size)
+    hits = [_held(docs, distinct.where(F.least(F.size("window"), F.lit(SHINGLE_WORDS)) == size), size)
             for size in sorted(sizes)]
     if not hits:
         return docs.select("doc_id").join(items.select("item_id"), F.lit(False)).selectExpr(
@@ -63,13 +64,18 @@ def window_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WO
     out = hits[0]
     for more in hits[1:]:
         out = out.union(more)
-    return out
+    return out.join(small(windows, BROADCAST_ROWS), "window").select("doc_id", "item_id", "start", F.size("window").alias("length"))
 
 
-def _hits(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
-    """Occurrences of windows that are joined on shingles of ``size`` words."""
+def _with(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Join by doc_id, where a missing id equals a missing id."""
+    return docs.join(found.withColumnRenamed("doc_id", "__found_id"), F.col("doc_id").eqNullSafe(F.col("__found_id")), how)
+
+
+def _held(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
+    """(doc_id, start, window): the words at every place where one of the windows can lie, by shingles of ``size`` words."""
     shingles = windows.select(
-        "item_id", "window", F.explode(F.sequence(F.lit(0), F.size("window") - size)).alias("offset"),
+        "window", F.explode(F.sequence(F.lit(0), F.size("window") - size)).alias("offset"),
     ).withColumn("shingle", _shingle("window", F.col("offset"), size))
     known = small(shingles.select("shingle").distinct(), BROADCAST_ROWS)
     counts = stage(
@@ -77,23 +83,25 @@ def _hits(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
         "shingle_counts")
     rarest = (
         shingles.join(counts, "shingle", "left")
-        .groupBy("item_id", "window")
+        .groupBy("window")
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "shingle")).alias("rarest"))
         .where("rarest.count > 0")
-        .select("rarest.shingle", "rarest.offset", "item_id", "window")
+        .select("rarest.shingle", "rarest.offset", F.size("window").alias("length")).distinct()
     )
     start = F.col("pos") - F.col("offset")
-    possible = stage(
+    places = stage(
         _document_shingles(docs, size).join(small(rarest, BROADCAST_ROWS), "shingle")
-        .where((start >= 0) & (start + F.size("window") <= F.col("n_words")))
-        .select("doc_id", "item_id", start.alias("start"), "window").distinct(),
-        "possible_hits")
-    held = F.slice("words", F.col("start") + 1, F.size("window"))
-    return (
-        docs.select("doc_id", "text").join(small(possible, BROADCAST_ROWS), "doc_id")
-        .withColumn("words", words("text")).where(held == F.col("window"))
-        .select("doc_id", "item_id", "start", F.size("window").alias("length"))
-    )
+        .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+        .select("doc_id", start.alias("start"), "length").distinct(),
+        "possible_places")
+    # a document has at most ``window_words`` places per word
+    by_document = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    if places.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        by_document = F.broadcast(by_document)
+    # the words are an argument of the outer function, so that the text is split once and not at each place
+    held = F.transform(F.array(words("text")), lambda all_words: F.transform("places", lambda p: F.struct(
+        p["start"].alias("start"), F.slice(all_words, p["start"] + 1, p["length"]).alias("window"))))[0]
+    return _with(docs.select("doc_id", "text"), by_document).select("doc_id", F.inline(held))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -101,7 +109,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
 
     Columns: doc_id, n_words, n_hit (words inside any found window), n_items,
     item_ids (array<string>, sorted), contaminated. Documents without text have
-    no words and no hits. Rows that repeat a doc_id share their findings. An
+    no words and no hits. Rows that repeat a doc_id, or have none, share their findings. An
     empty benchmark finds nothing. Other columns of either table are ignored.
     """
     hits = stage(window_hits(docs, items, window_words), "benchmark_hits")
@@ -115,7 +123,7 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     )
     return (
         docs.select("doc_id", F.size(words("text")).cast("long").alias("n_words"))
-        .join(covered.join(found, "doc_id"), "doc_id", "left")
+        .transform(_with, covered.transform(_with, found).drop("__found_id"), "left")
         .select(
             "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.coalesce(F.size("item_ids"), F.lit(0)).cast("long").alias("n_items"),
@@ -126,9 +134,11 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns."""
-    bad = window_hits(docs, items).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark window, with all their columns.
+
+    Rows that repeat a doc_id, or have none, stay or go together.
+    """
+    return _with(docs, window_hits(docs, items).select("doc_id").distinct(), "left_anti")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
