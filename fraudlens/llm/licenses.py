@@ -12,6 +12,9 @@ in the rest every passage is compared exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fraudlens.llm.text import small, words
@@ -29,21 +32,39 @@ PHRASES = {
     "gpl": ["general", "public", "license"],
 }
 
-#: Licence statements as their owners word them: label and text.
+
+class Template(NamedTuple):
+    """A licence statement: its label, its text, words that a passage must hold and words that it must not hold.
+
+    Many statements differ only in the licence's name, so the name's words are
+    required, and words that make it another licence are barred.
+    """
+
+    label: str
+    text: str
+    required: tuple[str, ...] = ()
+    barred: tuple[str, ...] = ()
+
+
+_VARIANTS = ("nc", "sa", "nd", "noncommercial", "sharealike", "noderivatives", "noderivs")
+
+#: Licence statements as their owners word them.
 TEMPLATES = [
-    ("mit", "Released under the MIT License."),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-            "and associated documentation files, to deal in the Software without restriction"),
-    ("apache", "Licensed under the Apache License, Version 2.0."),
-    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-            "GNU General Public License as published by the Free Software Foundation"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    Template("mit", "Released under the MIT License.", ("mit",)),
+    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+                    "and associated documentation files, to deal in the Software without restriction"),
+    Template("apache", "Licensed under the Apache License, Version 2.0.", ("apache",)),
+    Template("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    Template("gpl", "This work is licensed under the GNU General Public License, version 3.", ("gnu", "general", "public")),
+    Template("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                    "GNU General Public License as published by the Free Software Foundation", ("gnu",)),
+    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                    "provided that the following conditions are met"),
+    Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ("mozilla",)),
+    Template("cc-by-nc", "Licensed under CC BY-NC 4.0.", ("cc", "by", "nc"), ("sa", "nd")),
+    Template("cc-by", "Licensed under CC BY 4.0.", ("cc", "by"), _VARIANTS),
+    Template("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+             ("creative", "commons", "attribution"), _VARIANTS),
 ]
 
 
@@ -51,13 +72,20 @@ def _words_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode(words("text")).alias("token"))
 
 
-def _best_passage(held: str, wanted: str, length: str) -> Column:
-    """Most distinct ``wanted`` words that a run of ``length`` words of ``held`` has."""
+def _best_passage(held: str, wanted: str, length: str, required: str, barred: str) -> Column:
+    """Most distinct ``wanted`` words of a run of at most ``length`` words of ``held`` with all required and no barred words."""
     starts = F.filter(F.sequence(F.lit(1), F.size(held)), lambda i: F.array_contains(wanted, F.element_at(held, i)))
-    return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(wanted, F.slice(held, i, F.col(length))))))
+    runs = F.transform(starts, lambda i: F.slice(held, i, F.col(length)))
+
+    def before_barred(run: Column) -> Column:
+        places = F.filter(F.transform(barred, lambda word: F.array_position(run, word)), lambda at: at > 0)
+        return F.slice(run, F.lit(1), F.coalesce(F.array_min(places) - 1, F.size(run)).cast("int"))
+
+    named = F.filter(F.transform(runs, before_barred), lambda run: F.size(F.array_except(required, run)) == 0)
+    return F.array_max(F.transform(named, lambda run: F.size(F.array_intersect(wanted, run))))
 
 
-def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
+def template_matches(docs: DataFrame, templates: Sequence[Template] = TEMPLATES,
                      threshold: float = THRESHOLD) -> DataFrame:
     """Every (doc_id, label, containment) of the passages whose containment reaches ``threshold``.
 
@@ -66,18 +94,20 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     """
     spark = docs.sparkSession
     whole = (
-        spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, label string, text string")
-        .select("template", "label", words("text").alias("words"))
+        spark.createDataFrame([(i, t.label, t.text, list(t.required), list(t.barred)) for i, t in enumerate(templates)],
+                              "template int, label string, text string, required array<string>, barred array<string>")
+        .select("template", "label", "required", "barred", words("text").alias("words"))
         .withColumn("length", F.ceil(F.size("words") / F.lit(threshold) - 1e-9).cast("int"))
         .withColumn("need", F.ceil(F.size(F.array_distinct("words")) * F.lit(threshold) - 1e-9).cast("int"))
         .where("need > 0")
     )
-    tokens = whole.select("template", "label", "length", "need", F.explode(F.array_distinct("words")).alias("token"))
+    columns = ["template", "label", "required", "barred", "length", "need"]
+    tokens = whole.select(*columns, F.explode(F.array_distinct("words")).alias("token"))
     counts = stage(
         _words_of(docs).join(F.broadcast(tokens.select("token").distinct()), "token").groupBy("token").count(),
         "licence_word_counts")
     prefix = stage(
-        tokens.join(F.broadcast(counts), "token", "left").groupBy("template", "label", "length", "need")
+        tokens.join(F.broadcast(counts), "token", "left").groupBy(*columns)
         .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)), "token")))["token"].alias("wanted"))
         .select("*", F.explode(F.slice("wanted", 1, F.size("wanted") - F.col("need") + 1)).alias("token")),
         "licence_prefixes")
@@ -97,7 +127,7 @@ def template_matches(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
         .select("doc_id", "held", F.explode(F.array_intersect("held", rare)).alias("token"))
     )
     shared = F.array_intersect("wanted", "held")
-    containment = _best_passage("held", "wanted", "length") / F.size("wanted")
+    containment = _best_passage("held", "wanted", "length", "required", "barred") / F.size("wanted")
     return (
         # a block that holds several prefix words is compared once, at the rarest
         blocks.join(F.broadcast(prefix), "token").where((F.size(shared) >= F.col("need")) & (F.get(shared, 0) == F.col("token")))

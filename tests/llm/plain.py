@@ -108,6 +108,20 @@ def licences(docs):
     return out
 
 
+def licence_templates(text, templates):
+    """Labels of the templates of which a run of words holds four fifths, by comparing every run."""
+    words, found = WORD.findall(lower(text)), set()
+    for t in templates:
+        wanted = set(WORD.findall(lower(t.text)))
+        longest = -(-5 * len(WORD.findall(lower(t.text))) // 4)
+        for i in range(len(words)):
+            for j in range(i + 1, min(i + longest, len(words)) + 1):
+                run = set(words[i:j])
+                if run >= set(t.required) and not run & set(t.barred) and 5 * len(run & wanted) >= 4 * len(wanted):
+                    found.add(t.label)
+    return found
+
+
 def conversations(rows):
     """{conv_id: (n_turns, turns digest, loss chars, loss digest)} of (conv_id, turn, role, text) rows."""
     by = {}

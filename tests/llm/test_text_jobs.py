@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import sys
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -156,6 +157,19 @@ def test_secrets_of_a_text_full_of_them(spark):
     assert listed == {d: v[4] for d, v in plain.secrets(rows).items()}
 
 
+def test_long_benchmark_item_and_missing_ids(spark):
+    """A text that equals an item of 8,000 words, and rows without an id."""
+    long = " ".join(f"w{i}" for i in range(8000))
+    docs = spark.createDataFrame([(1, long), (2, "a b c"), (None, f"x {long[:200]}"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, long), (8, long), (9, None)], "item_id long, text string")
+    begun = time.monotonic()
+    rows = {r.doc_id: (r.n_hit, r.item_ids, r.contaminated) for r in decontamination.contamination(docs, items).collect()}
+    assert time.monotonic() - begun < 60
+    assert rows[1] == (8000, ["7", "8"], True) and rows[None][1:] == (["7", "8"], True)
+    assert rows[2] == rows[3] == (0, [], False)
+    assert {r.doc_id for r in decontamination.without_contaminated(docs, items).collect()} == {2, 3}
+
+
 def test_licences(spark, table, docs):
     extra = [(90, "MIT, license mit License", 1, ""), (91, "the GNU general\npublic license of", 1, "")]
     rows = {r.doc_id: r for r in licenses.licence_scan(table.union(spark.createDataFrame(extra, DOCS))).collect()}
@@ -175,6 +189,26 @@ def test_licence_statements_across_lines(spark):
         0: (["mpl"], 1.0), 1: (["bsd"], 1.0), 2: ([], 0.0), 3: ([], 0.0), 4: ([], 0.0)}
 
 
+def test_licence_labels_equal_brute_force(spark):
+    """Statements that share most words with another licence's, and texts made up of shuffled pieces of statements."""
+    labels = {"Released under the Apache License.": {"apache"}, "Licensed under CC BY 4.0.": {"cc-by"},
+              "Licensed under CC BY-NC 4.0.": {"cc-by-nc"}, "Licensed under CC BY-NC-SA 4.0.": set(),
+              "Licensed under the Eclipse License, Version 2.0.": set(), "Licensed under CC BY 4.0. No SA here": {"cc-by"},
+              "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": set()}
+    rng, pieces = random.Random(4), [w for t in licenses.TEMPLATES for w in [" ".join(t.text.split()[i:i + 4]) for i in range(0, 40, 4)] if w]
+    texts = [*labels, *(t.text for t in licenses.TEMPLATES)]
+    for t in licenses.TEMPLATES * 4:
+        words_ = t.text.split()
+        del words_[rng.randrange(len(words_))]
+        words_.insert(rng.randrange(len(words_)), rng.choice(["nc", "mit", "the", "x y"]))
+        texts.append(" ".join([rng.choice(pieces), *words_, rng.choice(pieces)]))
+    rows = licenses.licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {texts[r.doc_id]: set(r.labels) for r in rows}
+    base = {texts[r.doc_id]: set(r.base_labels) for r in rows}
+    assert got == {t: base[t] | plain.licence_templates(t, licenses.TEMPLATES) for t in texts}
+    assert {t: got[t] for t in labels} == labels
+
+
 def test_fold_and_render(spark):
     # a made-up log: deltas out of order, one delivered twice, an edit, a regeneration, control strings in a text
     log = [(1, 2, 0, "delta", "user", "lo"), (1, 1, 0, "delta", "user", "hel"), (1, 1, 0, "delta", "user", "hel"),
