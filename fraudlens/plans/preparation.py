@@ -45,7 +45,7 @@ SELECT d.txn_id, d.type, coalesce(dict.code, -1)::INTEGER AS type_code FROM d LE
 
 def encode_alphabetical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type as its 0-based sorted position (NULL -> -1), per distinct transaction."""
-    txns = _distinct(spark, data_dir, S.KEY, S.TYPE)
+    txns = staged_transactions(spark, data_dir, [S.KEY, S.TYPE])
     encoder = E.fit_category_encoder(txns, S.TYPE, S.TYPE_CODE, E.ALPHABETICAL)
     return E.encode_alphabetical(txns, encoder).select(S.KEY, S.TYPE, S.TYPE_CODE)
 
@@ -61,14 +61,14 @@ FROM d LEFT JOIN dict ON d.type = dict.type
 
 def encode_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type as its frequency rank (a nominal index), per distinct transaction."""
-    txns = _distinct(spark, data_dir, S.KEY, S.TYPE)
+    txns = staged_transactions(spark, data_dir, [S.KEY, S.TYPE])
     encoder = E.fit_category_encoder(txns, S.TYPE, S.TYPE_INDEX, E.FREQUENCY)
     return E.encode_by_frequency(txns, encoder).select(S.KEY, S.TYPE, S.TYPE_INDEX)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree job's seven features as ``array<double>`` beside the label."""
-    txns = _distinct(spark, data_dir, S.KEY, S.TYPE, *S.MONEY_COLUMNS, S.FLAG, S.LABEL)
+    txns = staged_transactions(spark, data_dir, [S.KEY, S.TYPE, *S.MONEY_COLUMNS, S.FLAG, S.LABEL])
     encoder = E.fit_category_encoder(txns, S.TYPE, S.TYPE_INDEX, E.FREQUENCY)
     coded = E.encode_by_frequency(txns, encoder)
     eligible = coded.where(complete_features(coded))
