@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from fraudlens.plans import monitoring, preparation, profiling, rule_evaluation, streams, tree_job
+from fraudlens.plans import accounts, monitoring, preparation, profiling, rule_evaluation, streams, tree_job
 
 CASES = {
     "row_count": (profiling.row_count, profiling.ROW_COUNT_SQL),
@@ -47,6 +47,7 @@ CASES = {
     "split_class_counts": (preparation.split_class_counts, preparation.SPLIT_CLASS_COUNTS_SQL),
     "class_distribution": (tree_job.class_distribution, tree_job.CLASS_DISTRIBUTION_SQL),
     "fraud_receiving_accounts": (monitoring.fraud_receiving_accounts, monitoring.FRAUD_RECEIVING_ACCOUNTS_SQL),
+    "account_history_features": (accounts.account_history_features, accounts.ACCOUNT_HISTORY_FEATURES_SQL),
     "stream_fraud_monitor": (streams.stream_fraud_monitor, streams.STREAM_FRAUD_MONITOR_SQL),
     "stream_type_label_counts": (streams.stream_type_label_counts, streams.STREAM_TYPE_LABEL_COUNTS_SQL),
     "stream_arrival_monitor": (streams.stream_arrival_monitor, streams.STREAM_ARRIVAL_MONITOR_SQL),
