@@ -27,6 +27,7 @@ from fraudlens import schema as S
 from fraudlens.functions.hashing import (
     HASH_RANGE, seeded_hash, seeded_hash_value, train_threshold, unit_draw, unit_draw_value,
 )
+from fraudlens.operators.weights import class_weights
 
 TRAIN, TEST = "train", "test"
 
@@ -79,8 +80,8 @@ def _cumulative_pick(counts: list[tuple[int, int]], k: int) -> tuple[int, int]:
 
 
 def exact_cut(df: DataFrame, key: str = S.KEY, train: float = S.TRAIN_SHARE,
-              seed=S.EXACT_SPLIT_SEED) -> ExactCut:
-    """Find the ``floor(train * n)``-th row in ``(h(seed, key), key)`` order.
+              seed=S.EXACT_SPLIT_SEED, rows: int | None = None) -> ExactCut:
+    """Find the ``floor(train * n)``-th row, or row number ``rows``, in ``(h(seed, key), key)`` order.
 
     ``df`` must hold each key once. Three small jobs: a 2**16-bucket histogram
     of the hash's top bits, a histogram of the full hash inside the one bucket
@@ -94,7 +95,7 @@ def exact_cut(df: DataFrame, key: str = S.KEY, train: float = S.TRAIN_SHARE,
     coarse = [(r["b"], r["c"]) for r in
               hashed.groupBy(F.shiftright("h", shift).alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()]
     n = sum(c for _, c in coarse)
-    k = int(math.floor(train * n))
+    k = int(math.floor(train * n)) if rows is None else rows
     if k <= 0:
         return ExactCut(-1, None, n, 0)
     if k >= n:
@@ -116,6 +117,35 @@ def exact_split(df: DataFrame, key: str = S.KEY, train: float = S.TRAIN_SHARE,
     return df.withColumn(out, cut.expr(key, seed))
 
 
+# ---------------------------------------------------------------- balancing
+
+
+def _balancing_counts(df: DataFrame, label: str) -> tuple[int, int, int]:
+    """The rarer label, its number of rows and that of the other label."""
+    counts = class_weights(df, label).counts
+    rare = min(counts, key=lambda c: (counts[c], -c))
+    return rare, counts[rare], counts[1 - rare]
+
+
+def undersampled(df: DataFrame, label: str = "label", key: str = S.KEY, seed=S.EXACT_SPLIT_SEED) -> DataFrame:
+    """All rows of the rarer label (0 or 1) and exactly as many of the other, drawn by seeded hashes of the key."""
+    rare, few, _ = _balancing_counts(df, label)
+    cut = exact_cut(df.where(F.col(label) != rare), key, seed=seed, rows=few)
+    return df.where((F.col(label) == rare) | (cut.expr(key, seed) == TRAIN))
+
+
+def oversampled(df: DataFrame, label: str = "label", key: str = S.KEY, seed=S.EXACT_SPLIT_SEED) -> DataFrame:
+    """All rows, those of the rarer label (0 or 1) repeated until both have equally many.
+
+    Repeat counts differ by at most one; seeded hashes of the key decide which rows get the extra copy.
+    """
+    rare, few, many = _balancing_counts(df, label)
+    times, rest = divmod(many, few)
+    cut = exact_cut(df.where(F.col(label) == rare), key, seed=seed, rows=rest)
+    copies = F.when(F.col(label) != rare, 1).when(cut.expr(key, seed) == TRAIN, times + 1).otherwise(times)
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
+
+
 # ---------------------------------------------------------------- bags
 
 

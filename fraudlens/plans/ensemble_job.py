@@ -130,11 +130,11 @@ def model_comparison_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_ensemble(spark: SparkSession, data_dir: str, ensemble: str, sampling: str = INDEPENDENT,
-                 parallelism: int = 8) -> tuple[VotingEnsembleModel, PreparedData]:
-    """Fit the named ensemble of ``ensemble_slots`` on the ensemble job's data."""
+                 parallelism: int = 8, data: PreparedData | None = None) -> tuple[VotingEnsembleModel, PreparedData]:
+    """Fit the named ensemble of ``ensemble_slots`` on the ensemble job's data (prepared here unless given)."""
     specs = _specs(spark, data_dir)
     slots = load_slots(tables.ensemble_slots(spark, data_dir), ensemble)
-    data = ensemble_job_data(spark, data_dir)
+    data = data or ensemble_job_data(spark, data_dir)
     estimator = VotingEnsemble(slots, specs, data.feature_names, data.feature_cols, key=S.KEY, seed=S.EXACT_SPLIT_SEED,
                                parallelism=parallelism, sampling=sampling)
     if all(s.bagging and specs[s.model_name].family == "tree" for s in slots):  # they read the rows from their own table
@@ -164,13 +164,13 @@ def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(data.test).select(S.KEY, "label", F.col("prediction").cast("int"))
 
 
-def member_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test metrics of each voting-preset member and of the vote.
+def _member_metrics(spark: SparkSession, data_dir: str, ensemble: str) -> DataFrame:
+    """Test metrics of each member and, as slot -1, of the vote.
 
     Votes are unpivoted with ``posexplode`` and counted per slot in one
     aggregate (partial counts combine map-side, so the shuffle is tiny).
     """
-    model, data = fit_ensemble(spark, data_dir, "voting_preset")
+    model, data = fit_ensemble(spark, data_dir, ensemble)
     voted = model.transform(data.test).select("label", "votes", F.col("prediction").cast("int"))
     names = spark.createDataFrame([(m.slot, m.spec.model_name) for m in model.members] + [(-1, "vote")],
                                   "slot int, model string")
@@ -182,6 +182,16 @@ def member_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("slot", "model", *_COUNTS, *_RATES))
 
 
+def member_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of each voting-preset member and of the vote."""
+    return _member_metrics(spark, data_dir, "voting_preset")
+
+
+def bagged_forest_member_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of each tree of the bagged forest and of the vote."""
+    return _member_metrics(spark, data_dir, "bagged_forest")
+
+
 def _study_row(spark, name: str, model: VotingEnsembleModel, data: PreparedData) -> DataFrame:
     scored = model.transform(data.test)
     return V.metrics(scored).select(F.lit(name).alias("model"), *_COUNTS, *_RATES)
