@@ -158,7 +158,8 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     (smallest and largest place, null without one), base_labels, labels (both
     sorted arrays; labels also holds the templates' labels) and score (1 with a
     phrase, else the best containment, else 0). Null and empty texts have no
-    words. Rows that repeat a doc_id share their template matches.
+    words. Rows that repeat a doc_id share their template matches; rows without
+    a doc_id have phrases only.
     """
     matched = template_matches(docs).groupBy("doc_id").agg(
         F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))

@@ -144,7 +144,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     ``base`` holds the known forms, ``spans`` those and the random strings; rank
     is the place in ``KINDS``. Positions are code points, the end is exclusive.
     Null and empty texts have no spans. Rows that repeat a doc_id share the
-    random strings found under it.
+    random strings found under it; rows without a doc_id have known forms only.
     """
     text = whole("text")
     base = F.array_sort(F.concat(

@@ -343,3 +343,12 @@ def test_null_ids_and_repeated_rows(spark):
     assert exact_dedup.without_copies(docs).count() == 2
     assert substring_dedup.without_repeated_passages(docs).where("n_removed = 40").count() == 3
     assert decontamination.contamination(docs, docs.selectExpr("doc_id AS item_id", "text")).count() == 4
+
+
+def test_rows_without_an_id_keep_known_forms_and_phrases(spark):
+    text = "Under the MIT License. token = abcdef99 q7Rz0LmXw2Tn8VbK4sYd"  # made up for the test
+    rows = spark.createDataFrame([(None, text), (1, text)], "doc_id long, text string")
+    spans = {r.doc_id: (r.base, r.spans) for r in secrets.secret_spans(rows).collect()}
+    assert len(spans[None][0]) == 1 and spans[None][0] == spans[None][1] == spans[1][0]
+    found = {r.doc_id: r for r in licenses.licence_scan(rows).collect()}
+    assert found[None].n_base == found[1].n_base == 1 and "mit" in found[None].base_labels
