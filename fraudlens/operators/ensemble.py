@@ -1,17 +1,17 @@
 """Voting ensembles: independently fitted members, hard majority vote.
 
 ``VotingEnsemble`` is a ``pyspark.ml`` Estimator. Its members are given as
-ensemble slots (slot number, model settings, bagging on or off). Fitting runs
-one distributed MLlib fit per distinct unbagged tree, a few at a time from a
-thread pool (as ``CrossValidator`` does with ``parallelism``), over the same
-input, and all unbagged logistic members in shared passes; identical unbagged
-members are fitted once. With bagging, each slot trains on its own seeded row
-bag and feature subset (Random Patches), and all bagged trees grow together.
+ensemble slots (slot number, model settings, bagging on or off). All bagged or
+class-weighted trees grow together, and all unbagged logistic members are
+fitted in shared passes; other members have their own fits, a few at a time
+from a thread pool (as ``CrossValidator`` does with ``parallelism``). Identical
+unbagged members are fitted once. With bagging, each slot trains on its own
+seeded row bag and feature subset (Random Patches).
 
 ``VotingEnsembleModel`` scores by chaining the members' transforms, each
 emitting only its prediction column, and votes with an array expression:
-scoring is a per-row projection with no shuffle. The bagged trees vote in one
-Arrow function.
+scoring is a per-row projection with no shuffle. The trees grown together
+vote in one Arrow function.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.vote import majority_vote
 from fraudlens.operators.bagged_trees import BaggedTrees, Tree, TreeSettings, fit_bagged_trees
 from fraudlens.operators import models as M
+from fraudlens.operators.forest import ForestModel
 from fraudlens.operators.logistic import PenalisedLogisticModel
 from fraudlens.operators.sampling import (
     bag_columns, bag_fraction, bag_member_expr, original_bag_columns, original_bag_member_expr,
@@ -133,6 +134,14 @@ def fit_logistic_specs(specs: Sequence[ModelSpec], train: DataFrame, feature_col
     return models
 
 
+def fit_weighted_trees(specs: Sequence[ModelSpec], train: DataFrame, weight_col: str = "weight") -> dict[str, ForestModel]:
+    """The class-weighted single trees among ``specs`` by name, grown together on the same rows."""
+    chosen = [s for s in specs if s.family == "tree" and s.class_weighted]
+    trees = [M.TreeOptions(s.impurity or "gini", s.max_depth, s.min_samples_split, weight_col) for s in chosen]
+    grown = M.decision_trees(train, trees, max_bins=max(s.max_bins or 32 for s in chosen)) if chosen else []
+    return {s.model_name: model for s, model in zip(chosen, grown)}
+
+
 @dataclass
 class Member:
     """A fitted ensemble slot."""
@@ -229,7 +238,8 @@ class VotingEnsemble(Estimator):
         return member
 
     def _grown_together(self, plan: _Plan) -> bool:
-        return plan.fraction is not None and bool(plan.features) and self.specs[plan.slot.model_name].family == "tree"
+        spec = self.specs[plan.slot.model_name]
+        return bool(plan.features) and spec.family == "tree" and (plan.fraction is not None or spec.class_weighted)
 
     def _fit_bagged_trees(self, dataset: DataFrame, plans: list[_Plan], total: int,
                           class_weights: tuple[float, float]) -> BaggedTrees:

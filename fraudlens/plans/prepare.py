@@ -64,6 +64,11 @@ class PreparedData:
         """Training rows in a layout that does not depend on the cluster."""
         return self.assembled(placed(self.table.where(F.col("split") == TRAIN), S.KEY))
 
+    @property
+    def train_rows(self) -> DataFrame:
+        """Training rows as they lie, for fits that give the same model in any layout."""
+        return self.assembled(self.table.where(F.col("split") == TRAIN))
+
     @property
     def test(self) -> DataFrame:
         return self.assembled(self.table.where(F.col("split") == TEST))

@@ -40,7 +40,7 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str, num_trees: int = 100) -> DataFrame:
     """Test predictions of an unweighted gini forest (100 trees, depth 20)."""
     data = tree_job_data(spark, data_dir)
-    model = M.random_forest(data.train, num_trees=num_trees, max_depth=20, max_bins=32)
+    model = M.random_forest(data.train_rows, num_trees=num_trees, max_depth=20, max_bins=32)
     return _predict_test(model, data)
 
 
