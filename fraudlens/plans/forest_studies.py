@@ -64,9 +64,5 @@ def account_history_study(spark: SparkSession, data_dir: str) -> DataFrame:
                    feature_names=base.feature_names + HISTORY_FEATURES)
     results = []
     for name, data in ("base", base), ("history", more):
-        train = data.persisted_train()
-        try:
-            results.append(M.evaluate({name: fit_spec(spec, train, weight_col=None)}, data.test))
-        finally:
-            train.unpersist()
+        results.append(M.evaluate({name: fit_spec(spec, data.train_rows, weight_col=None)}, data.test))
     return results[0].unionByName(results[1])
