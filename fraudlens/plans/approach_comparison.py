@@ -36,11 +36,7 @@ def _forest(spark: SparkSession, data_dir: str, data: PreparedData):
     encoder = E.fit_category_encoder(txns, S.TYPE, S.TYPE_INDEX, E.FREQUENCY)
     coded = replace(data, table=E.encode_by_frequency(data.table, encoder), encoder=encoder, feature_cols=list(S.TREE_FEATURES),
                     feature_names=S.MONEY_COLUMNS + [S.FLAG, S.TYPE])
-    train = coded.persisted_train()
-    try:
-        return fit_spec(load_model_specs(tables.model_specs(spark, data_dir))["forest_50"], train, weight_col=None), coded
-    finally:
-        train.unpersist()
+    return fit_spec(load_model_specs(tables.model_specs(spark, data_dir))["forest_50"], coded.train_rows, weight_col=None), coded
 
 
 def approach_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
