@@ -17,7 +17,7 @@ from fraudlens import schema as S
 from fraudlens.operators import evaluation as V
 from fraudlens.operators import models as M
 from fraudlens.operators import profile as P
-from fraudlens.operators.ensemble import fit_spec, load_model_specs
+from fraudlens.operators.ensemble import ModelSpec, fit_spec, load_model_specs
 from fraudlens.operators.sampling import TEST
 from fraudlens.plans.prepare import PreparedData, tree_job_data
 from fraudlens.sources import tables
@@ -67,6 +67,10 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.class_distribution(test, S.LABEL)
 
 
+def _fitted(spec: ModelSpec, data: PreparedData):
+    return fit_spec(spec, data.train_rows if spec.family == "forest" else data.train, weight_col=None)
+
+
 def _evaluate(name: str, model, data: PreparedData) -> dict:
     row = V.metrics(_predict_test(model, data)).first().asDict()
     return {"model": name, **row}
@@ -86,11 +90,7 @@ def tree_and_forest_study(spark: SparkSession, data_dir: str,
     data.encoder.save(encoder_path)
     counts = {row["label"]: row["n"] for row in test_label_counts(data).orderBy("label").collect()}
     print(f"test rows per label: {counts}; type encoder: {encoder_path}")
-    train = data.persisted_train()
-    try:
-        rows = [_evaluate(name, fit_spec(specs[name], train, weight_col=None), data) for name in models]
-    finally:
-        train.unpersist()
+    rows = [_evaluate(name, _fitted(specs[name], data), data) for name in models]
     return spark.createDataFrame([tuple(r[c] for c in _COLS) for r in rows], METRICS_SCHEMA)
 
 
