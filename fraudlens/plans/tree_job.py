@@ -107,15 +107,10 @@ def compare_models(spark: SparkSession, data_dir: str,
     """Fit, score and evaluate each model with its wall time in seconds."""
     specs = load_model_specs(tables.model_specs(spark, data_dir))
     data = tree_job_data(spark, data_dir)
-    train = data.persisted_train()
     rows = []
-    try:
-        train.count()
-        for name in models:
-            start = time.perf_counter()
-            result = _evaluate(name, fit_spec(specs[name], train, weight_col=None), data)
-            result["seconds"] = time.perf_counter() - start
-            rows.append(tuple(result[c] for c in _COLS + ["seconds"]))
-    finally:
-        train.unpersist()
+    for name in models:
+        start = time.perf_counter()
+        result = _evaluate(name, _fitted(specs[name], data), data)
+        result["seconds"] = time.perf_counter() - start
+        rows.append(tuple(result[c] for c in _COLS + ["seconds"]))
     return spark.createDataFrame(rows, METRICS_SCHEMA + ", seconds double")
