@@ -25,11 +25,7 @@ def fitted_forest(spark: SparkSession, data_dir: str):
     """The forest as the tree job fits it, and that job's data."""
     spec = load_model_specs(tables.model_specs(spark, data_dir))[FOREST]
     data = tree_job_data(spark, data_dir)
-    train = data.persisted_train()
-    try:
-        return fit_spec(spec, train, weight_col=None), data
-    finally:
-        train.unpersist()
+    return fit_spec(spec, data.train_rows, weight_col=None), data
 
 
 def score_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
