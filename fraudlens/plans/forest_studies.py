@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from fraudlens.plans.accounts import account_history_features
 from fraudlens.plans.forest_reports import FOREST
 from fraudlens.plans.prepare import PreparedData, tree_job_data
 from fraudlens.sources import tables
-from fraudlens.storage import placed, stage
+from fraudlens.storage import stage
 
 
 def _forest(spark: SparkSession, data_dir: str) -> ModelSpec:
@@ -40,12 +39,9 @@ def imbalance_study(data: PreparedData, spec: ModelSpec) -> DataFrame:
     }
     models, sizes = {}, []
     for name, chosen in techniques.items():
-        train = data.assembled(placed(chosen, S.KEY)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            sizes.append((name, *train.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()))
-            models[name] = fit_spec(replace(spec, class_weighted=name == "weights"), train)
-        finally:
-            train.unpersist()
+        train = data.assembled(chosen)
+        sizes.append((name, *train.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()))
+        models[name] = fit_spec(replace(spec, class_weighted=name == "weights"), train)
     fitted_on = spark.createDataFrame(sizes, "technique string, train_rows bigint, train_fraud bigint")
     found = M.evaluate(models, data.test).withColumnRenamed("model", "technique")
     return fitted_on.join(found, "technique").select(*fitted_on.columns, *S.METRIC_COLUMNS)
