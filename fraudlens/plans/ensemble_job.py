@@ -6,8 +6,8 @@ first feature), rows with a missing money value left out, exact split
 rows (computed once, never per bag). Model settings come from the
 ``model_specs`` table and ensemble membership from ``ensemble_slots``.
 
-Every fit is a distributed job over the staged training rows; members of an
-ensemble are fitted a few at a time, and bagged trees all together; scoring and voting are per-row
+Every fit is a distributed job over the staged training rows; weighted trees
+grow together, and logistic models share their passes; scoring and voting are per-row
 projections of the test rows.
 """
 
@@ -20,8 +20,8 @@ from fraudlens import schema as S
 from fraudlens.operators import evaluation as V
 from fraudlens.operators import models as M
 from fraudlens.operators.ensemble import (
-    INDEPENDENT, ORIGINAL, VotingEnsemble, VotingEnsembleModel, fit_logistic_specs, fit_spec, load_model_specs,
-    load_slots,
+    INDEPENDENT, ORIGINAL, VotingEnsemble, VotingEnsembleModel, fit_logistic_specs, fit_spec, fit_weighted_trees,
+    load_model_specs, load_slots,
 )
 from fraudlens.operators.sampling import TRAIN
 from fraudlens.plans.prepare import PreparedData, ensemble_job_data
@@ -78,15 +78,11 @@ def _fit_and_evaluate(spark, data: PreparedData, specs, names, parallelism: int
     """Fit each named spec alone on all training rows and evaluate it on the test rows."""
     from concurrent.futures import ThreadPoolExecutor
 
-    train = data.persisted_train()
-
-    try:
-        models = fit_logistic_specs([specs[n] for n in names], train, data.feature_cols)
-        alone = [n for n in names if n not in models]
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            models |= zip(alone, pool.map(lambda name: fit_spec(specs[name], train), alone))
-    finally:
-        train.unpersist()
+    chosen, train = [specs[n] for n in names], data.train_rows
+    models = fit_weighted_trees(chosen, train) | fit_logistic_specs(chosen, data.train, data.feature_cols)
+    alone = [n for n in names if n not in models]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        models |= zip(alone, pool.map(lambda n: fit_spec(specs[n], train if specs[n].family == "forest" else data.train), alone))
     return {row["model"]: {**row.asDict(), "model": models[row["model"]]} for row in M.evaluate(models, data.test).collect()}
 
 
