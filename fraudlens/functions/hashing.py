@@ -9,6 +9,7 @@ and the same number can be computed outside Spark (SQL engines, Python).
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +17,20 @@ from pyspark.sql import functions as F
 HASH_RANGE = 1 << 32
 
 
+def _digits(seed, key: Column | str) -> Column:
+    key_col = F.col(key) if isinstance(key, str) else key
+    return F.md5(F.concat(F.lit(f"{seed}:"), key_col.cast("string")))
+
+
 def seeded_hash(seed, key: Column | str) -> Column:
     """``h(seed, key)`` as a BIGINT in ``[0, 2**32)``."""
-    key_col = F.col(key) if isinstance(key, str) else key
-    text = F.concat(F.lit(f"{seed}:"), key_col.cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(_digits(seed, key), 1, 8), 16, 10).cast("bigint")
+
+
+def drawn_below(seed, key: Column | str, share: float) -> Column:
+    """``unit_draw(seed, key) < share`` by comparing hex digits, which is cheaper where each row has many draws."""
+    limit = math.ceil(share * HASH_RANGE)
+    return _digits(seed, key) >= "0" if limit >= HASH_RANGE else _digits(seed, key) < F.lit(f"{max(limit, 0):08x}")
 
 
 def unit_draw(seed, key: Column | str) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fraudlens import schema as S
 from fraudlens.functions.hashing import (
-    HASH_RANGE, seeded_hash, seeded_hash_value, train_threshold, unit_draw, unit_draw_value,
+    HASH_RANGE, drawn_below, seeded_hash, seeded_hash_value, train_threshold, unit_draw_value,
 )
 from fraudlens.operators.weights import class_weights
 
@@ -156,7 +156,7 @@ def bag_fraction(slot: int, seed=S.EXACT_SPLIT_SEED, low: float = 0.5, high: flo
 
 def bag_member_expr(slot: int, fraction: float, key: str = S.KEY, seed=S.EXACT_SPLIT_SEED) -> Column:
     """True when the key falls in the slot's bag (independent draw per slot)."""
-    return unit_draw(f"{seed}:bag:{slot}", key) < F.lit(fraction)
+    return drawn_below(f"{seed}:bag:{slot}", key, fraction)
 
 
 def bag_rows(train: DataFrame, slots: Sequence[int], key: str = S.KEY,
@@ -193,7 +193,7 @@ def bag_columns(features: Sequence[str], slot: int, seed=S.EXACT_SPLIT_SEED,
 
 def original_bag_member_expr(fraction: float, key: str = S.KEY, seed=S.EXACT_SPLIT_SEED) -> Column:
     """Nested bags: one shared draw per key, so a smaller bag is inside a larger one."""
-    return unit_draw(f"{seed}:shared-bag", key) < F.lit(fraction)
+    return drawn_below(f"{seed}:shared-bag", key, fraction)
 
 
 def original_bag_columns(features: Sequence[str], label: str, slot: int,

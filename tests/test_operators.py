@@ -7,7 +7,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.functions.hashing import seeded_hash, seeded_hash_value
+from fraudlens.functions.hashing import drawn_below, seeded_hash, seeded_hash_value, unit_draw, unit_draw_value
 from fraudlens.functions.vote import majority_vote
 from fraudlens.operators import encoding as E
 from fraudlens.operators import evaluation as V
@@ -190,3 +190,11 @@ def test_golden_metrics(spark, cells, expected):
 def test_confusion_matrix_all_cells(spark):
     cells = {(r.actual, r.predicted): r.n for r in V.confusion_matrix(_scored(spark, 3, 0, 0, 2)).collect()}
     assert cells == {(0, 0): 3, (0, 1): 0, (1, 0): 0, (1, 1): 2}
+
+
+def test_draws_compared_by_digits_equal_draws_compared_as_numbers(spark):
+    keys = spark.range(2000)
+    exact = unit_draw_value("s", 17)  # a share that one key meets exactly
+    for share in (0.0, 0.25, exact, 0.6180339, 1.0):
+        assert keys.where(drawn_below("s", "id", share) != (unit_draw("s", "id") < share)).count() == 0
+    assert spark.range(1).select(drawn_below("s", F.lit(None), 1.0)).first()[0] is None
