@@ -34,6 +34,7 @@ from fraudlens.operators.logistic import PenalisedLogisticModel
 from fraudlens.operators.sampling import (
     bag_columns, bag_fraction, bag_member_expr, original_bag_columns, original_bag_member_expr,
 )
+from fraudlens.storage import placed
 
 INDEPENDENT = "independent"   # per-slot bags, distinct seeded feature subsets
 ORIGINAL = "original"         # nested bags, with-replacement column draws
@@ -265,10 +266,12 @@ class VotingEnsemble(Estimator):
             trees = self._fit_bagged_trees(dataset, bagged, total, tuple(map(float, found[:2])))
             models, cuts = {p.fit_id: tree for p, tree in zip(bagged, trees.trees)}, trees.cuts
             rows |= {p.fit_id: n for p, n in zip(bagged, trees.sizes)}
+        # the other members' sums and samples follow the layout of the rows
+        laid = placed(dataset, self.key) if counted else dataset
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
-            logistic = pool.submit(fit_logistic_specs, [self.specs[p.slot.model_name] for p in together], dataset,
+            logistic = pool.submit(fit_logistic_specs, [self.specs[p.slot.model_name] for p in together], laid,
                                    self.feature_columns, self.label_col, self.weight_col)
-            alone = {p.fit_id: pool.submit(self._fit_one, dataset, p, rows[p.fit_id])
+            alone = {p.fit_id: pool.submit(self._fit_one, laid, p, rows[p.fit_id])
                      for p in counted if p not in together}
             models |= {p.fit_id: logistic.result()[p.slot.model_name] for p in together}
             fitted = [alone[p.fit_id].result() if p.fit_id in alone else

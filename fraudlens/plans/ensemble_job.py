@@ -133,13 +133,7 @@ def fit_ensemble(spark: SparkSession, data_dir: str, ensemble: str, sampling: st
     data = data or ensemble_job_data(spark, data_dir)
     estimator = VotingEnsemble(slots, specs, data.feature_names, data.feature_cols, key=S.KEY, seed=S.EXACT_SPLIT_SEED,
                                parallelism=parallelism, sampling=sampling)
-    if all(s.bagging and specs[s.model_name].family == "tree" for s in slots):  # they read the rows from their own table
-        return estimator.fit(data.assembled(data.table.where(F.col("split") == TRAIN))), data
-    train = data.persisted_train()
-    try:
-        return estimator.fit(train), data
-    finally:
-        train.unpersist()
+    return estimator.fit(data.train_rows), data
 
 
 def fit_members(spark: SparkSession, data_dir: str) -> DataFrame:
