@@ -17,18 +17,23 @@ def _col(c: Column | str) -> Column:
 
 
 def confusion_aggregates(label: Column | str = "label",
-                         prediction: Column | str = "prediction") -> list[Column]:
+                         prediction: Column | str = "prediction", rows: str | None = None) -> list[Column]:
     """``n, tn, fp, fn, tp`` for a binary label and a 0/1 prediction.
 
     ``n`` counts every evaluated row; a null prediction counts in ``n`` only.
+    ``rows`` names a column with how many rows each one stands for.
     """
     y, p = _col(label), _col(prediction)
+
+    def count(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col(rows))), F.lit(0)) if rows else F.count_if(which)
+
     return [
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((y == 0) & (p == 0)).alias("tn"),
-        F.count_if((y == 0) & (p == 1)).alias("fp"),
-        F.count_if((y == 1) & (p == 0)).alias("fn"),
-        F.count_if((y == 1) & (p == 1)).alias("tp"),
+        count(F.lit(True)).alias("n"),
+        count((y == 0) & (p == 0)).alias("tn"),
+        count((y == 0) & (p == 1)).alias("fp"),
+        count((y == 1) & (p == 0)).alias("fn"),
+        count((y == 1) & (p == 1)).alias("tp"),
     ]
 
 

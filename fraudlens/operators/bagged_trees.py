@@ -68,21 +68,6 @@ class Tree:
     share: np.ndarray = field(default_factory=lambda: np.zeros(1))
     path: np.ndarray = field(default_factory=lambda: np.array([1], np.int64))  # 1, then 2p and 2p + 1 below p
 
-    def leaves(self, rows: np.ndarray) -> np.ndarray:
-        """The node each row of bins ends in."""
-        return self.walk(rows, np.zeros(len(rows), np.int64), np.arange(len(rows)))
-
-    def walk(self, rows: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """The leaf below each ``node`` that its ``row`` ends in."""
-        flat, open_ = rows.ravel(), np.flatnonzero(self.feature[node] >= 0)
-        while len(open_):
-            at = node[open_]
-            x = flat[row[open_] * rows.shape[1] + self.feature[at]]
-            at = self.left[at] + 1 - (self.bins[at, x >> 3] >> (x & 7).astype(np.uint8) & 1)
-            node[open_] = at
-            open_ = open_[self.feature[at] >= 0]
-        return node
-
     def grow(self, node: int, other: Tree) -> None:
         """Put ``other`` in the place of a leaf."""
         shift = len(self.feature) - 1
@@ -93,6 +78,36 @@ class Tree:
             setattr(self, name, np.concatenate([mine, new[1:]]))
 
 
+class Walk:
+    """A tree laid out to lead many rows to their leaves at a time; a leaf leads to itself."""
+
+    def __init__(self, tree: Tree):
+        leaf = tree.feature < 0
+        words = np.ascontiguousarray(np.pad(tree.bins, ((0, 0), (0, -tree.bins.shape[1] % 8)))).view(np.int64)
+        self.inner, self.words, self.left_bins = ~leaf, words.shape[1], np.where(leaf[:, None], 0, words).ravel()
+        self.feature = np.maximum(tree.feature, 0)
+        self.right = np.where(leaf, np.arange(len(leaf)), tree.left + 1).astype(np.int32)
+
+    def leaves(self, columns: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The node that each ``row`` ends in; ``columns`` is as from ``by_feature``."""
+        bins, first = columns.ravel(), self.feature.astype(np.int64) * columns.shape[1]
+        found, at, open_ = np.zeros(len(row), np.int64), np.zeros(len(row), np.int64), np.arange(len(row))
+        while len(open_):
+            for _ in range(3):  # sorting out the rows in leaves costs about as much as a level
+                x = bins.take(first.take(at) + row)
+                goes_left = self.left_bins.take(at if self.words == 1 else at * self.words + (x >> 6)) >> (x & 63) & 1
+                at = self.right.take(at) - goes_left
+            found[open_] = at
+            on = np.flatnonzero(self.inner.take(at))
+            at, row, open_ = at.take(on), row.take(on), open_.take(on)
+        return found
+
+
+def by_feature(rows: np.ndarray) -> np.ndarray:
+    """Features x rows from rows of bins."""
+    return np.ascontiguousarray(rows.T, np.int64)
+
+
 TREE_PARTS = {"feature": np.int16, "left": np.int32, "bins": np.uint8, "share": np.float64}
 
 
@@ -258,50 +273,68 @@ class BaggedTrees:
     cuts: np.ndarray
     sizes: list[int]
 
+    def _finite_cuts(self) -> list[np.ndarray]:
+        return [c[np.isfinite(c)] for c in self.cuts]
+
     def _shares(self):
-        """A function from columns of values to every tree's share of class 1."""
-        first = np.cumsum([0] + [len(t.feature) for t in self.trees])
-        wide = max(t.bins.shape[1] for t in self.trees)
-        all_ = Tree(np.concatenate([t.feature for t in self.trees]),
-                    np.concatenate([t.left + np.int32(at) for t, at in zip(self.trees, first)]),
-                    np.concatenate([np.pad(t.bins, ((0, 0), (0, wide - t.bins.shape[1]))) for t in self.trees]),
-                    np.concatenate([t.share for t in self.trees]), None)
-        cuts, roots = [c[np.isfinite(c)] for c in self.cuts], first[:-1]
-
-        def shares(values: Sequence[pa.Array]) -> np.ndarray:
-            rows = in_bins([v.to_numpy(zero_copy_only=False) for v in values], cuts)
+        """A function from rows of bins to every tree's share of class 1."""
+        walks = [(Walk(t), t.share) for t in self.trees]
+
+        def shares(rows: np.ndarray) -> np.ndarray:
             text = np.ascontiguousarray(rows).view(f"S{rows.shape[1] * rows.itemsize}").ravel()
             _, chosen, of_row = np.unique(text, return_index=True, return_inverse=True)  # equal rows share their leaves
-            rows, out = rows[chosen], np.empty((len(chosen), len(roots)))
-            for at in range(0, len(rows), 1024):
-                part = rows[at:at + 1024]
-                node = all_.walk(part, np.tile(roots, len(part)), np.repeat(np.arange(len(part)), len(roots)))
-                out[at:at + 1024] = all_.share[node].reshape(len(part), -1)
+            columns, out = by_feature(rows[chosen]), np.empty((len(chosen), len(walks)))
+            for i, (walk, share) in enumerate(walks):
+                out[:, i] = share[walk.leaves(columns, np.arange(len(chosen)))]
             return out[of_row]
 
         return shares
 
     def votes(self, columns: Sequence[str | Column]) -> Column:
         """Array with every tree's 0 or 1 for a row."""
-        shares = self._shares()
+        shares, cuts = self._shares(), self._finite_cuts()
 
         @F.arrow_udf("array<int>")
         def vote(*values: pa.Array) -> pa.Array:
-            votes = (shares(values) > 0.5).astype(np.int32)
+            votes = (shares(_values_in_bins(values, cuts)) > 0.5).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(np.arange(len(votes) + 1, dtype=np.int32) * votes.shape[1]), pa.array(votes.ravel()))
 
         return vote(*_doubles(columns))
 
     def mean_share(self, columns: Sequence[str | Column]) -> Column:
         """The trees' mean share of class 1 in a row's leaves."""
-        shares = self._shares()
+        shares, cuts = self._shares(), self._finite_cuts()
 
         @F.arrow_udf("double")
         def mean(*values: pa.Array) -> pa.Array:
-            return pa.array(shares(values).mean(1))
+            return pa.array(shares(_values_in_bins(values, cuts)).mean(1))
 
         return mean(*_doubles(columns))
 
+    def binned(self, columns: Sequence[str | Column]) -> Column:
+        """A row's bins as bytes. Rows with equal bins end in the same leaves of every tree."""
+        cuts = self._finite_cuts()
+
+        @F.arrow_udf("binary")
+        def binned(*values: pa.Array) -> pa.Array:
+            return _binary(_values_in_bins(values, cuts))
+
+        return binned(*_doubles(columns))
+
+    def mean_share_of_bins(self, bins: str) -> Column:
+        """``mean_share`` of rows that are given by their bins, as ``binned`` returns them."""
+        shares, width, kind = self._shares(), len(self.cuts), in_bins([np.zeros(0)] * len(self.cuts), self._finite_cuts()).dtype.type
+
+        @F.arrow_udf("double")
+        def mean(rows: pa.Array) -> pa.Array:
+            return pa.array(shares(np.frombuffer(b"".join(rows.to_pylist()), kind).reshape(-1, width)).mean(1))
+
+        return mean(F.col(bins))
+
+
+def _values_in_bins(values: Sequence[pa.Array], cuts: Sequence[np.ndarray]) -> np.ndarray:
+    return in_bins([v.to_numpy(zero_copy_only=False) for v in values], cuts)
+
 
 def _doubles(columns: Sequence[str | Column]) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).cast("double") for c in columns]
@@ -369,14 +402,15 @@ def _slices(batches: Iterator[pa.RecordBatch], width: int, kind: type) -> Iterat
 def _open_rows(batches: Iterator[pa.RecordBatch], width: int, kind: type, trees: list[Tree],
                open_: dict[int, dict[int, int]]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Yield (tree, bins, labels, counts, open node's number) of the rows that lie in open nodes of a tree, a slice at a time."""
-    numbers = {}
+    numbers, walks = {}, {t: Walk(trees[t]) for t in open_}
     for t, nodes in open_.items():
         numbers[t] = np.full(len(trees[t].feature), -1)
         numbers[t][list(nodes)] = list(nodes.values())
     for rows, label, counts in _slices(batches, width, kind):
+        columns = by_feature(rows)
         for t, number_of in numbers.items():
             inside = np.flatnonzero(counts[:, t])
-            number = number_of[trees[t].leaves(rows[inside])]
+            number = number_of[walks[t].leaves(columns, inside)]
             inside, number = inside[number >= 0], number[number >= 0]
             if len(inside):
                 yield t, rows[inside], label[inside], counts[inside, t], number

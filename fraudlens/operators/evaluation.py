@@ -29,9 +29,12 @@ def confusion_matrix(scored: DataFrame, label: str = "label", prediction: str =
 
 
 def metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
-            by: Sequence[str] = ()) -> DataFrame:
-    """``[by...], n, tn, fp, fn, tp`` and every rate, one row per ``by`` group."""
-    aggs = confusion_aggregates(label, prediction)
+            by: Sequence[str] = (), rows: str | None = None) -> DataFrame:
+    """``[by...], n, tn, fp, fn, tp`` and every rate, one row per ``by`` group.
+
+    ``rows`` names a column with how many rows each one stands for.
+    """
+    aggs = confusion_aggregates(label, prediction, rows)
     counted = scored.groupBy(*by).agg(*aggs) if by else scored.agg(*aggs)
     return counted.select(*by, "n", "tn", "fp", "fn", "tp", *rate_columns())
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.operators.bagged_trees import TREE_PARTS, BaggedTrees, packed, unpacked
@@ -63,11 +65,24 @@ class ForestModel(Model, MLWritable, MLReadable):
         self.probability_col = value
         return self
 
+    def predicted_counts(self, dataset: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Number of rows (``n``) per value of the columns ``by`` and set of bins, with the prediction they share.
+
+        Each such set goes through the trees once, and the more rows a table has, the more of them share one.
+        """
+        values = dataset.select(*by, vector_to_array(self.features_col).alias("_values"))
+        binned = values.select(*by, self.trees.binned(self._entries("_values")).alias("_bins"))
+        counted = binned.groupBy(*by, "_bins").agg(F.count(F.lit(1)).alias("n"))
+        share = self.trees.mean_share_of_bins("_bins")
+        return counted.select(*by, "n", F.when(share > 0.5, 1).otherwise(0).alias(self.prediction_col))
+
+    def _entries(self, values: str) -> list[Column]:
+        return [F.col(values)[i] for i in range(len(self.trees.cuts))]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         values, share = f"__{self.uid}_values", f"__{self.uid}_share"
-        width = len(self.trees.cuts)
         out = dataset.withColumn(values, vector_to_array(self.features_col))
-        out = out.withColumn(share, self.trees.mean_share([F.col(values)[i] for i in range(width)]))
+        out = out.withColumn(share, self.trees.mean_share(self._entries(values)))
         if self.probability_col:
             out = out.withColumn(self.probability_col, array_to_vector(F.array(1 - F.col(share), F.col(share))))
         return out.withColumn(self.prediction_col, F.when(F.col(share) > 0.5, 1.0).otherwise(0.0)).drop(values, share)

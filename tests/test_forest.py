@@ -8,6 +8,7 @@ from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.sql import functions as F
 
 from fraudlens.operators import bagged_trees as B
+from fraudlens.operators import evaluation as V
 from fraudlens.operators import models as M
 from fraudlens.operators.forest import ForestModel
 
@@ -57,3 +58,34 @@ def test_weighted_trees_grown_together_equal_single_ones(rows):
     for option, model in zip(options, M.decision_trees(some, options)):
         alone = M.decision_tree(some, impurity=option.impurity, max_depth=option.max_depth, min_samples_split=option.min_samples_split, weight_col="weight")
         assert _predictions(model, some) == _predictions(alone, some)
+
+
+def test_rows_with_equal_bins_are_predicted_once(spark, rows):
+    forest = M.random_forest(rows, num_trees=9, seed=3)
+    many = rows.crossJoin(spark.range(5))
+    counted = forest.predicted_counts(many, ["kind", "label"])
+    got = {tuple(r[:3]): r[3] for r in counted.groupBy("kind", "label", "prediction").agg(F.sum("n")).collect()}
+    plain = M.score(forest, many, keep=("kind", "label")).groupBy("kind", "label", "prediction").count().collect()
+    assert got == {tuple(r[:3]): r[3] for r in plain}
+    assert counted.count() <= rows.count()
+    assert V.metrics(counted, rows="n").first() == V.metrics(M.score(forest, many)).first()
+
+
+@pytest.mark.parametrize("bins", [32, 64, 200])
+def test_walk_equals_following_each_row(bins):
+    """Also with more bins than fit into one whole number."""
+    rng = np.random.default_rng(bins)
+    values = rng.integers(0, bins, (3000, 3)).astype(np.uint8)
+    label = ((values[:, 0] % 7 < 3) ^ (values[:, 1] > bins // 2)).astype(int)
+    tree = B.grown(values, label, np.ones(3000, int), B.TreeSettings(None, (0, 1, 2)), bins, 12, nominal=[0])
+
+    def leaf(row):
+        node = 0
+        while tree.feature[node] >= 0:
+            x = int(row[tree.feature[node]])
+            node = tree.left[node] + 1 - (tree.bins[node, x >> 3] >> (x & 7) & 1)
+        return node
+
+    chosen = np.arange(0, 3000, 7)
+    assert B.Walk(tree).leaves(B.by_feature(values), chosen).tolist() == [leaf(values[i]) for i in chosen]
+    assert B.Walk(B.Tree()).leaves(B.by_feature(values), chosen).tolist() == [0] * len(chosen)
