@@ -33,7 +33,7 @@ from fraudlens.storage import stage
 SHINGLE_WORDS, PERCENT = 5, 75
 #: Bits of a shingle's hash that pick its count.
 COUNT_BITS = 18
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 #: Up to so many document ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 

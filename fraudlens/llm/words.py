@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 #: Bytes hashed at a time; a longer text is cut, between two words where it can be.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 19
 
 _MASK = 0xFFFFFFFFFFFFFFFF
 _BYTE_BASE = 0x9E3779B97F4A7C13  # 3 mod 8, so powers repeat as late as they can

@@ -6,6 +6,7 @@ import os
 import random
 import sys
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -352,3 +353,16 @@ def test_rows_without_an_id_keep_known_forms_and_phrases(spark):
     assert len(spans[None][0]) == 1 and spans[None][0] == spans[None][1] == spans[1][0]
     found = {r.doc_id: r for r in licenses.licence_scan(rows).collect()}
     assert found[None].n_base == found[1].n_base == 1 and "mit" in found[None].base_labels
+
+
+def test_comparing_texts_takes_little_memory():
+    """Work arrays follow the size of a piece of texts, not that of the batch that a task gets."""
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(250)) for i in range(6000)])
+    ids = pa.array(range(6000), pa.int64())
+    batch = pa.record_batch([ids, ids, texts, texts], ["a", "b", "left_text", "right_text"])
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in jaccard_join._similar(iter([batch]))) == 6000
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
