@@ -9,12 +9,15 @@ hash, and the result does not depend on how good the counts are.
 
 Documents with the same prefix and size form one group, and only groups are
 joined. What is asked for are connected documents, not all pairs, so the join
-runs in two steps. First each group is compared with one neighbour, the first
+runs in three steps. First each group is compared with one neighbour, the first
 group of the shingles they share most often; in a cluster of near copies this
-connects almost everything with one comparison per member. Then the pairs that
-share a prefix shingle but are still apart are expanded to the groups' members,
-filtered by size, by the number of shared prefix shingles and by their places,
-and compared. Pairs inside a connected cluster are never formed.
+mostly connects almost everything with one comparison per member. That neighbour
+can be unlike the rest of its cluster, though. So members that are still apart
+from others with their shingles are compared with a few of these, drawn anew in
+every round, until a round finds hardly any link. Then the pairs that share a
+prefix shingle and are still apart are filtered by size, by the number of shared
+prefix shingles and by their places, and compared. Pairs inside a connected
+cluster are never formed.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ COUNT_BITS = 18
 SLICE_BYTES = 1 << 20
 #: Up to so many document ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Members drawn per shingle and round, most rounds, and the share of linked pairs below which they end.
+DRAWN, ROUNDS, LEAST_FOUND = 4, 8, 0.02
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -168,11 +173,10 @@ def _apart(rows: DataFrame, key: str) -> DataFrame:
         (F.col("a_label") != F.col("b_label")) & (F.col("b_usual") | (F.col("a") < F.col("b"))) & _sizes_fit("a_size", "b_size"))
 
 
-def _by_shingle(shared: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
-    """(shingle, place, node, size, label) of every member of the groups that share a prefix shingle."""
-    return stage(shared.select("shingle", "place", "group").join(
-        _with_labels(members.select("node", "group", "size"), labels), "group"
-    ).select("shingle", "place", "node", "size", "label"), "labelled_shingles")
+def _by_shingle(shared: DataFrame, members: DataFrame) -> DataFrame:
+    """(shingle, place, node, size) of every member of the groups that share a prefix shingle."""
+    return stage(shared.select("shingle", "place", "group").join(members.select("node", "group", "size"), "group").select(
+        "shingle", "place", "node", "size"), "shingles_of_members")
 
 
 def _least_overlap(a: str, b: str) -> Column:
@@ -189,21 +193,51 @@ def _least_shared(a: str, b: str) -> Column:
     return _least_overlap(a, b) - (F.ceil(F.greatest(a, b) * PERCENT / 100) - 1)
 
 
-def _across(by_shingle: DataFrame) -> DataFrame:
-    """Pairs (a, b) that are apart and share one of the shingles with which similar sets have to start.
+def _with_drawn(by_shingle: DataFrame, members: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
+    """Pairs (a, b) of each member and at most ``DRAWN`` others that are apart from it and can be similar.
 
-    Before pairs are formed, each member is asked how many of its shingles any
-    member of a given size holds. Where that is too few for similar sets of these
-    sizes, no pair with a member of that size is formed. For the other sizes only
-    the shingles up to the last place where the first shared one can stand are
-    joined: for sets of equal size a seventh of them, not the quarter that sets
-    of any size need.
+    Of the members with the same shingle, those with the smallest hashes are
+    drawn, so that members with many common shingles mostly meet the same ones.
+    Members of a group have all prefix shingles in common.
+    """
+    rows = _with_labels(
+        by_shingle.select(F.col("shingle").alias("key"), "node", "size", F.lit(1).alias("shared")).union(
+            members.where("several").select("group", "node", "size", "size")), labels)
+    drawn = [F.min_by(F.struct("node", "size", "label"), F.xxhash64("node", F.lit(DRAWN * seed + i))) for i in range(DRAWN)]
+    keys = rows.groupBy("key").agg(F.array(*drawn).alias("drawn"), F.min("label").alias("low"), F.max("label").alias("high"))
+    met = rows.join(keys.where("low < high").select("key", "drawn"), "key").select(
+        "node", "size", "label", "shared", F.posexplode("drawn").alias("draw", "other"))
+    return (
+        met.where((F.col("label") != F.col("other.label")) & _sizes_fit("size", "other.size"))
+        .groupBy("node", "draw", "size", F.col("other.node").alias("b"), F.col("other.size").alias("b_size"))
+        .agg(F.sum("shared").alias("shared")).where(F.col("shared") >= _least_shared("size", "b_size"))
+        .groupBy("node", "draw").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+        .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    )
+
+
+def _hopeful(mixed: DataFrame) -> DataFrame:
+    """(node, size, other) of members that can be similar to one of size ``other``.
+
+    Each member is asked how many of its shingles any member of a given size
+    holds. Where that is too few for similar sets of these sizes, no pair with a
+    member of that size has to be formed.
     """
-    mixed = _mixed(by_shingle, "shingle").select("shingle", "place", "node", "size", "label", "usual")
     offered = mixed.select("shingle", F.col("size").alias("other")).distinct()
-    hopeful = stage(
+    return stage(
         mixed.join(offered, "shingle").where(_sizes_fit("size", "other")).groupBy("node", "size", "other").count()
         .where(F.col("count") >= _least_shared("size", "other")).select("node", "size", "other"), "hopeful_sizes")
+
+
+def _across(by_shingle: DataFrame) -> DataFrame:
+    """Pairs (a, b) that are apart and share one of the shingles with which similar sets have to start.
+
+    Only the shingles up to the last place where the first shared one can stand
+    are joined: for sets of equal size a seventh of them, not the quarter that
+    sets of any size need.
+    """
+    mixed = _mixed(by_shingle, "shingle").select("shingle", "place", "node", "size", "label", "usual")
+    hopeful = _hopeful(mixed)
     rows = stage(
         mixed.join(hopeful, ["node", "size"]).where(F.col("place") <= F.col("size") - _least_overlap("size", "other")),
         "hopeful_shingles")
@@ -235,7 +269,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # one member for each distinct set, one group for each prefix and size
     members = stage(
         filled.groupBy("prefix_id", "size", "set").agg(F.min("doc_id").alias("node"))
-        .withColumn("group", F.min("node").over(Window.partitionBy("prefix_id", "size"))), "members")
+        .withColumn("group", F.min("node").over(Window.partitionBy("prefix_id", "size")))
+        .withColumn("several", F.max("node").over(Window.partitionBy("prefix_id", "size")) > F.col("group")), "members")
     groups = filled.groupBy("prefix_id", "size").agg(F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
     shared_by = Window.partitionBy("shingle").orderBy("group")
     shared = stage(
@@ -248,13 +283,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.max_by("first", F.struct("count", "first")).alias("b"))
     stars = nearest.select(F.col("group").alias("a"), "b").union(
         members.where("node != group").select("node", "group"))
-    near_links = stage(linked(docs, stars), "near_links")
-    near = components(near_links)
-    by_shingle = _by_shingle(shared, members, near)
+    links = stage(linked(docs, stars), "near_links")
+    labels, by_shingle = components(links), _by_shingle(shared, members)
+    hopeful = _hopeful(_mixed(_with_labels(by_shingle, labels), "shingle")).select("node").distinct()
+    by_shingle = stage(by_shingle.join(small(hopeful, BROADCAST_IDS), "node", "left_semi"), "shingles_of_hopeful")
+    for seed in range(ROUNDS):
+        pairs = stage(_with_drawn(by_shingle, members, labels, seed), "drawn_pairs")
+        found = stage(linked(docs, pairs), "drawn_links")
+        asked, new = pairs.count(), found.count()
+        if new:
+            links = links.union(found)
+            labels = components(links)
+        if new <= LEAST_FOUND * asked:
+            break
     # members of a group have its prefix, so they share all its shingles
-    in_groups = _apart(_with_labels(members.select("node", "group", "size"), near), "group").select("a", "b")
-    across = _across(by_shingle)
-    links = near_links.union(linked(docs, across.union(in_groups)))
+    in_groups = _apart(_with_labels(members.select("node", "group", "size"), labels), "group").select("a", "b")
+    across = _across(_with_labels(by_shingle, labels))
+    links = links.union(linked(docs, across.union(in_groups)))
     final = components(links)
 
     named = members.select("prefix_id", "size", "set", "node")

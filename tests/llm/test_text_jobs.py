@@ -122,6 +122,24 @@ def test_similar_documents(table, docs):
     assert want[2][1] == 0
 
 
+def test_near_copies_whose_first_neighbour_is_unlike_them(spark, monkeypatch):
+    """Document 0 shares a passage with all near copies but is similar to none, which must not lead to all pairs."""
+    base = [f"w{i}" for i in range(200)]  # words made up for this test
+    rows = [(0, " ".join(base[:120]))]
+    rows += [(i, " ".join([*base[:140 + i % 50], f"own{i}", *base[141 + i % 50:]])) for i in range(1, 81)]
+    rows += [(i, " ".join([*base[120:], *(f"x{i}_{n}" for n in range(300))])) for i in range(81, 111)]
+    compared, linked = [], jaccard_join.linked
+
+    def counted(docs, pairs):
+        compared.append(pairs.distinct().count())
+        return linked(docs, pairs)
+
+    monkeypatch.setattr(jaccard_join, "linked", counted)
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert _by_id(got, "n_shingles", "component_id") == plain.jaccard_components(rows)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_near_copies_with_many_changes(spark):
     """Copies around the threshold: some link only through a third one, some with none."""
     rng, rows = random.Random(11), []
