@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens import schema as S
+from fraudlens.functions.vote import majority_vote
 from fraudlens.operators import evaluation as V
 from fraudlens.operators import models as M
 from fraudlens.operators.ensemble import (
@@ -26,6 +27,7 @@ from fraudlens.operators.ensemble import (
 from fraudlens.operators.sampling import TRAIN
 from fraudlens.plans.prepare import PreparedData, ensemble_job_data
 from fraudlens.sources import tables
+from fraudlens.storage import stage
 
 COUNTS_RATES_SCHEMA = ("n bigint, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, "
                   "precision double, recall double, specificity double, f1 double, fpr double, tpr double")
@@ -157,16 +159,18 @@ def voting_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 def _member_metrics(spark: SparkSession, data_dir: str, ensemble: str) -> DataFrame:
     """Test metrics of each member and, as slot -1, of the vote.
 
-    Votes are unpivoted with ``posexplode`` and counted per slot in one
-    aggregate (partial counts combine map-side, so the shuffle is tiny).
+    Test rows are counted per label and array of votes first, which needs one
+    pass through the members. These arrays are few, as members mostly agree;
+    only they are voted on and unpivoted.
     """
     model, data = fit_ensemble(spark, data_dir, ensemble)
-    voted = model.transform(data.test).select("label", "votes", F.col("prediction").cast("int"))
+    counted = stage(model.with_votes(data.test).groupBy("label", "votes").agg(F.count(F.lit(1)).alias("rows")), "counted_votes")
     names = spark.createDataFrame([(m.slot, m.spec.model_name) for m in model.members] + [(-1, "vote")],
                                   "slot int, model string")
-    per_slot = voted.select("label", F.posexplode("votes").alias("slot", "p"))
-    slot_metrics = V.metrics(per_slot, "label", "p", by=["slot"])
-    vote_metrics = V.metrics(voted, "label", "prediction").select(F.lit(-1).alias("slot"), "*")
+    per_slot = counted.select("label", "rows", F.posexplode("votes").alias("slot", "p"))
+    slot_metrics = V.metrics(per_slot, "label", "p", by=["slot"], rows="rows")
+    voted = counted.withColumn("prediction", majority_vote("votes"))
+    vote_metrics = V.metrics(voted, "label", "prediction", rows="rows").select(F.lit(-1).alias("slot"), "*")
     both = slot_metrics.unionByName(vote_metrics)
     return (both.join(F.broadcast(names), "slot")
             .select("slot", "model", *_COUNTS, *_RATES))

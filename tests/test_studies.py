@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlens.operators import sampling
+from fraudlens.operators.ensemble import Member, ModelSpec, VotingEnsembleModel
 from fraudlens.plans import approach_comparison, ensemble_job, forest_studies, tree_job
 
 
@@ -54,3 +57,21 @@ def test_approaches_agree_with_their_own_studies(spark, sf0001):
     assert _counts(members[-1]) == _counts(vote) == (sum(r.n for r in rows), cell(0, 0), cell(0, 1), cell(1, 0), cell(1, 1))
     for wrong in "fp", "fn":
         assert 25 * vote[wrong] <= sum(r[wrong] for slot, r in members.items() if slot >= 0)
+
+
+def test_member_report_scores_each_test_row_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def label(n):
+        seen.add(1)
+        return int(n % 4 == 0)
+
+    rows = spark.range(200).select(label("id").alias("label"))
+    members = [Member(slot, ModelSpec(f"m{slot}", "tree"), [], None, 0, slot, constant=c) for slot, c in enumerate([1, 0, 1])]
+    fitted = VotingEnsembleModel(members, []), SimpleNamespace(test=rows)
+    monkeypatch.setattr(ensemble_job, "fit_ensemble", lambda *_: fitted)
+    got = {r.slot: (r.model, r.n, r.tn, r.fp, r.fn, r.tp) for r in ensemble_job.member_metrics(spark, "").collect()}
+    always, never = (200, 0, 150, 0, 50), (200, 150, 0, 50, 0)
+    assert got == {0: ("m0", *always), 1: ("m1", *never), 2: ("m2", *always), -1: ("vote", *always)}
+    assert seen.value == 200
