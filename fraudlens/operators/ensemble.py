@@ -213,12 +213,12 @@ class VotingEnsemble(Estimator):
             plans.append(plan)
         return plans
 
-    def _in_bag(self, plan: _Plan) -> Column:
+    def _in_bag(self, plan: _Plan, in_batches: bool = False) -> Column:
         if plan.fraction is None:
             return F.lit(True)
         if self.sampling == ORIGINAL:
             return original_bag_member_expr(plan.fraction, self.key, self.seed)
-        return bag_member_expr(plan.slot.slot, plan.fraction, self.key, self.seed)
+        return bag_member_expr(plan.slot.slot, plan.fraction, self.key, self.seed, in_batches)
 
     def _fit_one(self, train: DataFrame, plan: _Plan, n_rows: int) -> Member:
         spec = self.specs[plan.slot.model_name]
@@ -248,7 +248,7 @@ class VotingEnsemble(Estimator):
         for p in plans:
             spec = self.specs[p.slot.model_name]
             settings.append(TreeSettings(
-                self._in_bag(p), tuple(self.feature_names.index(f) for f in p.features), spec.impurity or "gini",
+                self._in_bag(p, in_batches=True), tuple(self.feature_names.index(f) for f in p.features), spec.impurity or "gini",
                 M.tree_depth(spec.max_depth), spec.min_samples_split or 2, class_weights if spec.class_weighted else (1.0, 1.0)))
         return fit_bagged_trees(dataset, self.feature_columns, settings, total, self.key, self.label_col,
                                 max([self.specs[p.slot.model_name].max_bins or 32 for p in plans]))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fraudlens import schema as S
 from fraudlens.functions.hashing import (
-    HASH_RANGE, drawn_below, seeded_hash, seeded_hash_value, train_threshold, unit_draw_value,
+    HASH_RANGE, drawn_below, drawn_below_in_batches, seeded_hash, seeded_hash_value, train_threshold, unit_draw_value,
 )
 from fraudlens.operators.weights import class_weights
 
@@ -154,9 +154,9 @@ def bag_fraction(slot: int, seed=S.EXACT_SPLIT_SEED, low: float = 0.5, high: flo
     return low + (high - low) * unit_draw_value(f"{seed}:fraction", slot)
 
 
-def bag_member_expr(slot: int, fraction: float, key: str = S.KEY, seed=S.EXACT_SPLIT_SEED) -> Column:
-    """True when the key falls in the slot's bag (independent draw per slot)."""
-    return drawn_below(f"{seed}:bag:{slot}", key, fraction)
+def bag_member_expr(slot: int, fraction: float, key: str = S.KEY, seed=S.EXACT_SPLIT_SEED, in_batches: bool = False) -> Column:
+    """True when the key falls in the slot's bag (independent draw per slot); ``in_batches`` suits many slots at a time."""
+    return (drawn_below_in_batches if in_batches else drawn_below)(f"{seed}:bag:{slot}", key, fraction)
 
 
 def bag_rows(train: DataFrame, slots: Sequence[int], key: str = S.KEY,

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fraudlens.functions.hashing import drawn_below, drawn_below_in_batches
 from fraudlens.operators import sampling
 from fraudlens.operators.ensemble import Member, ModelSpec, VotingEnsembleModel
 from fraudlens.plans import approach_comparison, ensemble_job, forest_studies, tree_job
@@ -75,3 +76,10 @@ def test_member_report_scores_each_test_row_once(spark, monkeypatch):
     always, never = (200, 0, 150, 0, 50), (200, 150, 0, 50, 0)
     assert got == {0: ("m0", *always), 1: ("m1", *never), 2: ("m2", *always), -1: ("vote", *always)}
     assert seen.value == 200
+
+
+def test_draws_in_batches_are_the_same(spark):
+    keys = spark.createDataFrame([(k,) for k in [None, "", "é", *map(str, range(-50, 2000, 7)), *("7" * n for n in range(1, 130))]], "k string")
+    for seed, share in (("42:bag:7", 0.6), ("x", 0.0), (3, 1.0), ("long" * 20, 0.5)):
+        rows = keys.select(drawn_below(seed, "k", share).alias("one"), drawn_below_in_batches(seed, "k", share).alias("many")).collect()
+        assert [r.one for r in rows] == [r.many for r in rows]
