@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
 
-from fraudlens.llm.text import small
+from fraudlens.llm.text import batches_of, small
 from fraudlens.llm.words import WHITE_SPACE, mix, slices, window_hashes, word_hashes
 from fraudlens.sources.tables import read_table
 from fraudlens.storage import stage
@@ -37,6 +37,8 @@ SHINGLE_WORDS, PERCENT = 5, 75
 #: Bits of a shingle's hash that pick its count.
 COUNT_BITS = 18
 SLICE_BYTES = 1 << 20
+#: Pairs of texts sent to Python at a time.
+PAIRS_TOGETHER = 500
 #: Up to so many document ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: Members drawn per shingle and round, most rounds, and the share of linked pairs below which they end.
@@ -109,13 +111,15 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) of document ids whose texts are similar enough."""
+    """Those of the pairs (a, b) of document ids whose texts are similar enough, written and read back."""
     pairs = stage(pairs.distinct(), "candidate_pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     texts = stage(docs.select("doc_id", "text").join(small(ids, BROADCAST_IDS), "doc_id"), "candidate_texts")
     side = lambda key, name: texts.select(F.col("doc_id").alias(key), F.col("text").alias(name))
     both = pairs.join(side("a", "left_text"), "a").join(side("b", "right_text"), "b")
-    return both.select("a", "b", "left_text", "right_text").mapInArrow(_similar, "a long, b long")
+    found = both.select("a", "b", "left_text", "right_text").mapInArrow(_similar, "a long, b long")
+    with batches_of(PAIRS_TOGETHER, docs.sparkSession):
+        return stage(found, "links")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -283,13 +287,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.max_by("first", F.struct("count", "first")).alias("b"))
     stars = nearest.select(F.col("group").alias("a"), "b").union(
         members.where("node != group").select("node", "group"))
-    links = stage(linked(docs, stars), "near_links")
+    links = linked(docs, stars)
     labels, by_shingle = components(links), _by_shingle(shared, members)
     hopeful = _hopeful(_mixed(_with_labels(by_shingle, labels), "shingle")).select("node").distinct()
     by_shingle = stage(by_shingle.join(small(hopeful, BROADCAST_IDS), "node", "left_semi"), "shingles_of_hopeful")
     for seed in range(ROUNDS):
         pairs = stage(_with_drawn(by_shingle, members, labels, seed), "drawn_pairs")
-        found = stage(linked(docs, pairs), "drawn_links")
+        found = linked(docs, pairs)
         asked, new = pairs.count(), found.count()
         if new:
             links = links.union(found)

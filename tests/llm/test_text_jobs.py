@@ -140,6 +140,23 @@ def test_near_copies_whose_first_neighbour_is_unlike_them(spark, monkeypatch):
     assert sum(compared) < 10 * len(rows)
 
 
+def test_pairs_of_texts_are_compared_a_few_at_a_time(spark, monkeypatch):
+    """Made-up equal texts; the comparison may not get more pairs at once than it has memory for."""
+    compare, name = jaccard_join._similar, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def few(batches):
+        for batch in batches:
+            assert batch.num_rows <= 3
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(jaccard_join, "PAIRS_TOGETHER", 3)
+    monkeypatch.setattr(jaccard_join, "_similar", few)
+    before = spark.conf.get(name)
+    docs = spark.createDataFrame([(i, "one two three four five six") for i in range(40)], "doc_id long, text string")
+    pairs = spark.createDataFrame([(0, i) for i in range(1, 40)], "a long, b long")
+    assert jaccard_join.linked(docs, pairs).count() == 39 and spark.conf.get(name) == before
+
+
 def test_near_copies_with_many_changes(spark):
     """Copies around the threshold: some link only through a third one, some with none."""
     rng, rows = random.Random(11), []
