@@ -104,5 +104,5 @@ def ensemble_job_data(spark: SparkSession, data_dir: str, seed=S.EXACT_SPLIT_SEE
     cut = exact_cut(coded, S.KEY, train, seed)
     split = coded.withColumn("split", cut.expr(S.KEY, seed)).withColumnRenamed(S.LABEL, "label")
     weights = class_weights(split.where(F.col("split") == TRAIN), "label")
-    table = with_class_weights(split, weights, "label")
+    table = stage(with_class_weights(split, weights, "label"), "model_table", folder)  # fits read it dozens of times
     return PreparedData(table, encoder, list(S.ENSEMBLE_FEATURES), list(S.FEATURE_SOURCES), weights, folder)
