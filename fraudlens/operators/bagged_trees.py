@@ -7,7 +7,8 @@ has, the more of them are equal. All trees share every pass over these distinct
 A pass counts, for each open node of every tree, the rows per feature, bin and class; Spark adds
 the counts up and the best split of each node follows from them. A node whose distinct rows fit
 into one task is sent there and grown to its end, so the number of passes follows from the depth
-at which nodes get that small, not from the number of trees.
+at which nodes get that small, not from the number of trees. A tree on few features is grown from
+a count of each combination of their bins instead, which takes one pass however many rows there are.
 
 Counts are whole numbers, and bags, bootstraps, feature draws and cut points come from hashes and
 seeds, so the same rows give the same trees on any cluster and in any order.
@@ -15,6 +16,7 @@ seeds, so the same rows give the same trees on any cluster and in any order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -28,6 +30,8 @@ from fraudlens.storage import stage
 
 #: A node with at most so many distinct rows is grown by one task.
 TASK_ROWS = 500_000
+#: Most combinations of bins and label that are counted for a tree on few features.
+COMBINATIONS = 1 << 19
 #: Rows, drawn by a hash of their key, that the cut points are taken from.
 CUT_ROWS = 100_000
 #: Distinct rows counted at a time, and open nodes split at a time.
@@ -416,6 +420,21 @@ def _open_rows(batches: Iterator[pa.RecordBatch], width: int, kind: type, trees:
                 yield t, rows[inside], label[inside], counts[inside, t], number
 
 
+def _combinations(table: DataFrame, shapes: Mapping[int, tuple[int, ...]], settings: Sequence[TreeSettings], width: int, kind: type) -> DataFrame:
+    """(tree, cell, rows): how many rows each tree has per combination of its features' bins and the label."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {t: np.zeros(np.prod(shape), np.int64) for t, shape in shapes.items()}
+        for rows, label, counts in _slices(batches, width, kind):
+            for t, total in totals.items():
+                cell = np.ravel_multi_index((*rows[:, settings[t].features].T.astype(np.int64), label), shapes[t])
+                np.add.at(total, cell, counts[:, t].astype(np.int64))
+        for t, total in totals.items():
+            cell = np.flatnonzero(total)
+            yield pa.record_batch([np.full(len(cell), t), cell, total[cell]], ["tree", "cell", "rows"])
+
+    return table.mapInArrow(count, "tree long, cell long, rows long").groupBy("tree", "cell").agg(F.sum("rows").alias("rows"))
+
+
 def fit_bagged_trees(rows: DataFrame, columns: Sequence[str | Column], settings: Sequence[TreeSettings], total: int, key: str | Column,
                      label: str = "label", bins: int = 32, bootstrap: int | None = None,
                      nominal: Mapping[int, int] | None = None) -> BaggedTrees:
@@ -447,6 +466,9 @@ def fit_bagged_trees(rows: DataFrame, columns: Sequence[str | Column], settings:
         F.sum("rows").alias("n"), F.sum("distinct").alias("d")).collect()}
     # open nodes as (tree, node, levels left), with their distinct rows
     open_ = {(t, 0, s.max_depth): sizes[t][1] for t, s in enumerate(settings) if t in sizes and sizes[t][0]}
+    shapes = {t: (*[len(found[f]) + 1 for f in settings[t].features], 2) for t, _, _ in open_}
+    shapes = {t: shape for t, shape in shapes.items() if math.prod(shape) <= min(COMBINATIONS, sizes[t][1])}
+    open_ = {k: n for k, n in open_.items() if k[0] not in shapes}
     small = {}
 
     def numbered(nodes: Sequence[tuple]) -> dict[int, dict[int, int]]:
@@ -520,12 +542,27 @@ def fit_bagged_trees(rows: DataFrame, columns: Sequence[str | Column], settings:
         tree = grown(x.reshape(-1, width), y, n, settings[t], bins, levels, paths[node], list(nominal))
         return pa.table({"node": [node], **{name: pa.array([p], pa.binary()) for name, p in zip(TREE_PARTS, packed(tree))}})
 
+    def from_combinations(key: tuple, part: pa.Table) -> pa.Table:
+        t = key[0].as_py()
+        *x, label = np.unravel_index(part["cell"].to_numpy(), shapes[t])
+        rows_ = np.zeros((len(label), width), kind)
+        rows_[:, settings[t].features] = np.column_stack(x)
+        tree = grown(rows_, label, part["rows"].to_numpy(), settings[t], bins, settings[t].max_depth, nominal=list(nominal))
+        return pa.table({"tree": [t], **{name: pa.array([p], pa.binary()) for name, p in zip(TREE_PARTS, packed(tree))}})
+
+    def put(t: int, node: int, row: Mapping) -> None:
+        other = unpacked([row[n] for n in TREE_PARTS])
+        if trees[t].bins.shape[1] < other.bins.shape[1]:
+            trees[t].bins = np.zeros((len(trees[t].feature), other.bins.shape[1]), np.uint8)
+        trees[t].grow(node, other)
+
+    parts = "".join(f", {n} binary" for n in TREE_PARTS)
     if ends:
         sent = table.mapInArrow(send, "node long, bins binary, label binary, rows binary").repartition(min(len(ends), 2000), "node")
-        for row in sent.groupBy("node").applyInArrow(finish, "node long" + "".join(f", {n} binary" for n in TREE_PARTS)).collect():
-            t, node, _ = ends[row["node"]]
-            other = unpacked([row[n] for n in TREE_PARTS])
-            if trees[t].bins.shape[1] < other.bins.shape[1]:
-                trees[t].bins = np.zeros((len(trees[t].feature), other.bins.shape[1]), np.uint8)
-            trees[t].grow(node, other)
+        for row in sent.groupBy("node").applyInArrow(finish, "node long" + parts).collect():
+            put(*ends[row["node"]][:2], row)
+    if shapes:
+        cells = _combinations(table, shapes, settings, width, kind).repartition(len(shapes), "tree")
+        for row in cells.groupBy("tree").applyInArrow(from_combinations, "tree long" + parts).collect():
+            put(row["tree"], 0, row)
     return BaggedTrees(trees, cuts, [int(sizes[t][0]) if t in sizes else 0 for t in range(len(trees))])

@@ -32,7 +32,7 @@ from fraudlens.operators import models as M
 from fraudlens.operators.forest import ForestModel
 from fraudlens.operators.logistic import PenalisedLogisticModel
 from fraudlens.operators.sampling import (
-    bag_columns, bag_fraction, bag_member_expr, original_bag_columns, original_bag_member_expr,
+    bag_columns, bag_fraction, bag_member_expr, original_bag_columns, original_bag_draw, original_bag_member_expr,
 )
 from fraudlens.storage import placed
 
@@ -244,11 +244,14 @@ class VotingEnsemble(Estimator):
 
     def _fit_bagged_trees(self, dataset: DataFrame, plans: list[_Plan], total: int,
                           class_weights: tuple[float, float]) -> BaggedTrees:
-        settings = []
+        settings, nested = [], self.sampling == ORIGINAL
+        if nested:  # one draw per row for all bags
+            dataset = dataset.withColumn("__bag_draw", original_bag_draw(self.key, self.seed))
         for p in plans:
             spec = self.specs[p.slot.model_name]
+            bag = F.col("__bag_draw") < p.fraction if nested and p.fraction is not None else self._in_bag(p, in_batches=True)
             settings.append(TreeSettings(
-                self._in_bag(p, in_batches=True), tuple(self.feature_names.index(f) for f in p.features), spec.impurity or "gini",
+                bag, tuple(self.feature_names.index(f) for f in p.features), spec.impurity or "gini",
                 M.tree_depth(spec.max_depth), spec.min_samples_split or 2, class_weights if spec.class_weighted else (1.0, 1.0)))
         return fit_bagged_trees(dataset, self.feature_columns, settings, total, self.key, self.label_col,
                                 max([self.specs[p.slot.model_name].max_bins or 32 for p in plans]))

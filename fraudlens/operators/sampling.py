@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fraudlens import schema as S
 from fraudlens.functions.hashing import (
-    HASH_RANGE, drawn_below, drawn_below_in_batches, seeded_hash, seeded_hash_value, train_threshold, unit_draw_value,
+    HASH_RANGE, drawn_below, drawn_below_in_batches, seeded_hash, seeded_hash_value, train_threshold, unit_draw, unit_draw_value,
 )
 from fraudlens.operators.weights import class_weights
 
@@ -191,6 +191,11 @@ def bag_columns(features: Sequence[str], slot: int, seed=S.EXACT_SPLIT_SEED,
     return [f for f in features if f in chosen]
 
 
+def original_bag_draw(key: str = S.KEY, seed=S.EXACT_SPLIT_SEED) -> Column:
+    """The draw that all nested bags share: a key is in the bags whose fraction exceeds it."""
+    return F.coalesce(unit_draw(f"{seed}:shared-bag", key), F.lit(1.0))
+
+
 def original_bag_member_expr(fraction: float, key: str = S.KEY, seed=S.EXACT_SPLIT_SEED) -> Column:
     """Nested bags: one shared draw per key, so a smaller bag is inside a larger one."""
     return drawn_below(f"{seed}:shared-bag", key, fraction)

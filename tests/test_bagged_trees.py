@@ -89,6 +89,18 @@ def test_trees_equal_plain_trees(spark, table, monkeypatch):
         assert _votes(B.fit_bagged_trees(table.repartition(5), COLUMNS, settings, 3000, "txn_id"), table) == votes
 
 
+def test_trees_on_few_features_are_grown_from_counts(spark, table, monkeypatch):
+    """The same votes, and no pass per level, however large the nodes are."""
+    settings = [B.TreeSettings(F.col("txn_id") % 3 > 0, (0, 1), max_depth=12), B.TreeSettings(F.lit(True), (1,), "entropy", 6, 5, (1.0, 4.0))]
+    monkeypatch.setattr(B, "COMBINATIONS", 0)
+    votes = _votes(B.fit_bagged_trees(table, COLUMNS, settings, 3000, "txn_id"), table)
+    monkeypatch.setattr(B, "COMBINATIONS", 1 << 19)
+    monkeypatch.setattr(B, "TASK_ROWS", 10)
+    monkeypatch.setattr(B, "_open_rows", None)  # what the passes over open nodes call
+    fitted = B.fit_bagged_trees(table.repartition(5), COLUMNS, settings, 3000, "txn_id")
+    assert _votes(fitted, table) == votes and fitted.sizes == [2000, 3000]
+
+
 def test_passes_do_not_grow_with_the_trees(spark, table, monkeypatch):
     monkeypatch.setattr(B, "TASK_ROWS", 1000)
     passes = []
