@@ -10,9 +10,6 @@ on the number of features and settings, never on the number of rows. The driver
 then solves each setting's penalised quadratic and proposes the next point. A point
 that does not lower the objective is rejected and the next step is damped more.
 
-The passes over a large table start near its minimum: at that of ``START_ROWS`` rows
-drawn from it. The fit still ends at the minimum over all rows.
-
 Inside the solver, features are centred and scaled and the penalty is scaled back
 with them, so money columns of very different sizes do not spoil the arithmetic. A
 fit ends only when the undamped quadratic promises no further gain; a fit that
@@ -34,10 +31,7 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows that a starting point is fitted on, where a table has more than twice as many.
-START_ROWS = 500_000
-
-_FIRST_DAMPING, _NEAR_DAMPING, _LEAST_DAMPING = 1e-4, 1e-7, 1e-12
+_FIRST_DAMPING, _LEAST_DAMPING = 1e-4, 1e-12
 
 
 @dataclass
@@ -130,10 +124,6 @@ class _Search:
         self.at = self.next = np.zeros(len(scale) + 1)
         self.value, self.damping, self.done = np.inf, _FIRST_DAMPING, False
 
-    def start_at(self, other: _Search) -> None:
-        """Begin at the minimum that the same setting has on some of the rows."""
-        self.next, self.damping = other.at, _NEAR_DAMPING
-
     def penalty(self, t: np.ndarray) -> float:
         return float(self.l1 @ np.abs(t) + self.l2 @ t ** 2 / 2)
 
@@ -164,21 +154,6 @@ class _Search:
             self.damping = max(self.damping / 100, _LEAST_DAMPING)
 
 
-def _search(rows: DataFrame, searches: Sequence[_Search], weights: Sequence[int], mean: np.ndarray, scale: np.ndarray,
-            max_iter: int) -> list[int]:
-    """Run all searches on the rows until they are done or ``max_iter`` passes are over; returns each one's passes."""
-    passes = [0] * len(searches)
-    for _ in range(max_iter):
-        open_ = [i for i, search in enumerate(searches) if not search.done]
-        if not open_:
-            break
-        points = np.array([searches[i].next for i in open_])
-        for i, sums in zip(open_, _sums(rows, points, [weights[i] for i in open_], mean, scale)):
-            searches[i].take(sums)
-            passes[i] += 1
-    return passes
-
-
 def fit_penalised_logistic(df: DataFrame, features: Sequence[str], settings: Sequence[tuple[float, float]],
                            label: str = "label", weight: str | None | Sequence[str | None] = "weight", max_iter: int = 200,
                            tol: float = 1e-11) -> list[LogisticFit]:
@@ -202,18 +177,15 @@ def fit_penalised_logistic(df: DataFrame, features: Sequence[str], settings: Seq
         mean, scale = np.array([v or 0.0 for v in moments[1:]]).reshape(2, -1)
         scale = np.where(scale > 0, scale, 1.0)
         searches = [_Search(float(c), share, scale, tol) for c, share in settings]
-        if moments[0] > 2 * START_ROWS:
-            drawn = rows.where(F.pmod(F.xxhash64(*names), F.lit(moments[0] // START_ROWS)) == 0).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                share_drawn = max(drawn.count(), 1) / moments[0]
-                first = [_Search(c / share_drawn, share, scale, 1e-6) for c, share in settings]
-                _search(drawn, first, weights, mean, scale, max_iter)
-            finally:
-                drawn.unpersist()
-            for search, near in zip(searches, first):
-                if near.done:
-                    search.start_at(near)
-        passes = _search(rows, searches, weights, mean, scale, max_iter)
+        passes = [0] * len(searches)
+        for _ in range(max_iter):
+            open_ = [i for i, search in enumerate(searches) if not search.done]
+            if not open_:
+                break
+            points = np.array([searches[i].next for i in open_])
+            for i, sums in zip(open_, _sums(rows, points, [weights[i] for i in open_], mean, scale)):
+                searches[i].take(sums)
+                passes[i] += 1
         if not all(search.done for search in searches):
             failed = [setting for setting, search in zip(settings, searches) if not search.done]
             raise RuntimeError(f"no minimum found in {max_iter} passes for (C, l1_share) {failed}")
