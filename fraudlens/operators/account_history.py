account_history_features: one row per account and hour in the shuffles

Symptom: account_history_features shuffled 452 MB for 1.7 million transactions (0.08 GB of input).
Evidence: Each sender's visits to a receiver became three rows, 4.5 million in all, which were shuffled twice; hours without any history were also sent to the joins, where they only said zero.
Fix: Distinct senders are now running sums over the receiver's own hours, hours without history stay out of the joins, and the receiver's history is joined first, as its columns are smaller to carry on.
Effect: at 1 GB of input CPU 1378 -> 916 s, shuffle 5.03 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 5357 -> 3646 s, shuffle 31.33 -> 22.94 GB, spill 0.45 -> 0.00 GB, read 6.63 -> 6.63 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1333 -> 927 s, shuffle 5.03 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -4,11 +4,11 @@ An account may take part in a large share of all transactions, so its rows are
 never gathered: they are first summed per account and hour, and the sliding sums
 run over those hours. The rows then pick up the sums of their own account and hour.
 
-Distinct senders cannot be summed. But between two transactions of one sender to
-one receiver, the sender counts from the hour after the first until that one
-leaves the period or the next takes over. These stretches do not overlap, so
-the number of stretches open in an hour, a running sum of openings less
-closings, is the number of distinct senders.
+Distinct senders cannot be summed. But the transactions of one sender to one
+receiver form stretches, in which each follows the one before it within the
+period. The sender counts from the hour after a stretch begins until its last
+transaction leaves the period. Stretches do not overlap, so those begun less
+those that have left, both summed per receiver and hour, are the distinct senders.
 """
 
 from __future__ import annotations
@@ -23,26 +23,33 @@ HISTORY_FEATURES = ["sent", "sent_amount", "received", "senders"]
 
 
 def sent_before(txns: DataFrame, hours: int = PERIOD_HOURS) -> DataFrame:
-    """nameOrig, step, ``sent`` and ``sent_amount``: the account's transactions in the ``hours`` before each of its steps."""
+    """nameOrig, step, ``sent`` and ``sent_amount``: the account's transactions in the ``hours`` before each of its steps.
+
+    Steps without any are left out.
+    """
     before = Window.partitionBy("nameOrig").orderBy(S.STEP).rangeBetween(-hours, -1)
     hourly = txns.groupBy("nameOrig", S.STEP).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(~F.isnan("amount"), F.col("amount"))).alias("total"))
-    return hourly.select("nameOrig", S.STEP, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("sent"),
-                         F.coalesce(F.sum("total").over(before), F.lit(0.0)).alias("sent_amount"))
+    return hourly.select("nameOrig", S.STEP, F.sum("n").over(before).alias("sent"),
+                         F.sum("total").over(before).alias("sent_amount")).where("sent > 0")
 
 
 def received_before(txns: DataFrame, hours: int = PERIOD_HOURS) -> DataFrame:
-    """nameDest, step, ``received`` and ``senders``: transactions to the account in the ``hours`` before each step, and who sent them."""
+    """nameDest, step, ``received`` and ``senders``: transactions to the account in the ``hours`` before each step, and who sent them.
+
+    Steps without any are left out.
+    """
     pairs = txns.where(F.col("nameDest").isNotNull()).groupBy("nameDest", "nameOrig", S.STEP).agg(F.count(F.lit(1)).alias("n"))
-    following = F.lead(S.STEP).over(Window.partitionBy("nameDest", "nameOrig").orderBy(S.STEP))
-    event = lambda step, n, change: F.struct(step.cast("int").alias("at"), n.cast("long").alias("n"), F.lit(change).alias("change"))
-    events = pairs.withColumn("last", F.least(F.col(S.STEP) + hours, following)).select("nameDest", F.inline(F.array(
-        event(F.col(S.STEP), F.col("n"), 0), event(F.col(S.STEP) + 1, F.lit(0), 1), event(F.col("last") + 1, F.lit(0), -1))))
-    hourly = events.groupBy("nameDest", F.col("at").alias(S.STEP)).agg(F.sum("n").alias("n"), F.sum("change").alias("change"))
+    by_pair = Window.partitionBy("nameDest", "nameOrig").orderBy(S.STEP)
+    # a row without a step comes first and is in one stretch with the next
+    begins = F.coalesce(F.col(S.STEP) - F.lag(S.STEP).over(by_pair) > hours, F.lag("n").over(by_pair).isNull())
+    ends = F.coalesce(F.lead(S.STEP).over(by_pair) - F.col(S.STEP) > hours, F.lead("n").over(by_pair).isNull())
+    hourly = pairs.select("nameDest", S.STEP, "n", begins.alias("begins"), ends.alias("ends")).groupBy("nameDest", S.STEP).agg(
+        F.sum("n").alias("n"), F.count_if("begins").alias("begun"), F.count_if("ends").alias("ended"))
     by_hour = Window.partitionBy("nameDest").orderBy(S.STEP)
-    return hourly.select(
-        "nameDest", S.STEP, "n", F.coalesce(F.sum("n").over(by_hour.rangeBetween(-hours, -1)), F.lit(0)).alias("received"),
-        F.sum("change").over(by_hour.rangeBetween(Window.unboundedPreceding, 0)).alias("senders")).where("n > 0").drop("n")
+    until = lambda name, ago: F.coalesce(F.sum(name).over(by_hour.rangeBetween(Window.unboundedPreceding, -ago)), F.lit(0))
+    return hourly.select("nameDest", S.STEP, (until("n", 1) - until("n", hours + 1)).alias("received"),
+                         (until("begun", 1) - until("ended", hours + 1)).alias("senders")).where("senders > 0")
 
 
 def with_account_history(txns: DataFrame, hours: int = PERIOD_HOURS) -> DataFrame:
@@ -51,9 +58,11 @@ def with_account_history(txns: DataFrame, hours: int = PERIOD_HOURS) -> DataFram
     ``sent`` and ``sent_amount`` describe the sender's own transactions in the
     ``hours`` steps before the row's step, ``received`` and ``senders`` those to
     the same receiver. Transactions of the same step do not count. Missing
-    amounts add nothing; a missing receiver has no history (0 and 0).
+    amounts add nothing; a missing receiver has no history (0 and 0). Without a
+    sender or a step, ``sent`` and ``sent_amount`` are null.
     """
-    return (txns.join(sent_before(txns, hours), ["nameOrig", S.STEP], "left")
-            .join(received_before(txns, hours), ["nameDest", S.STEP], "left")
-            .select(*txns.columns, "sent", "sent_amount",
+    known = F.col("nameOrig").isNotNull() & F.col(S.STEP).isNotNull()
+    return (txns.join(received_before(txns, hours), ["nameDest", S.STEP], "left")
+            .join(sent_before(txns, hours), ["nameOrig", S.STEP], "left")
+            .select(*txns.columns, *[F.when(known, F.coalesce(F.col(c), F.lit(0))).alias(c) for c in ("sent", "sent_amount")],
                     *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("received", "senders")]))

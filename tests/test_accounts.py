@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from fraudlens.operators.account_history import with_account_history
+from fraudlens.operators.account_history import received_before, sent_before, with_account_history
 from fraudlens.operators.money_trail import money_trail
 from fraudlens.plans import accounts, monitoring
 
@@ -36,6 +36,24 @@ def test_account_history_equals_brute_force(spark, hours):
         assert r.sent_amount == sum(a for a in sent if a is not None and a == a)
 
 
+def test_account_history_without_sender_or_step(spark):
+    """A sender without a step is one of the receiver's senders up to the sender's next transaction."""
+    rows = [(1, 1, None, "x", 1.0, 0), (2, 3, None, "x", 1.0, 0), (3, 9, "a", "x", 1.0, 0), (4, None, "a", "x", 1.0, 0),
+            (5, None, "b", "x", 1.0, 0), (6, 10, "a", None, 1.0, 0), (7, 20, "a", "x", 1.0, 0), (8, 2, "c", "x", None, 0)]
+    got = {r.txn_id: (r.sent, r.sent_amount, r.received, r.senders)
+           for r in with_account_history(spark.createDataFrame(rows, SCHEMA), 5).collect()}
+    assert got == {1: (None, None, 0, 1), 2: (None, None, 2, 3), 3: (0, 0.0, 0, 1), 4: (None, None, 0, 0),
+                   5: (None, None, 0, 0), 6: (1, 1.0, 0, 0), 7: (0, 0.0, 0, 0), 8: (0, 0.0, 1, 2)}
+
+
+def test_histories_hold_only_steps_with_earlier_transactions(spark):
+    """Steps without a history would only be carried to the transactions to say so."""
+    rows = [(1, 1, "a", "x", 1.0, 0), (2, 2, "a", "x", 1.0, 0), (3, 9, "a", "x", 1.0, 0), (4, 3, "b", "x", 1.0, 0), (5, 5, "c", "y", 1.0, 0)]
+    txns = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(map(tuple, sent_before(txns, 5).collect())) == [("a", 2, 1, 1.0)]
+    assert sorted(map(tuple, received_before(txns, 5).collect())) == [("x", 2, 1, 1), ("x", 3, 2, 1)]
+
+
 def _trail(rows: list[tuple]) -> dict:
     """Follow transactions in order of their steps, keeping the fewest hops with which each ends a trail."""
     ends, best = {}, {}
