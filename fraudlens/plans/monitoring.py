incoming_drift_report: count numbers by ranges before single values

Symptom: incoming_drift_report spilled 2597 MB to disk over 18.6 million transactions (0.8 GB of input, a copy of smaller tables with shifted keys and scaled amounts) with 3 GB of memory for 6 tasks.
Evidence: All of it came from counting, sorting and adding up every single value of six numbers, about 100 million nearly distinct ones; a task held up to 772 MB.
Fix: Numbers are first counted by narrow ranges. Each table's share at the ends of a range bounds the difference within it, so only ranges that can hold the largest difference are counted and sorted by single values; the distance stays exact.
Effect: at 1 GB of input CPU 1003 -> 534 s, shuffle 2.42 -> 0.97 GB, spill 0.06 -> 0.00 GB, read 2.33 -> 1.49 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 772 -> 268 MB; at 6 GB of input CPU 3840 -> 1649 s, shuffle 13.34 -> 5.35 GB, spill 2.15 -> 0.00 GB, read 11.04 -> 8.82 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 873 -> 336 MB; with hot keys, at 1 GB of input CPU 1139 -> 547 s, shuffle 2.42 -> 0.97 GB, spill 0.06 -> 0.00 GB, read 2.33 -> 1.49 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 772 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens import schema as S
@@ -13,6 +13,8 @@ from fraudlens.sources import tables
 from fraudlens.storage import stage
 
 _NUMBERS = [*S.MONEY_COLUMNS, S.FLAG]
+#: Numbers that differ by less than about this part of their size are first counted together.
+RANGE_WIDTH = 1 / 4000
 
 
 def _long(df: DataFrame, side: str) -> DataFrame:
@@ -24,23 +26,57 @@ def _long(df: DataFrame, side: str) -> DataFrame:
         "*", *[F.lit(int(s == side)).cast("long").alias(s) for s in ("history", "incoming")])
 
 
+def _share(name: str, side: str) -> Column:
+    return F.try_divide(F.col(name), F.col(f"{side}_values"))
+
+
+def _range(number: Column) -> Column:
+    """Number of the range that a number is in, in the order of the numbers; amounts of any size get equally fine ranges."""
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) / RANGE_WIDTH)
+
+
+def _open_ranges(ranges: DataFrame) -> DataFrame:
+    """feature and range of those ranges within which the shares can differ by more than at the end of any range.
+
+    Within a range, each table's share lies between those at its start and its end.
+    """
+    by_feature = Window.partitionBy("feature")  # as many rows as there are ranges, however large the tables are
+    so_far = by_feature.orderBy("range")
+    ends = ranges.select("*", *[F.sum(s).over(so_far).alias(f"{s}_end") for s in ("history", "incoming")])
+    ends = ends.select("*", *[(F.col(f"{s}_end") - F.col(s)).alias(f"{s}_start") for s in ("history", "incoming")])
+    history, incoming = ([_share(f"{s}_{at}", s) for at in ("start", "end")] for s in ("history", "incoming"))
+    return ends.select("feature", "range", (F.col("least") < F.col("number")).alias("several"),
+                       F.greatest(history[1] - incoming[0], incoming[1] - history[0]).alias("most"),
+                       F.max(F.abs(history[1] - incoming[1])).over(by_feature).alias("known")
+                       ).where("several AND most > known").select("feature", "range")
+
+
 def drift(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per feature the shares of missing values and the distance between the two tables' other values.
 
     Numbers: the largest difference between the shares of values up to any
     number. Types: half the summed differences of the types' shares. Null where
-    a table has no value. Equal values are counted before the running totals.
+    a table has no value.
+
+    Numbers are first counted by ranges. Single values are counted and sorted
+    only in ranges that can hold the largest difference; every other range
+    counts as one value, its greatest.
     """
     sides = ["history", "incoming"]
-    counts = stage(_long(history, "history").unionByName(_long(incoming, "incoming"))
-                   .groupBy("feature", "text", "number").agg(*[F.sum(s).alias(s) for s in sides]), "values")
+    rows = _long(stage(history.select(S.TYPE, *_NUMBERS), "history"), "history").unionByName(
+        _long(stage(incoming.select(S.TYPE, *_NUMBERS), "incoming"), "incoming")).withColumn("range", _range(F.col("number")))
+    sums = [F.sum(s).alias(s) for s in sides]
+    counts = stage(rows.groupBy("feature", "text", "range").agg(F.min("number").alias("least"), F.max("number").alias("number"), *sums), "ranges")
     there = F.col("text").isNotNull() | F.col("number").isNotNull()
     totals = counts.groupBy("feature").agg(*[F.sum(s).alias(f"{s}_rows") for s in sides],
                                            *[F.coalesce(F.sum(F.when(there, F.col(s))), F.lit(0)).alias(f"{s}_values") for s in sides])
-    share = lambda name, side: F.try_divide(F.col(name), F.col(f"{side}_values"))
-    gap = lambda end: F.abs(share(f"history{end}", "history") - share(f"incoming{end}", "incoming"))
     small = F.broadcast(totals)  # one row per feature
-    numbers = running_totals(counts.where(F.col("number").isNotNull()), sides, ["number"], ["feature"])
+    in_ranges = counts.where(F.col("number").isNotNull())
+    opened = F.broadcast(stage(_open_ranges(in_ranges.join(small, "feature")), "open"))  # some of the ranges
+    values = rows.join(opened, ["feature", "range"], "left_semi").groupBy("feature", "number").agg(*sums)
+    closed = in_ranges.join(opened, ["feature", "range"], "left_anti").select("feature", "number", *sides)
+    numbers = running_totals(closed.unionByName(values), sides, ["number"], ["feature"])
+    gap = lambda end: F.abs(_share(f"history{end}", "history") - _share(f"incoming{end}", "incoming"))
     distances = (numbers.join(small, "feature").groupBy("feature").agg(F.max(gap("_so_far")).alias("distance"))
                  .unionByName(counts.where(F.col("text").isNotNull()).join(small, "feature")
                               .groupBy("feature").agg((F.sum(gap("")) / 2).alias("distance"))))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import bisect
+import math
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens import schema as S
@@ -72,6 +75,34 @@ def test_drift_equals_brute_force(spark):
     assert swapped == {f: r.distance and pytest.approx(r.distance) for f, r in got.items()}
 
 
+def _amounts(spark, amounts: list) -> DataFrame:
+    """Transactions with these amounts; their other values are all alike."""
+    columns = f"{S.KEY} long, type string, " + ", ".join(f"{c} double" for c in S.MONEY_COLUMNS) + f", {S.FLAG} int"
+    return spark.createDataFrame([(i, "DEBIT", a, 1.0, 1.0, 1.0, 1.0, 0) for i, a in enumerate(amounts)], columns)
+
+
+@pytest.mark.parametrize("shift", [0, 0.1, 2])
+def test_drift_sorts_few_values(spark, monkeypatch, shift):
+    """Only ranges that can hold the largest difference are counted by single values."""
+    rng = random.Random(4)
+    draw = lambda count, mean: [rng.choice([0.0, -0.0, 5.0, math.inf, -math.inf, *[rng.gauss(mean, 1) for _ in range(20)]]) for _ in range(count)]
+    sides, sorted_rows = (draw(3000, 0), draw(2000, shift)), []
+    totals = lambda df, *args: sorted_rows.append(df.where("feature = 'amount'").count()) or running.running_totals(df, *args)
+    monkeypatch.setattr(monitoring, "running_totals", totals)
+    monkeypatch.setattr(monitoring, "RANGE_WIDTH", 1 / 50)
+    got = {r.feature: r.distance for r in monitoring.drift(*[_amounts(spark, s) for s in sides]).collect()}
+    below = [sorted(s) for s in sides]
+    assert got["amount"] == max(abs(bisect.bisect(below[0], v) / 3000 - bisect.bisect(below[1], v) / 2000) for s in sides for v in s)
+    assert sorted_rows[0] < len(set(sides[0] + sides[1])) / 2
+
+
+def test_drift_without_rows(spark):
+    some, none = _amounts(spark, [1.0, None, NAN, 2.0]), _amounts(spark, [1.0]).where("false")
+    got = {r.feature: tuple(r)[1:] for r in monitoring.drift(some, none).collect()}
+    assert got == {f: (0.5 if f == "amount" else 0.0, None, None) for f in ["type", *S.MONEY_COLUMNS, S.FLAG]}
+    assert monitoring.drift(none, none).count() == 0
+
+
 def test_shuffled_features_use_every_value_once(spark):
     rows = [(i, i % 2, float(i), float(i % 3), 7.0) for i in range(120)]
     table = spark.createDataFrame(rows, "txn_id long, label int, a double, b double, c double")
