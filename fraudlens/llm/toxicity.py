op7_toxicity: pass messages through short pieces of texts side by side

Symptom: op7_toxicity took 609 CPU seconds per GB over 0.51 GB of documents, 526 of them in Python.
Evidence: A profile of scoring showed 86 % of the time in the tagger's messages, which went word by word through texts of similar length, about 20 at a time, with a few NumPy calls for every word.
Fix: Texts are cut into pieces of 64 words that all run side by side; a piece runs again only while its neighbours' messages to it still change, so the chances are the same to the last bit.
Effect: at 0.6 GB of input CPU 792 -> 380 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 78 -> 78 MB; at 6 GB of input CPU 4787 -> 1112 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.21 GB, longest task 103 -> 20 s, peak JVM execution memory of a task 78 -> 78 MB; with hot keys, at 0.6 GB of input CPU 286 -> 277 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -40,6 +40,9 @@ WEIGHT_BITS = 18
 FEATURES = 1 + len(BEGINNINGS)
 #: Bytes of text scored at a time.
 SLICE_BYTES = 1 << 20
+#: Words of a text that messages pass through one after another, and most such pieces side by side.
+PIECE_WORDS = 64
+PIECES_TOGETHER = 4096
 
 _WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, score double, spans array<struct<start:int,end:int>>"
@@ -67,38 +70,61 @@ def _features(words: np.ndarray) -> np.ndarray:
     return slots
 
 
-def _messages(odds: np.ndarray, lengths: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward and backward messages as odds of the toxic tag. ``odds``: places x texts."""
+def _messages(odds: np.ndarray, lengths: np.ndarray, move: np.ndarray, start: np.ndarray | float = 1.0,
+              end: np.ndarray | float = 1.0) -> tuple[np.ndarray, ...]:
+    """Forward and backward messages as odds of the toxic tag. ``odds``: places x texts.
+
+    ``start`` and ``end``: what the words before and after each text say about
+    its first and last word. Returned last is what the text says about the word
+    after its last place and about the word before it.
+    """
     ahead, behind = np.empty_like(odds), np.ones_like(odds)
     (stay, enter), (leave, keep) = move
-    state = np.zeros(odds.shape[1])
     for t in range(len(odds)):
-        state = odds[t] * ((enter + state * keep) / (stay + state * leave) if t else 1.0)
-        np.minimum(state, 1e30, out=state)
+        state = np.minimum(odds[t] * start, 1e30)
         ahead[t] = state
-    state = np.ones(odds.shape[1])
+        start = (enter + state * keep) / (stay + state * leave)
+    behind[-1] = state = end
     for t in range(len(odds) - 2, -1, -1):
         state = np.minimum(odds[t + 1] * state, 1e30)
         state = np.where(t + 1 < lengths, (leave + state * keep) / (stay + state * enter), 1.0)
         behind[t] = state
-    return ahead, behind
+    state = np.minimum(odds[0] * state, 1e30)
+    return ahead, behind, start, (leave + state * keep) / (stay + state * enter)
 
 
 def marginals(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """P(toxic) of every word. ``scores``: the words' weights, text after text; ``counts``: words per text."""
-    out, odds, move = np.zeros(len(scores)), np.exp(np.clip(scores, -30, 30)), np.exp(transitions)
-    begins = np.cumsum(counts) - counts
-    width = np.ceil(np.log2(np.maximum(counts, 1))).astype(int)
-    for w in np.unique(width[counts > 0]):  # texts of similar length side by side
-        rows = np.flatnonzero((width == w) & (counts > 0))
-        lengths = counts[rows]
-        at = begins[rows] + np.arange(lengths.max())[:, None]
-        inside = np.arange(lengths.max())[:, None] < lengths
-        table = np.where(inside, odds[np.where(inside, at, 0)], 1.0)
-        ahead, behind = _messages(table, lengths, move)
-        both = np.minimum(ahead * behind, 1e30)
-        out[at[inside]] = (both / (1 + both))[inside]
-    return out
+    """P(toxic) of every word. ``scores``: the words' weights, text after text; ``counts``: words per text.
+
+    Messages pass from word to word, but soon forget where they began. So the
+    texts are cut into short pieces that all run side by side, and a piece runs
+    again while its neighbours' messages to it still change. When none does,
+    the messages are those of whole texts.
+    """
+    odds, move = np.exp(np.clip(scores, -30, 30)), np.exp(transitions)
+    number = -(-counts // PIECE_WORDS)
+    text = np.repeat(np.arange(len(counts)), number)
+    nth = np.arange(len(text)) - (np.cumsum(number) - number)[text]
+    begins = (np.cumsum(counts) - counts)[text] + nth * PIECE_WORDS
+    lengths = np.minimum(counts[text] - nth * PIECE_WORDS, PIECE_WORDS)
+    places, later = np.arange(PIECE_WORDS)[:, None], np.flatnonzero(nth)
+    ahead, behind, changed = np.empty_like(odds), np.empty_like(odds), np.ones(len(text), bool)
+    start, end, onward, back = np.ones((4, len(text)))  # messages to each piece, and from it
+    for _ in range(number.max(initial=0)):  # each time at least one more piece of each text is final
+        rows = np.flatnonzero(changed)
+        for some in (rows[i:i + PIECES_TOGETHER] for i in range(0, len(rows), PIECES_TOGETHER)):
+            inside = places < lengths[some]
+            at = np.where(inside, begins[some] + places, 0)
+            *messages, onward[some], back[some] = _messages(np.where(inside, odds[at], 1.0), lengths[some], move, start[some], end[some])
+            ahead[at[inside]], behind[at[inside]] = (m[inside] for m in messages)
+        changed[:] = False
+        changed[later] = onward[later - 1] != start[later]
+        changed[later - 1] |= back[later] != end[later - 1]
+        if not changed.any():
+            break
+        start[later], end[later - 1] = onward[later - 1], back[later]
+    both = np.minimum(ahead * behind, 1e30)
+    return (both / (1 + both)).astype(float)
 
 
 def _word_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
@@ -167,7 +193,7 @@ def _slopes(weights: np.ndarray, moves: np.ndarray, pieces: pa.Table) -> tuple[n
     at = np.where(inside, np.cumsum(counts) - counts + places, 0)
     tags = np.where(inside, np.concatenate(tags)[at], 0.0)
     odds = np.where(inside, np.exp(np.clip(weights[features].sum(0), -30, 30))[at], 1.0)
-    ahead, behind = _messages(odds, counts, np.exp(moves))
+    ahead, behind, *_ = _messages(odds, counts, np.exp(moves))
     chance = ahead * behind / (1 + ahead * behind)
     # a pair of neighbours: message up to the first, the move, the second with what follows it
     move, before, after, both = np.exp(moves), ahead[:-1], odds[1:] * behind[1:], inside[1:]

@@ -360,6 +360,32 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit(table([])).curve[0] < 0 < toxicity.fit(table([("a", 1), (None, 1)])).curve[0]
 
 
+def _chances(scores: np.ndarray, move: np.ndarray) -> list[float]:
+    """P(toxic) of the words of one text, word after word."""
+    ahead, behind = [np.array([1, np.exp(scores[0])])], [np.ones(2)]
+    for x in scores[1:]:
+        ahead.append(ahead[-1] @ move * [1, np.exp(x)])
+        ahead[-1] /= ahead[-1].sum()
+    for x in scores[:0:-1]:
+        behind.append(move @ (behind[-1] * [1, np.exp(x)]))
+        behind[-1] /= behind[-1].sum()
+    return [(a * b)[1] / (a * b).sum() for a, b in zip(ahead, behind[::-1])]
+
+
+@pytest.mark.parametrize("stick", [0, 1, 6])
+def test_marginals_of_long_texts_in_short_steps(monkeypatch, stick):
+    """Messages pass through a few words at a time, also where words hardly tell and tags seldom change."""
+    rng, places, messages = np.random.default_rng(stick), [], toxicity._messages
+    monkeypatch.setattr(toxicity, "_messages", lambda odds, *args: places.append(len(odds)) or messages(odds, *args))
+    counts, moves = np.array([0, 1, 64, 0, 65, 128, 1500, 3]), np.array([[stick, -stick], [-stick, stick]]) / 2
+    scores = rng.normal(0, 0.1 if stick == 6 else 2, counts.sum())
+    got = toxicity.marginals(scores, counts, moves)
+    ends = np.cumsum(counts)
+    want = [p for n, end in zip(counts, ends) if n for p in _chances(scores[end - n:end], np.exp(moves))]
+    assert np.allclose(got, want, rtol=1e-9, atol=0) and max(places) < 100
+    assert len(toxicity.marginals(np.zeros(0), np.zeros(3, int), moves)) == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
